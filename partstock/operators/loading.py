@@ -176,40 +176,79 @@ def shipment_key(part_no: Column, eta: Column) -> Column:
 
 
 def first_non_null(c: str, pos: str = "_pos") -> Column:
-    """The column's first non-NULL value in source order, as an aggregate."""
-    return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(pos)))
+    """The column's first non-NULL value in source order, as a mergeable struct.
 
+    ``min`` over ``(position, value)`` of the non-NULL rows; taking ``min``
+    again over such structs merges partial results, so the rule composes
+    across aggregation levels.
+    """
+    return F.min(F.when(F.col(c).isNotNull(), F.struct(F.col(pos).alias("p"), F.col(c).alias("v"))))
 
-def merge_shipments(rows: DataFrame, extra: list[Column] | None = None) -> DataFrame:
-    """One unit per (part number, arrival day), NULL forming its own group.
 
-    Quantities add up (copies count twice) and are truncated toward zero;
-    every other column takes its first non-NULL value in source order, column
-    by column.  A group holding any over-long text is rejected as a whole.
-    The aggregate is partial on the map side, so one hot part costs no more
-    shuffle than any other.
-    """
-    others = [c for c in SHIPMENT_COLUMNS if c not in ("shipment_key", "part_no", "eta", "qty")]
-    merged = rows.groupBy("part_no", "eta").agg(
+_SHIPMENT_OTHERS = [c for c in SHIPMENT_COLUMNS if c not in ("shipment_key", "part_no", "eta", "qty")]
+
+
+def shipment_partials(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Mergeable per-group shipment aggregates over sheet rows grouped by ``keys``."""
+    return rows.groupBy(*keys).agg(
         F.sum("_qty").alias("_qty_sum"),
         F.max("_long").alias("_long"),
         F.min("_pos").alias("_first_pos"),
-        *[first_non_null(c).alias(c) for c in others],
+        F.count(F.lit(1)).alias("_rows"),
+        *[first_non_null(c).alias(f"_f_{c}") for c in _SHIPMENT_OTHERS],
+    )
+
+
+def merge_partials(partials: DataFrame, keys: list[str], extra: list[Column] | None = None) -> DataFrame:
+    """Merge :func:`shipment_partials` results to coarser ``keys``."""
+    return partials.groupBy(*keys).agg(
+        F.sum("_qty_sum").alias("_qty_sum"),
+        F.max("_long").alias("_long"),
+        F.min("_first_pos").alias("_first_pos"),
+        F.sum("_rows").alias("_rows"),
+        *[F.min(f"_f_{c}").alias(f"_f_{c}") for c in _SHIPMENT_OTHERS],
         *(extra or []),
     )
+
+
+def finish_shipments(merged: DataFrame) -> DataFrame:
+    """Shipment units from per-(part, arrival day) aggregates.
+
+    Quantities are truncated toward zero (0 when all are NULL) and the key is
+    built; a group holding any over-long text is rejected as a whole.
+    """
     qty = F.coalesce(F.col("_qty_sum"), F.lit(0).cast(parse.QTY_DECIMAL)).try_cast("int")
     key = shipment_key(F.col("part_no"), F.col("eta"))
-    extra_names = merged.columns[len(merged.columns) - len(extra or []):] if extra else []
+    known = {"part_no", "eta", "_qty_sum", "_long", "_first_pos", "_rows", *[f"_f_{c}" for c in _SHIPMENT_OTHERS]}
+    passthrough = [c for c in merged.columns if c not in known]
     return merged.select(
         key.alias("shipment_key"),
-        *[qty.alias("qty") if c == "qty" else F.col(c) for c in SHIPMENT_COLUMNS if c != "shipment_key"],
+        *[
+            qty.alias("qty") if c == "qty"
+            else F.col(c) if c in ("part_no", "eta")
+            else F.col(f"_f_{c}.v").alias(c)
+            for c in SHIPMENT_COLUMNS
+            if c != "shipment_key"
+        ],
         F.col("_first_pos._src_file").alias("_src_file"),
         F.col("_first_pos._src_row").alias("_src_row"),
         F.when(F.col("_long") | (F.length(key) > MAX_TEXT), F.lit(TOO_LONG)).alias(REASON),
-        *extra_names,
+        F.col("_rows").alias("source_rows"),
+        *passthrough,
     )
 
 
+def merge_shipments(rows: DataFrame) -> DataFrame:
+    """One unit per (part number, arrival day), NULL forming its own group.
+
+    Quantities add up (copies count twice); every other column takes its
+    first non-NULL value in source order, column by column.  The aggregate
+    is partial on the map side, so one hot part costs no more shuffle than
+    any other.
+    """
+    return finish_shipments(shipment_partials(rows, ["part_no", "eta"]))
+
+
 def shipment_units(sheet: DataFrame) -> DataFrame:
     """Merged shipments keyed by ``shipment_key``; ``_src_*`` is the first source row."""
     return merge_shipments(shipment_rows(sheet))
