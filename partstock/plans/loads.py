@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from partstock.operators import loading as L
+from partstock.plans import sqltext as Q
 from partstock.sources import sheets as S
 
 TABLES = ("products", "shipments", "orders", "installers")
@@ -71,3 +72,132 @@ def load_rejects(spark: SparkSession, tables_dir: str, tables: tuple[str, ...] =
 def load_audit(spark: SparkSession, tables_dir: str, tables: tuple[str, ...] = TABLES) -> DataFrame:
     """Accepted and rejected counts per table and in total."""
     return L.audit({t: units_for(spark, tables_dir, t) for t in tables})
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw extracts registered as views under their names).
+
+_P_COLS = list(S.PRODUCT_SHEET.columns)
+_O_COLS = list(S.ORDER_SHEET.columns)
+_I_COLS = list(S.INSTALLER_SHEET.columns)
+_S_COLS = list(S.SHIPMENT_SHEET.columns)
+
+_PRODUCT_UNITS_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT _src_file, _src_row, {", ".join(f"{Q.clean(c)} AS {c}" for c in _P_COLS)}
+  FROM product_sheet),
+r AS (
+  SELECT *, CASE WHEN part_no IS NULL THEN 'null_key'
+                 WHEN {Q.too_long(_P_COLS)} THEN 'too_long'
+                 WHEN {" OR ".join(Q.bad_int(c) for c in L.PRODUCT_INT_COLUMNS)} THEN 'bad_type' END AS pre
+  FROM c),
+w AS (
+  SELECT _src_file, _src_row, row_number() OVER (PARTITION BY part_no ORDER BY _src_file, _src_row) AS rn
+  FROM r WHERE pre IS NULL),
+raw AS (
+  SELECT _src_file, _src_row, row_number() OVER (PARTITION BY _src_file, _src_row) AS copy FROM product_sheet)
+SELECT {", ".join(f"{Q.integer('r.' + c)} AS {c}" if c in L.PRODUCT_INT_COLUMNS else f"r.{c}" for c in _P_COLS)},
+       r._src_file, r._src_row,
+       CASE WHEN r.pre IS NOT NULL THEN r.pre WHEN w.rn = 1 AND raw.copy = 1 THEN NULL ELSE 'duplicate_key' END AS reason
+FROM raw JOIN r USING (_src_file, _src_row) LEFT JOIN w USING (_src_file, _src_row)
+"""
+
+PRODUCT_LOAD_SQL = f"""
+SELECT {", ".join(L.PRODUCT_COLUMNS)} FROM ({_PRODUCT_UNITS_SQL}) u WHERE reason IS NULL
+"""
+
+_INSTALLER_UNITS_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT _src_file, _src_row, {", ".join(f"{Q.clean(c)} AS {c}" for c in _I_COLS)}
+  FROM installer_sheet),
+r AS (
+  SELECT *, CASE WHEN installer IS NULL THEN 'null_key' WHEN {Q.too_long(_I_COLS)} THEN 'too_long' END AS pre
+  FROM c),
+w AS (
+  SELECT _src_file, _src_row, row_number() OVER (PARTITION BY installer ORDER BY _src_file, _src_row) AS rn
+  FROM r WHERE pre IS NULL),
+raw AS (
+  SELECT _src_file, _src_row, row_number() OVER (PARTITION BY _src_file, _src_row) AS copy FROM installer_sheet)
+SELECT r.installer, r.customer_code, r._src_file, r._src_row,
+       CASE WHEN r.pre IS NOT NULL THEN r.pre WHEN w.rn = 1 AND raw.copy = 1 THEN NULL ELSE 'duplicate_key' END AS reason
+FROM raw JOIN r USING (_src_file, _src_row) LEFT JOIN w USING (_src_file, _src_row)
+"""
+
+INSTALLER_LOAD_SQL = f"""
+SELECT {", ".join(L.INSTALLER_COLUMNS)} FROM ({_INSTALLER_UNITS_SQL}) u WHERE reason IS NULL
+"""
+
+_ORDER_UNITS_SQL = f"""
+WITH c AS (
+  SELECT _src_file, _src_row, {", ".join(f"{Q.clean(c)} AS {c}" for c in _O_COLS)}
+  FROM order_sheet),
+r AS (
+  SELECT *, CASE WHEN {Q.too_long(_O_COLS)} THEN 'too_long'
+                 WHEN {" OR ".join([Q.bad_date(c) for c in L.ORDER_DATE_COLUMNS] + [Q.bad_int("qty")])} THEN 'bad_type'
+            END AS reason
+  FROM c)
+SELECT CASE WHEN reason IS NULL THEN row_number() OVER (PARTITION BY reason IS NULL ORDER BY _src_file, _src_row) END
+         AS order_line_id,
+       _src_file, _src_row,
+       {", ".join(Q.date(c) + " AS " + c if c in L.ORDER_DATE_COLUMNS else (Q.integer(c) + " AS qty" if c == "qty" else c) for c in _O_COLS)},
+       reason
+FROM r
+"""
+
+ORDER_LOAD_SQL = f"""
+SELECT {", ".join(L.ORDER_COLUMNS)} FROM ({_ORDER_UNITS_SQL}) u WHERE reason IS NULL
+"""
+
+_SHIPMENT_TYPED_SQL = f"""
+SELECT _src_file, _src_row,
+       {", ".join(Q.date(Q.clean(c)) + " AS " + c if c in L.SHIPMENT_DATE_COLUMNS else Q.clean(c) + " AS " + c for c in _S_COLS)}
+FROM shipment_sheet
+"""
+
+_SHIPMENT_UNITS_SQL = f"""
+WITH t AS ({_SHIPMENT_TYPED_SQL}),
+r AS (
+  SELECT * REPLACE (coalesce(eta_year, strftime(eta, '%Y')) AS eta_year),
+         {Q.quantity("qty")} AS q,
+         {Q.too_long(list(L.SHIPMENT_TEXT_COLUMNS))} AS long
+  FROM t),
+g AS (
+  SELECT part_no, eta,
+         coalesce(sum(q), 0) AS qsum, bool_or(long) AS long,
+         arg_min(_src_file, struct_pack(f := _src_file, r := _src_row)) AS _src_file,
+         min(struct_pack(f := _src_file, r := _src_row)).r AS _src_row,
+         {", ".join(f"first({c} ORDER BY _src_file, _src_row) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in L.SHIPMENT_COLUMNS if c not in ("shipment_key", "part_no", "eta", "qty"))}
+  FROM r GROUP BY part_no, eta)
+SELECT coalesce(part_no, 'nan') || coalesce(strftime(eta, '%Y-%m-%d'), 'NaT') AS shipment_key,
+       po_date, item, po_no, part_no, CAST(trunc(qsum) AS INTEGER) AS qty, ex_factory_date, etd, eta, original_eta,
+       ship_method, eta_year, status, _src_file, _src_row,
+       CASE WHEN long OR length(coalesce(part_no, 'nan') || coalesce(strftime(eta, '%Y-%m-%d'), 'NaT')) > 255
+            THEN 'too_long' END AS reason
+FROM g
+"""
+
+SHIPMENT_LOAD_SQL = f"""
+SELECT {", ".join(L.SHIPMENT_COLUMNS)} FROM ({_SHIPMENT_UNITS_SQL}) u WHERE reason IS NULL
+"""
+
+LOAD_REJECTS_SQL = f"""
+SELECT 'products' AS source_table, _src_file, _src_row, reason FROM ({_PRODUCT_UNITS_SQL}) p WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'shipments', _src_file, _src_row, reason FROM ({_SHIPMENT_UNITS_SQL}) s WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'orders', _src_file, _src_row, reason FROM ({_ORDER_UNITS_SQL}) o WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'installers', _src_file, _src_row, reason FROM ({_INSTALLER_UNITS_SQL}) i WHERE reason IS NOT NULL
+"""
+
+LOAD_AUDIT_SQL = f"""
+WITH u AS (
+  SELECT 'products' AS source_table, reason FROM ({_PRODUCT_UNITS_SQL}) p
+  UNION ALL SELECT 'shipments', reason FROM ({_SHIPMENT_UNITS_SQL}) s
+  UNION ALL SELECT 'orders', reason FROM ({_ORDER_UNITS_SQL}) o
+  UNION ALL SELECT 'installers', reason FROM ({_INSTALLER_UNITS_SQL}) i)
+SELECT coalesce(source_table, 'total') AS source_table,
+       CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS accepted,
+       CAST(count(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS rejected
+FROM u GROUP BY ROLLUP (source_table)
+"""
