@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from partstock.functions.calendar import horizon, in_horizon, is_firm, month_ends
 from partstock.operators import inventory as inv
 from partstock.operators import reporting as rep
+from partstock.plans import loads
+from partstock.plans import sqltext as Q
 from partstock.plans.loads import order_load, product_load, shipment_load
 from partstock.sources import sheets as S
 from partstock.sources import store
@@ -235,3 +237,128 @@ __all__ = [
     "receipt_status_summary",
     "is_firm",
 ]
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the default horizon.
+
+_START, _END = horizon(None)
+_H = f"BETWEEN DATE '{_START}' AND DATE '{_END}'"
+_FIRM = Q.firm("status")
+
+_MOVES_SQL = f"""
+rec AS (SELECT part_no, eta AS day, sum(qty) AS q FROM ({loads.SHIPMENT_LOAD_SQL}) s
+        WHERE eta {_H} GROUP BY ALL),
+dem AS (SELECT part_no, coalesce(actual_ship_date, estimated_ship_date) AS day, coalesce(sum(qty), 0) AS q
+        FROM ({loads.ORDER_LOAD_SQL}) o
+        WHERE {_FIRM} AND coalesce(actual_ship_date, estimated_ship_date) {_H} GROUP BY ALL),
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '{_START}', DATE '{_END}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d))
+"""
+
+INVENTORY_PROJECTION_SQL = f"""
+WITH prod AS ({loads.PRODUCT_LOAD_SQL}),
+{_MOVES_SQL},
+grid AS (SELECT p.part_no, d.day, CAST(coalesce(p.opening_stock, 0) AS BIGINT) AS opening FROM prod p, days d)
+SELECT g.part_no, g.day, CAST(coalesce(r.q, 0) AS BIGINT) AS receipts, CAST(coalesce(m.q, 0) AS BIGINT) AS demand,
+       CAST(g.opening + sum(coalesce(r.q, 0) - coalesce(m.q, 0)) OVER (PARTITION BY g.part_no ORDER BY g.day) AS BIGINT)
+         AS balance
+FROM grid g LEFT JOIN rec r USING (part_no, day) LEFT JOIN dem m USING (part_no, day)
+"""
+
+PART_RESOLUTION_SQL = f"""
+SELECT p.part_no, e.part_no IS NOT NULL AS excluded,
+       CASE WHEN e.part_no IS NULL THEN coalesce(a.part_no, p.part_no) END AS reported_part
+FROM ({loads.PRODUCT_LOAD_SQL}) p
+LEFT JOIN excluded_parts e ON e.part_no = p.part_no
+LEFT JOIN part_aliases a ON a.alias = p.part_no
+"""
+
+REPORT_POSITIONS_SQL = f"""
+WITH r AS ({PART_RESOLUTION_SQL.replace("SELECT p.part_no,", "SELECT p._src_file, p._src_row, p.part_no,", 1)})
+SELECT reported_part AS part_no,
+       row_number() OVER (ORDER BY min(struct_pack(f := _src_file, r := _src_row))) AS position
+FROM r WHERE reported_part IS NOT NULL GROUP BY reported_part
+"""
+
+INVENTORY_REPORT_SQL = f"""
+WITH prod AS ({loads.PRODUCT_LOAD_SQL}),
+proj AS ({INVENTORY_PROJECTION_SQL}),
+res AS ({PART_RESOLUTION_SQL}),
+folded AS (SELECT res.reported_part AS part_no, proj.day, CAST(sum(proj.balance) AS BIGINT) AS balance
+           FROM proj JOIN res USING (part_no) WHERE res.reported_part IS NOT NULL GROUP BY ALL)
+SELECT f.part_no, f.day, prod.model, f.balance, f.day = last_day(f.day) AS month_end,
+       CASE WHEN f.balance < 0 AND f.day = last_day(f.day) THEN 'negative_month_end'
+            WHEN f.balance < 0 THEN 'negative'
+            WHEN f.day = last_day(f.day) THEN 'month_end' ELSE 'plain' END AS flag
+FROM folded f LEFT JOIN prod ON prod.part_no = f.part_no
+"""
+
+DAILY_RECEIPTS_SQL = f"""
+WITH {_MOVES_SQL}
+SELECT part_no, day, CAST(q AS BIGINT) AS qty FROM rec
+WHERE part_no IN (SELECT part_no FROM ({loads.PRODUCT_LOAD_SQL}) p)
+"""
+
+DAILY_DEMAND_SQL = f"""
+WITH {_MOVES_SQL}
+SELECT part_no, day, CAST(q AS BIGINT) AS qty FROM dem
+WHERE part_no IN (SELECT part_no FROM ({loads.PRODUCT_LOAD_SQL}) p)
+"""
+
+OPENING_BALANCES_SQL = f"""
+SELECT part_no, CAST(coalesce(opening_stock, 0) AS BIGINT) AS opening FROM ({loads.PRODUCT_LOAD_SQL}) p
+"""
+
+PARTS_IN_STOCK_SQL = f"""
+SELECT CAST(count(*) FILTER (WHERE opening_stock > 0) AS BIGINT) AS parts FROM ({loads.PRODUCT_LOAD_SQL}) p
+"""
+
+SHORTAGE_LIST_SQL = f"""
+SELECT part_no, any_value(model) AS model, min(day) FILTER (WHERE balance < 0) AS first_short_day,
+       CAST(min(balance) AS BIGINT) AS min_balance,
+       CAST(count(*) FILTER (WHERE balance < 0) AS INTEGER) AS short_days,
+       CAST(count(*) FILTER (WHERE balance < 0 AND month_end) AS INTEGER) AS month_end_short_days
+FROM ({INVENTORY_REPORT_SQL}) r GROUP BY part_no HAVING count(*) FILTER (WHERE balance < 0) > 0
+"""
+
+MONTH_END_POSITIONS_SQL = f"""
+SELECT part_no, day, model, balance, balance < 0 AS negative FROM ({INVENTORY_REPORT_SQL}) r WHERE month_end
+"""
+
+REPORT_DISPLAY_TEXT_SQL = f"""
+SELECT part_no, model, strftime(day, '%Y-%m-%d') AS day, format('{{:,}}', balance) AS balance, flag
+FROM ({INVENTORY_REPORT_SQL}) r
+"""
+
+MONTHLY_FLOW_SQL = f"""
+SELECT part_no, CAST(date_trunc('month', day) AS DATE) AS month, CAST(sum(receipts) AS BIGINT) AS receipts,
+       CAST(sum(demand) AS BIGINT) AS demand, CAST(sum(receipts) - sum(demand) AS BIGINT) AS net
+FROM ({INVENTORY_PROJECTION_SQL}) p GROUP BY ALL
+"""
+
+STOCK_VALUE_MONTH_END_SQL = f"""
+SELECT m.part_no, m.day, m.balance, p.unit_price, CAST(m.balance * p.unit_price AS BIGINT) AS value
+FROM ({MONTH_END_POSITIONS_SQL}) m LEFT JOIN ({loads.PRODUCT_LOAD_SQL}) p USING (part_no)
+"""
+
+PARTS_NEVER_MOVING_SQL = f"""
+WITH {_MOVES_SQL}
+SELECT part_no, CAST(coalesce(opening_stock, 0) AS BIGINT) AS opening FROM ({loads.PRODUCT_LOAD_SQL}) p
+WHERE part_no NOT IN (SELECT part_no FROM excluded_parts)
+  AND part_no NOT IN (SELECT part_no FROM rec WHERE part_no IS NOT NULL)
+  AND part_no NOT IN (SELECT part_no FROM dem WHERE part_no IS NOT NULL)
+"""
+
+OPEN_ORDER_BACKLOG_SQL = f"""
+SELECT order_line_id, part_no, estimated_ship_date, qty,
+       CAST(DATE '{_START}' - estimated_ship_date AS INTEGER) AS days_overdue
+FROM ({loads.ORDER_LOAD_SQL}) o
+WHERE {_FIRM} AND actual_ship_date IS NULL AND (estimated_ship_date IS NULL OR estimated_ship_date < DATE '{_START}')
+"""
+
+RECEIPT_STATUS_SUMMARY_SQL = f"""
+SELECT status, count(*) AS shipments, CAST(coalesce(sum(qty), 0) AS BIGINT) AS qty
+FROM ({loads.SHIPMENT_LOAD_SQL}) s
+WHERE eta {_H} AND part_no IN (SELECT part_no FROM ({loads.PRODUCT_LOAD_SQL}) p)
+GROUP BY status
+"""
