@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from partstock.functions import parse
 from partstock.functions.calendar import is_firm, ship_day
 from partstock.operators import loading as L
+from partstock.plans import loads
+from partstock.plans import sqltext as Q
 from partstock.plans.loads import installer_load, order_load, product_load, shipment_load
 from partstock.sources import sheets as S
 
@@ -230,3 +232,113 @@ def approx_transit_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("q")[1].cast("int").alias("p90"),
         F.col("q")[2].cast("int").alias("p99"),
     )
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+_SHIP = f"({loads.SHIPMENT_LOAD_SQL})"
+_ORD = f"({loads.ORDER_LOAD_SQL})"
+_PROD = f"({loads.PRODUCT_LOAD_SQL})"
+_INST = f"({loads.INSTALLER_LOAD_SQL})"
+
+SHIPMENT_DELAYS_SQL = f"""
+SELECT shipment_key, part_no, original_eta, eta, CAST(eta - original_eta AS INTEGER) AS delay_days
+FROM {_SHIP} s WHERE eta IS NOT NULL AND original_eta IS NOT NULL AND eta > original_eta
+"""
+
+DELAY_BY_METHOD_SQL = f"""
+SELECT ship_method, count(*) AS shipments, count(*) FILTER (WHERE eta > original_eta) AS late,
+       avg(eta - original_eta) AS avg_delay_days, CAST(max(eta - original_eta) AS INTEGER) AS max_delay_days
+FROM {_SHIP} s WHERE eta IS NOT NULL AND original_eta IS NOT NULL GROUP BY ship_method
+"""
+
+INSTALLER_DEMAND_SQL = f"""
+WITH o AS (SELECT *, coalesce(actual_ship_date, estimated_ship_date) AS d FROM {_ORD} x
+           WHERE {Q.firm("status")} AND coalesce(actual_ship_date, estimated_ship_date) IS NOT NULL),
+i AS (SELECT installer, customer_code FROM {_INST} y WHERE customer_code IS NOT NULL)
+SELECT i.installer, CAST(date_trunc('month', o.d) AS DATE) AS month, count(*) AS lines,
+       CAST(coalesce(sum(o.qty), 0) AS BIGINT) AS qty
+FROM o LEFT JOIN i ON o.customer_code = i.customer_code GROUP BY ALL
+"""
+
+ORDER_LEAD_TIMES_SQL = f"""
+SELECT part_no, count(*) AS lines, avg(delivery_date - order_date) AS avg_days,
+       CAST(max(delivery_date - order_date) AS INTEGER) AS max_days
+FROM {_ORD} o WHERE order_date IS NOT NULL AND delivery_date IS NOT NULL GROUP BY part_no
+"""
+
+PRICE_MISMATCH_SQL = f"""
+WITH o AS (SELECT order_line_id, part_no,
+                  CAST({Q.integer("replace(regexp_replace(unit_price, '^¥', ''), ',', '')")} AS BIGINT) AS order_price
+           FROM {_ORD} x)
+SELECT o.order_line_id, o.part_no, o.order_price, p.unit_price AS master_price
+FROM o JOIN {_PROD} p USING (part_no)
+WHERE o.order_price IS NOT NULL AND p.unit_price IS NOT NULL AND o.order_price <> p.unit_price
+"""
+
+QUOTATION_TOTALS_SQL = f"""
+SELECT estimate_no, count(*) AS lines, CAST(coalesce(sum(qty), 0) AS BIGINT) AS total_qty,
+       CAST(coalesce(sum(CASE WHEN regexp_full_match(quote_price, '[0-9]+') THEN try_cast(quote_price AS BIGINT) END), 0)
+            AS BIGINT) AS total_quote,
+       min(order_date) AS first_order_date
+FROM {_ORD} o GROUP BY estimate_no
+"""
+
+ORDER_SHIP_SLIP_SQL = f"""
+SELECT CAST(date_trunc('month', estimated_ship_date) AS DATE) AS month, count(*) AS lines,
+       count(*) FILTER (WHERE actual_ship_date > estimated_ship_date) AS late,
+       count(*) FILTER (WHERE actual_ship_date < estimated_ship_date) AS early,
+       avg(actual_ship_date - estimated_ship_date) AS avg_slip_days
+FROM {_ORD} o WHERE actual_ship_date IS NOT NULL AND estimated_ship_date IS NOT NULL GROUP BY ALL
+"""
+
+UNKNOWN_PART_MOVEMENTS_SQL = f"""
+WITH m AS (SELECT 'shipments' AS source, part_no, qty FROM {_SHIP} s
+           UNION ALL SELECT 'orders', part_no, qty FROM {_ORD} o)
+SELECT source, part_no, count(*) AS rows, CAST(coalesce(sum(qty), 0) AS BIGINT) AS qty
+FROM m WHERE part_no IS NULL OR part_no NOT IN (SELECT part_no FROM {_PROD} p)
+GROUP BY ALL
+"""
+
+ALIAS_COVERAGE_SQL = f"""
+SELECT a.alias, a.part_no,
+       a.alias IN (SELECT part_no FROM {_PROD} p) AS alias_in_master,
+       a.part_no IN (SELECT part_no FROM {_PROD} q) AS target_in_master
+FROM part_aliases a
+"""
+
+EXCLUSION_COVERAGE_SQL = f"""
+SELECT e.part_no,
+       e.part_no IN (SELECT part_no FROM {_PROD} p) AS in_master,
+       e.part_no IN (SELECT alias FROM part_aliases) AS is_alias,
+       e.part_no IN (SELECT part_no FROM part_aliases) AS is_target
+FROM excluded_parts e
+"""
+
+DUPLICATE_SHIPMENT_GROUPS_SQL = f"""
+WITH t AS ({loads.SHIPMENT_TYPED_SQL}),
+g AS (SELECT part_no, eta, count(*) AS source_rows, count(DISTINCT po_no) AS distinct_po FROM t GROUP BY ALL)
+SELECT s.shipment_key, g.source_rows, g.distinct_po, s.qty
+FROM {_SHIP} s JOIN g ON s.part_no IS NOT DISTINCT FROM g.part_no AND s.eta IS NOT DISTINCT FROM g.eta
+WHERE g.source_rows >= 2
+"""
+
+UNMATCHED_CUSTOMER_CODES_SQL = f"""
+SELECT customer_code, count(*) AS lines FROM {_ORD} o
+WHERE customer_code IS NOT NULL
+  AND customer_code NOT IN (SELECT customer_code FROM {_INST} i WHERE customer_code IS NOT NULL)
+GROUP BY customer_code
+"""
+
+STATUS_SUMMARY_SQL = f"""
+SELECT status, count(*) AS lines, CAST(coalesce(sum(qty), 0) AS BIGINT) AS qty, {Q.firm("status")} AS firm
+FROM {_ORD} o GROUP BY status
+"""
+
+ORDER_KEY_DEDUPE_SQL = f"""
+SELECT estimate_no, part_no, _src_file, _src_row, qty FROM (
+  SELECT *, row_number() OVER (PARTITION BY estimate_no, part_no ORDER BY _src_file, _src_row) AS rn
+  FROM {_ORD} o WHERE estimate_no IS NOT NULL AND part_no IS NOT NULL) x
+WHERE rn = 1
+"""

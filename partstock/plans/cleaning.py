@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType
 from partstock.functions import parse
 from partstock.functions.text import WHITE_SPACE, clean, clean_strings
 from partstock.operators.loading import ORDER_DATE_COLUMNS
+from partstock.plans import sqltext as Q
 from partstock.sources import sheets as S
 
 # Java regex class of the characters that cleaning strips from both ends.
@@ -59,3 +60,36 @@ def coerce_dates_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 def is_blank(col: str) -> F.Column:
     """A non-NULL cell that cleaning turns into NULL: empty or only white space."""
     return F.col(col).isNotNull() & F.col(col).rlike(BLANK_PATTERN)
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+_ORDER_ALL = ["_src_file", "_src_row", "_src_time", *S.ORDER_SHEET.columns]
+
+NORMALIZE_TEXT_SQL = (
+    "SELECT "
+    + ", ".join(c if c in ("_src_row", "_src_time") else f"{Q.clean(c)} AS {c}" for c in _ORDER_ALL)
+    + " FROM order_sheet"
+)
+
+COERCE_DATES_SQL = (
+    "SELECT _src_file, _src_row, "
+    + ", ".join(f"{Q.date(Q.clean(c))} AS {c}" for c in ORDER_DATE_COLUMNS)
+    + " FROM order_sheet"
+)
+
+COERCE_NUMBER_SQL = f"SELECT _src_file, _src_row, qty AS qty_text, {Q.number(Q.clean('qty'))} AS qty FROM shipment_sheet"
+
+# The summary view's text columns, in view order; only one is named with 'Date'.
+_SUMMARY_COLUMNS = (
+    "estimate_no", "part_no", "site_name", "customer_code", "qty", "status", "order_date",
+    "actual_shipment_date", "estimated_shipment_date", "delivery_date", "Desired_delivery_Date",
+    "standard_delivery_time",
+)
+
+COERCE_DATES_BY_NAME_SQL = (
+    "SELECT "
+    + ", ".join(f'{Q.date(Q.clean(chr(34) + c + chr(34)))} AS "{c}"' if "Date" in c else f'"{c}"' for c in _SUMMARY_COLUMNS)
+    + " FROM summary_view"
+)

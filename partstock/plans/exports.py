@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from partstock.functions import parse
 from partstock.functions.text import clean
+from partstock.plans import sqltext as Q
 from partstock.plans.refresh import refresh
 from partstock.sources import sheets as S
 from partstock.sources.store import write_stamped
@@ -67,3 +68,20 @@ def refresh_and_export(spark: SparkSession, tables_dir: str, output_dir: str | N
     """
     refresh(spark, tables_dir, output_dir=output_dir)
     return summary_export(spark, tables_dir, output_dir)
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the typed rows of the export.
+
+_SUMMARY_VIEW_COLUMNS = (
+    "estimate_no", "part_no", "site_name", "customer_code", "qty", "status", *SUMMARY_DATE_COLUMNS,
+)
+
+SUMMARY_EXPORT_SQL = (
+    "SELECT "
+    + ", ".join(
+        f'{Q.date(Q.clean(chr(34) + c + chr(34)))} AS "{c}"' if c in SUMMARY_DATE_COLUMNS else f'"{c}"'
+        for c in _SUMMARY_VIEW_COLUMNS
+    )
+    + " FROM summary_view"
+)

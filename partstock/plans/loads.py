@@ -148,14 +148,14 @@ ORDER_LOAD_SQL = f"""
 SELECT {", ".join(L.ORDER_COLUMNS)} FROM ({_ORDER_UNITS_SQL}) u WHERE reason IS NULL
 """
 
-_SHIPMENT_TYPED_SQL = f"""
+SHIPMENT_TYPED_SQL = f"""
 SELECT _src_file, _src_row,
        {", ".join(Q.date(Q.clean(c)) + " AS " + c if c in L.SHIPMENT_DATE_COLUMNS else Q.clean(c) + " AS " + c for c in _S_COLS)}
 FROM shipment_sheet
 """
 
 _SHIPMENT_UNITS_SQL = f"""
-WITH t AS ({_SHIPMENT_TYPED_SQL}),
+WITH t AS ({SHIPMENT_TYPED_SQL}),
 r AS (
   SELECT * REPLACE (coalesce(eta_year, strftime(eta, '%Y')) AS eta_year),
          {Q.quantity("qty")} AS q,

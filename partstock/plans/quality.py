@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
 
 from partstock.functions import parse
 from partstock.functions.text import clean
+from partstock.plans import sqltext as Q
 from partstock.plans.cleaning import is_blank
 from partstock.sources import sheets as S
 
@@ -180,3 +181,77 @@ def master_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("k") == "stock").cast("long").alias("stocks"),
     )
     return per_part.filter((F.col("rows") >= 2) & ((F.col("prices") > 1) | (F.col("stocks") > 1)))
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+FULLWIDTH_COLLISIONS_SQL = f"""
+WITH raw AS (SELECT part_no FROM product_sheet UNION ALL SELECT part_no FROM shipment_sheet
+             UNION ALL SELECT part_no FROM order_sheet),
+s AS (SELECT part_no AS spelling, count(*) AS n FROM raw WHERE part_no IS NOT NULL GROUP BY part_no),
+c AS (SELECT {Q.clean("spelling")} AS part_no, n FROM s)
+SELECT part_no, count(*) AS spellings, CAST(sum(n) AS BIGINT) AS rows FROM c
+WHERE part_no IS NOT NULL GROUP BY part_no HAVING count(*) >= 2
+"""
+
+DUPLICATE_ROW_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS source_table, count(*) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows,"
+    f" count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS repeated_rows FROM {t}"
+    for t in S.SHEETS
+)
+
+FILE_ARRIVAL_LAG_SQL = f"""
+WITH f AS (
+  SELECT 'shipment_sheet' AS source_table, _src_file, _src_time, {Q.date(Q.clean("eta"))} AS d FROM shipment_sheet
+  UNION ALL
+  SELECT 'order_sheet', _src_file, _src_time, {Q.date(Q.clean("order_date"))} FROM order_sheet)
+SELECT source_table, _src_file, min(_src_time) AS arrival, count(*) AS rows, max(d) AS latest_row_date,
+       CAST(CAST(min(_src_time) AS DATE) - max(d) AS INTEGER) AS lag_days
+FROM f GROUP BY ALL
+"""
+
+
+def _render_sql(c: str) -> str:
+    if c == "_src_row":
+        return "CAST(_src_row AS VARCHAR)"
+    if c == "_src_time":
+        return "strftime(_src_time, '%Y-%m-%d %H:%M:%S')"
+    return c
+
+
+_ORDER_ALL = ["_src_file", "_src_row", "_src_time", *S.ORDER_SHEET.columns]
+
+COLUMN_LENGTH_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(2 + greatest({len(c)}, coalesce(max(length({_render_sql(c)}))"
+    f" FILTER (WHERE {_render_sql(c)} NOT IN ('', '0')), 0)) AS INTEGER) AS width FROM order_sheet"
+    for c in _ORDER_ALL
+)
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    + (
+        f"count(*) FILTER (WHERE {c} IS NOT NULL AND {Q.clean(c)} IS NULL) AS blanks"
+        if c not in ("_src_row", "_src_time")
+        else "CAST(0 AS BIGINT) AS blanks"
+    )
+    + " FROM order_sheet"
+    for c in _ORDER_ALL
+)
+
+INSTALLER_CODE_CONFLICTS_SQL = f"""
+WITH c AS (SELECT {Q.clean("installer")} AS installer, {Q.clean("customer_code")} AS code FROM installer_sheet)
+SELECT installer, count(*) AS rows, count(DISTINCT code) AS codes FROM c
+WHERE installer IS NOT NULL GROUP BY installer HAVING count(DISTINCT code) >= 2
+"""
+
+MASTER_CONFLICTS_SQL = f"""
+WITH c AS (SELECT {Q.clean("part_no")} AS part_no, {Q.clean("unit_price")} AS price,
+                  {Q.clean("opening_stock")} AS stock FROM product_sheet)
+SELECT part_no, count(*) AS rows,
+       count(DISTINCT coalesce(price, chr(0) || 'null')) AS prices,
+       count(DISTINCT coalesce(stock, chr(0) || 'null')) AS stocks
+FROM c WHERE part_no IS NOT NULL GROUP BY part_no
+HAVING count(*) >= 2 AND (count(DISTINCT coalesce(price, chr(0) || 'null')) > 1
+                          OR count(DISTINCT coalesce(stock, chr(0) || 'null')) > 1)
+"""
