@@ -10,7 +10,9 @@ value into one canonical form so that keys typed differently still match:
 3. map the hyphens U+2010 and U+FF0D to ``-``,
 
 and an empty result becomes NULL.  Spark has no NFKC function, so the work
-runs in an Arrow-batched pandas UDF; everything around it stays in the JVM.
+runs in an Arrow UDF: trimming, the ASCII test and the NULL handling are
+vectorised Arrow kernels over the whole batch, and only the non-ASCII
+values, the ones NFKC can change, go through Python's Unicode database.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ import unicodedata
 
 import sys
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,9 +54,22 @@ def clean_value(value: str | None) -> str | None:
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-@F.pandas_udf(StringType())
-def _clean_batch(values: pd.Series) -> pd.Series:
-    return pd.Series([None if v is None else clean_value(v) for v in values], dtype=object)
+def clean_array(values: pa.Array) -> pa.Array:
+    """Clean an Arrow string array; the vectorised twin of :func:`clean_value`."""
+    if isinstance(values, pa.ChunkedArray):
+        values = values.combine_chunks()
+    trimmed = pc.utf8_trim(values.cast(pa.string()), characters=WHITE_SPACE)
+    non_ascii = pc.invert(pc.fill_null(pc.string_is_ascii(trimmed), True))
+    if pc.any(non_ascii).as_py():
+        todo = pc.filter(trimmed, non_ascii).to_pylist()
+        fixed = pa.array([unicodedata.normalize("NFKC", v).translate(_HYPHENS) for v in todo], pa.string())
+        trimmed = pc.replace_with_mask(trimmed, non_ascii, fixed)
+    return pc.if_else(pc.equal(trimmed, ""), pa.scalar(None, pa.string()), trimmed)
+
+
+@F.arrow_udf(StringType())
+def _clean_batch(values: pa.Array) -> pa.Array:
+    return clean_array(values)
 
 
 def clean(col: Column | str) -> Column:

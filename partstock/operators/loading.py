@@ -91,7 +91,9 @@ def _keyed_units(cleaned: DataFrame, key: str, pre_reason: Column) -> DataFrame:
 def product_units(sheet: DataFrame) -> DataFrame:
     """Product master rows, cleaned and typed, keyed by part number."""
     cols = list(PRODUCT_SHEET.columns)
-    cleaned = clean_strings(collapse_copies(sheet), cols)
+    # Cleaned before the copies fold, so the key test's two branches share
+    # the fold's exchange and the cleaning runs once.
+    cleaned = collapse_copies(clean_strings(sheet, cols))
     pre = _first_reason(
         (F.col("part_no").isNull(), NULL_KEY),
         (any_longer_than(cols, MAX_TEXT), TOO_LONG),
@@ -107,7 +109,7 @@ def product_units(sheet: DataFrame) -> DataFrame:
 def installer_units(sheet: DataFrame) -> DataFrame:
     """Installer rows, cleaned, keyed by installer name."""
     cols = list(INSTALLER_SHEET.columns)
-    cleaned = clean_strings(collapse_copies(sheet), cols)
+    cleaned = collapse_copies(clean_strings(sheet, cols))
     pre = _first_reason(
         (F.col("installer").isNull(), NULL_KEY),
         (any_longer_than(cols, MAX_TEXT), TOO_LONG),

@@ -47,26 +47,30 @@ def expand_copies(df: DataFrame, count_col: str = COPIES) -> DataFrame:
 def first_per_key(df: DataFrame, key: str, flag: str = "_first") -> DataFrame:
     """Flag, for each non-NULL key, the row at the earliest source position.
 
-    ``df`` must hold one row per position (see :func:`collapse_copies`).
+    ``df`` must hold one row per position (see :func:`collapse_copies`).  Rows
+    are shuffled once by (key, position) for the join back; the per-key
+    minimum is a partial aggregate, and NULL keys never match in the join.
     """
+    spread = df.repartition(key, *POSITION)
     winners = (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
+        spread.groupBy(key)
         .agg(F.min(F.struct(*POSITION)).alias("_w"))
         .select(key, F.col("_w._src_file").alias("_src_file"), F.col("_w._src_row").alias("_src_row"), F.lit(True).alias(flag))
     )
-    return df.join(winners, [key, *POSITION], "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return spread.join(winners, [key, *POSITION], "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def dense_ids(df: DataFrame, id_col: str, weight: str = COPIES) -> DataFrame:
     """Give each row the first of ``weight`` consecutive ids, in source order.
 
     Adds ``id_col`` holding the id of the row's first copy; copies take the
-    following ids.  Ids start at 1 and have no gaps.
+    following ids.  Ids start at 1 and have no gaps.  Rows are shuffled once
+    by (file, block); the block totals and the numbering inside each block
+    both read that one exchange, so upstream work runs once.
     """
     block = F.floor(F.col("_src_row") / F.lit(BLOCK_ROWS))
-    with_block = df.withColumn("_block", block)
-    totals = with_block.groupBy("_src_file", "_block").agg(F.sum(weight).alias("_block_total"))
+    blocked = df.withColumn("_block", block).repartition("_src_file", "_block")
+    totals = blocked.groupBy("_src_file", "_block").agg(F.sum(weight).alias("_block_total"))
     order = Window.orderBy("_src_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "_src_file", "_block", F.coalesce(F.sum("_block_total").over(order), F.lit(0)).alias("_offset")
@@ -74,9 +78,9 @@ def dense_ids(df: DataFrame, id_col: str, weight: str = COPIES) -> DataFrame:
     within = Window.partitionBy("_src_file", "_block").orderBy("_src_row").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    numbered = with_block.withColumn("_before", F.coalesce(F.sum(weight).over(within), F.lit(0)))
+    numbered = blocked.withColumn("_before", F.coalesce(F.sum(weight).over(within), F.lit(0)))
     return (
-        numbered.join(offsets, ["_src_file", "_block"])
+        numbered.join(offsets, ["_src_file", "_block"], "left")
         .withColumn(id_col, (F.col("_offset") + F.col("_before") + 1).cast("long"))
         .drop("_block", "_offset", "_before")
     )

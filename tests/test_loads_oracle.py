@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from support import assert_same_rows, duck
 from partstock.plans import loads
 
 CASES = [
@@ -22,7 +22,7 @@ CASES = [
 def test_load_matches_sql(spark, name, sql, folder):
     import os
 
-    from conftest import data_root
+    from support import data_root
 
     d = os.path.join(data_root(), folder)
     assert_same_rows(getattr(loads, name)(spark, d), duck(d), sql)

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, data_root, duck
+from support import assert_same_rows, data_root, duck
 from partstock.plans import cleaning as C
 from partstock.plans import exports as X
 from partstock.plans import quality as QL
