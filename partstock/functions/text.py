@@ -9,10 +9,17 @@ value into one canonical form so that keys typed differently still match:
 2. apply Unicode NFKC (full-width ``Ａ１`` becomes ``A1``, ``ｶﾞ`` becomes ``ガ``),
 3. map the hyphens U+2010 and U+FF0D to ``-``,
 
-and an empty result becomes NULL.  Spark has no NFKC function, so the work
-runs in an Arrow UDF: trimming, the ASCII test and the NULL handling are
-vectorised Arrow kernels over the whole batch, and only the non-ASCII
-values, the ones NFKC can change, go through Python's Unicode database.
+and an empty result becomes NULL.
+
+Spark has no NFKC function.  For the text spreadsheets are made of (ASCII,
+kana, CJK ideographs, full-width ASCII and the ideographic space) NFKC acts
+one character at a time: none of those characters combines with a
+neighbour and each maps to one character.  Values made only of them are
+cleaned in the JVM with a regular-expression trim and ``translate``, inside
+whole-stage code generation.  Every other value (half-width katakana,
+circled numbers, combining marks, rarer scripts) goes to an Arrow UDF that
+applies Python's Unicode database; the JVM hands it NULL for the values it
+cleans itself, so the UDF only works on the rows that need it.
 """
 
 from __future__ import annotations
@@ -72,9 +79,53 @@ def _clean_batch(values: pa.Array) -> pa.Array:
     return clean_array(values)
 
 
+# Code point ranges on which NFKC acts character by character (checked
+# against Python's Unicode database in the tests).
+CHARWISE_RANGES = (
+    (0x0000, 0x007F),
+    (0x2010, 0x2011),
+    (0x3000, 0x3003),
+    (0x300C, 0x3011),
+    (0x3041, 0x3096),
+    (0x30A1, 0x30FA),
+    (0x30FC, 0x30FC),
+    (0x3400, 0x4DBF),
+    (0x4E00, 0x9FFF),
+    (0xFF01, 0xFF5E),
+)
+
+
+def _java_class(chars_or_ranges) -> str:
+    parts = []
+    for item in chars_or_ranges:
+        lo, hi = item if isinstance(item, tuple) else (ord(item), ord(item))
+        parts.append(f"\\x{{{lo:x}}}" if lo == hi else f"\\x{{{lo:x}}}-\\x{{{hi:x}}}")
+    return "[" + "".join(parts) + "]"
+
+
+def _charwise_map() -> tuple[str, str]:
+    src, dst = [], []
+    for lo, hi in CHARWISE_RANGES:
+        for cp in range(lo, hi + 1):
+            out = unicodedata.normalize("NFKC", chr(cp)).translate(_HYPHENS)
+            if out != chr(cp):
+                src.append(chr(cp))
+                dst.append(out)
+    return "".join(src), "".join(dst)
+
+
+CHARWISE_PATTERN = "^" + _java_class(CHARWISE_RANGES) + "*$"
+TRIM_PATTERN = "^" + _java_class(WHITE_SPACE) + "+|" + _java_class(WHITE_SPACE) + "+$"
+_MAP_FROM, _MAP_TO = _charwise_map()
+
+
 def clean(col: Column | str) -> Column:
     """Column expression applying the cleaning rule to a string column."""
-    return _clean_batch(F.col(col) if isinstance(col, str) else col)
+    c = F.col(col) if isinstance(col, str) else col
+    charwise = c.rlike(CHARWISE_PATTERN)
+    folded = F.translate(F.regexp_replace(c, TRIM_PATTERN, ""), _MAP_FROM, _MAP_TO)
+    in_jvm = F.when(folded != "", folded)
+    return F.when(charwise, in_jvm).otherwise(_clean_batch(F.when(~charwise, c)))
 
 
 def clean_strings(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
