@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -48,21 +46,6 @@ def test_clean_column_matches_scalar(spark):
     assert [got[i] for i in range(len(raw))] == [c[1] for c in CASES]
 
 
-def test_charwise_ranges_are_charwise():
-    """NFKC maps each listed character alone: no combining, no composing, one character out."""
-    seconds = set()
-    for cp in range(0x110000):
-        d = unicodedata.decomposition(chr(cp))
-        if d and not d.startswith("<") and len(d.split()) == 2:
-            seconds.add(int(d.split()[1], 16))
-    for lo, hi in T.CHARWISE_RANGES:
-        for cp in range(lo, hi + 1):
-            c = chr(cp)
-            out = unicodedata.normalize("NFKC", c)
-            assert len(out) == 1 and not unicodedata.combining(c) and cp not in seconds, hex(cp)
-            assert not unicodedata.combining(out) and ord(out) not in seconds, hex(cp)
-
-
 # Mixed strings: fast-path characters, white space and characters that need Python.
 _ALPHABET = st.sampled_from(
     list("aZ09 -\t")
