@@ -9,6 +9,11 @@ one cached or staged units frame feeds both.
 
 Units are source rows for products, orders and installers, and merged
 (part, arrival day) groups for shipments.
+
+Text is cleaned as the extract is scanned, before the first shuffle: the
+work spreads over every scan split, and the copies fold's exchange, which
+the later branches (key test, block totals) share, carries cleaned rows,
+so the cleaning runs once per row.
 """
 
 from __future__ import annotations
@@ -91,8 +96,6 @@ def _keyed_units(cleaned: DataFrame, key: str, pre_reason: Column) -> DataFrame:
 def product_units(sheet: DataFrame) -> DataFrame:
     """Product master rows, cleaned and typed, keyed by part number."""
     cols = list(PRODUCT_SHEET.columns)
-    # Cleaned before the copies fold, so the key test's two branches share
-    # the fold's exchange and the cleaning runs once.
     cleaned = collapse_copies(clean_strings(sheet, cols))
     pre = _first_reason(
         (F.col("part_no").isNull(), NULL_KEY),
@@ -124,7 +127,7 @@ def order_units(sheet: DataFrame) -> DataFrame:
     consecutive ids.  There is no key test.
     """
     cols = list(ORDER_SHEET.columns)
-    cleaned = clean_strings(collapse_copies(sheet), cols)
+    cleaned = collapse_copies(clean_strings(sheet, cols))
     reasoned = cleaned.withColumn(
         REASON,
         _first_reason(

@@ -32,7 +32,12 @@ BLOCK_ROWS = 1 << 20
 
 
 def collapse_copies(df: DataFrame) -> DataFrame:
-    """One row per source position, with the number of copies in ``_copies``."""
+    """One row per source position, with the number of copies in ``_copies``.
+
+    Copies are equal in every column, so any copy's values stand for all of
+    them.  The aggregate is partial on the map side, so a row delivered many
+    times is folded before the shuffle.
+    """
     others = [c for c in df.columns if c not in POSITION]
     return df.groupBy(*POSITION).agg(
         F.count(F.lit(1)).alias(COPIES), *[F.any_value(c).alias(c) for c in others]
@@ -65,8 +70,9 @@ def dense_ids(df: DataFrame, id_col: str, weight: str = COPIES) -> DataFrame:
 
     Adds ``id_col`` holding the id of the row's first copy; copies take the
     following ids.  Ids start at 1 and have no gaps.  Rows are shuffled once
-    by (file, block); the block totals and the numbering inside each block
-    both read that one exchange, so upstream work runs once.
+    by (file, block) for the numbering inside each block; the block totals
+    are a partial aggregate over the same input, and only they (one row per
+    block) meet in a single task.
     """
     block = F.floor(F.col("_src_row") / F.lit(BLOCK_ROWS))
     blocked = df.withColumn("_block", block).repartition("_src_file", "_block")
