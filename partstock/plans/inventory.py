@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partstock.functions.calendar import horizon, in_horizon, is_firm, month_ends
+from partstock.functions.calendar import horizon, horizon_days, in_horizon, is_firm, month_ends
 from partstock.operators import inventory as inv
 from partstock.operators import reporting as rep
 from partstock.plans import loads
@@ -362,3 +362,61 @@ FROM ({loads.SHIPMENT_LOAD_SQL}) s
 WHERE eta {_H} AND part_no IN (SELECT part_no FROM ({loads.PRODUCT_LOAD_SQL}) p)
 GROUP BY status
 """
+
+
+# ----------------------------------------------------------------------------
+# Demand forecast.
+
+# Days of order history before the horizon that the forecast learns from.
+FORECAST_HISTORY_DAYS = 182
+
+
+def forecast_demand(
+    products: DataFrame, orders: DataFrame, as_of: AsOf = None, history_days: int = FORECAST_HISTORY_DAYS
+) -> DataFrame:
+    """Weekday-aware forecast of firm daily demand per master part over the horizon.
+
+    The rate for a part and weekday is its firm demand shipped on that
+    weekday during the ``history_days`` before the horizon, divided by the
+    number of such weekdays in that window.  Each horizon day gets its
+    weekday's rate next to the demand already known from firm orders, so a
+    plan can use known orders first and the forecast beyond them.
+    """
+    start, _ = horizon(as_of)
+    first = start - dt.timedelta(days=history_days)
+    day = F.coalesce(F.col("actual_ship_date"), F.col("estimated_ship_date"))
+    history = (
+        orders.filter(is_firm(F.col("status")))
+        .select("part_no", day.alias("day"), F.col("qty").cast("long").alias("qty"))
+        .filter(F.col("day").between(F.lit(first), F.lit(start - dt.timedelta(days=1))))
+        .groupBy("part_no", F.dayofweek("day").alias("weekday"))
+        .agg(F.coalesce(F.sum("qty"), F.lit(0)).alias("qty"))
+    )
+    weekdays = [(first + dt.timedelta(days=i)).isoweekday() % 7 + 1 for i in range(history_days)]
+    counts = {w: weekdays.count(w) for w in range(1, 8)}
+    per_weekday = F.create_map(*[x for w, n in counts.items() for x in (F.lit(w), F.lit(n))])
+    rates = history.select(
+        "part_no", "weekday", (F.col("qty") / F.element_at(per_weekday, F.col("weekday"))).alias("rate")
+    )
+    known = (
+        inv.demand_rows(orders, as_of)
+        .groupBy("part_no", "day")
+        .agg(F.coalesce(F.sum("qty"), F.lit(0)).alias("known_demand"))
+    )
+    grid = products.select("part_no", F.explode(horizon_days(as_of)).alias("day"))
+    return (
+        grid.withColumn("weekday", F.dayofweek("day"))
+        .join(rates, ["part_no", "weekday"], "left")
+        .join(known, ["part_no", "day"], "left")
+        .select(
+            "part_no",
+            "day",
+            F.coalesce(F.col("known_demand"), F.lit(0)).cast("long").alias("known_demand"),
+            F.coalesce(F.col("rate"), F.lit(0.0)).cast("double").alias("forecast"),
+        )
+    )
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Forecast firm daily demand per master part for the horizon from order history."""
+    return forecast_demand(product_load(spark, tables_dir), order_load(spark, tables_dir), as_of)
