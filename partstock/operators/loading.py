@@ -120,26 +120,33 @@ def installer_units(sheet: DataFrame) -> DataFrame:
     return _keyed_units(cleaned, "installer", pre).select(*INSTALLER_COLUMNS, REASON)
 
 
-def order_units(sheet: DataFrame) -> DataFrame:
+def order_reason(cols: list[str]) -> Column:
+    """Why an order line is set aside: ``too_long`` first, then ``bad_type``."""
+    return _first_reason(
+        (any_longer_than(cols, MAX_TEXT), TOO_LONG),
+        (_any([parse.bad_date(c) for c in ORDER_DATE_COLUMNS] + [parse.bad_int("qty")]), BAD_TYPE),
+    )
+
+
+def order_units(sheet: DataFrame, with_ids: bool = True) -> DataFrame:
     """Order lines, cleaned and typed, numbered 1, 2, 3, ... in source order.
 
     Accepted lines get dense ids; the copies of a line delivered twice take
-    consecutive ids.  There is no key test.
+    consecutive ids.  There is no key test.  ``with_ids=False`` skips the
+    numbering (its shuffle) for consumers that never look at the ids.
     """
     cols = list(ORDER_SHEET.columns)
     cleaned = collapse_copies(clean_strings(sheet, cols))
-    reasoned = cleaned.withColumn(
-        REASON,
-        _first_reason(
-            (any_longer_than(cols, MAX_TEXT), TOO_LONG),
-            (_any([parse.bad_date(c) for c in ORDER_DATE_COLUMNS] + [parse.bad_int("qty")]), BAD_TYPE),
-        ),
-    )
-    weighted = reasoned.withColumn(
-        "_weight", F.when(F.col(REASON).isNull(), F.col(COPIES)).otherwise(F.lit(0))
-    )
-    numbered = expand_copies(dense_ids(weighted, "_first_id", weight="_weight"))
-    line_id = F.when(F.col(REASON).isNull(), F.col("_first_id") + F.col(COPY) - 1)
+    reasoned = cleaned.withColumn(REASON, order_reason(cols))
+    if with_ids:
+        weighted = reasoned.withColumn(
+            "_weight", F.when(F.col(REASON).isNull(), F.col(COPIES)).otherwise(F.lit(0))
+        )
+        numbered = expand_copies(dense_ids(weighted, "_first_id", weight="_weight"))
+        line_id = F.when(F.col(REASON).isNull(), F.col("_first_id") + F.col(COPY) - 1)
+    else:
+        numbered = expand_copies(reasoned)
+        line_id = F.lit(None)
     typed = {c: parse.parse_date(c) for c in ORDER_DATE_COLUMNS}
     typed["qty"] = parse.parse_int("qty")
     return numbered.select(

@@ -53,16 +53,27 @@ def first_per_key(df: DataFrame, key: str, flag: str = "_first") -> DataFrame:
     """Flag, for each non-NULL key, the row at the earliest source position.
 
     ``df`` must hold one row per position (see :func:`collapse_copies`).  Rows
-    are shuffled once by (key, position) for the join back; the per-key
-    minimum is a partial aggregate, and NULL keys never match in the join.
+    are shuffled once by (key, position); the per-key minimum is a partial
+    aggregate over that same exchange.  The join compares keys NULL-safely,
+    which keeps Spark from pushing a NULL filter into one branch only, so
+    both branches stay identical and share the exchange (and all the work
+    below it).  Rows with a NULL key may be flagged too; callers give them a
+    reason of their own.
     """
     spread = df.repartition(key, *POSITION)
-    winners = (
-        spread.groupBy(key)
-        .agg(F.min(F.struct(*POSITION)).alias("_w"))
-        .select(key, F.col("_w._src_file").alias("_src_file"), F.col("_w._src_row").alias("_src_row"), F.lit(True).alias(flag))
+    winners = spread.groupBy(key).agg(F.min(F.struct(*POSITION)).alias("_w")).select(
+        F.col(key).alias("_wk"), F.col("_w._src_file").alias("_wf"), F.col("_w._src_row").alias("_wr")
+    )
+    cond = (
+        spread[key].eqNullSafe(winners["_wk"])
+        & (spread["_src_file"] == winners["_wf"])
+        & (spread["_src_row"] == winners["_wr"])
+    )
+    return (
+        spread.join(winners, cond, "left")
+        .withColumn(flag, F.col("_wk").isNotNull() | F.col("_wf").isNotNull())
+        .drop("_wk", "_wf", "_wr")
     )
-    return spread.join(winners, [key, *POSITION], "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def dense_ids(df: DataFrame, id_col: str, weight: str = COPIES) -> DataFrame:

@@ -18,7 +18,7 @@ from partstock.functions.calendar import is_firm, ship_day
 from partstock.operators import loading as L
 from partstock.plans import loads
 from partstock.plans import sqltext as Q
-from partstock.plans.loads import installer_load, order_load, product_load, shipment_load
+from partstock.plans.loads import installer_load, order_lines, order_load, product_load, shipment_load
 from partstock.sources import sheets as S
 
 # Relative standard deviation asked of the distinct-count sketch.
@@ -58,7 +58,7 @@ def installer_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     Lines are summed per (customer code, month) before the join, so a code
     carried by a third of all lines joins as one row per month.
     """
-    o = order_load(spark, tables_dir).filter(is_firm(F.col("status")))
+    o = order_lines(spark, tables_dir).filter(is_firm(F.col("status")))
     day = ship_day(F.col("actual_ship_date"), F.col("estimated_ship_date"))
     per_code = (
         o.filter(day.isNotNull())
@@ -77,7 +77,7 @@ def installer_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from order to delivery per ordered part number."""
-    o = _both_dated(order_load(spark, tables_dir), "order_date", "delivery_date")
+    o = _both_dated(order_lines(spark, tables_dir), "order_date", "delivery_date")
     days = F.datediff("delivery_date", "order_date")
     return o.groupBy("part_no").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -101,7 +101,7 @@ def price_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quotation_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, quantity, quoted amount and first order date per quotation number."""
-    o = order_load(spark, tables_dir)
+    o = order_lines(spark, tables_dir)
     return o.groupBy("estimate_no").agg(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum("qty"), F.lit(0)).cast("long").alias("total_qty"),
@@ -112,7 +112,7 @@ def quotation_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_ship_slip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drift of actual from estimated ship dates per month of estimated shipment."""
-    o = _both_dated(order_load(spark, tables_dir), "actual_ship_date", "estimated_ship_date")
+    o = _both_dated(order_lines(spark, tables_dir), "actual_ship_date", "estimated_ship_date")
     slip = F.datediff("actual_ship_date", "estimated_ship_date")
     return o.groupBy(F.trunc("estimated_ship_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("lines"),
@@ -134,7 +134,7 @@ def unknown_part_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
 
     moves = per_part(shipment_load(spark, tables_dir), "shipments").unionByName(
-        per_part(order_load(spark, tables_dir), "orders")
+        per_part(order_lines(spark, tables_dir), "orders")
     )
     return moves.join(parts, "part_no", "left_anti").select("source", "part_no", "rows", "qty")
 
@@ -187,7 +187,7 @@ def duplicate_shipment_groups(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def unmatched_customer_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer codes on order lines that match no installer."""
-    o = order_load(spark, tables_dir).filter(F.col("customer_code").isNotNull())
+    o = order_lines(spark, tables_dir).filter(F.col("customer_code").isNotNull())
     per_code = o.groupBy("customer_code").agg(F.count(F.lit(1)).alias("lines"))
     codes = installer_load(spark, tables_dir).select("customer_code").filter(F.col("customer_code").isNotNull())
     return per_code.join(codes, "customer_code", "left_anti")
@@ -195,7 +195,7 @@ def unmatched_customer_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines and quantity per status, marking which statuses are firm demand."""
-    o = order_load(spark, tables_dir)
+    o = order_lines(spark, tables_dir)
     return o.groupBy("status").agg(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum("qty"), F.lit(0)).cast("long").alias("qty"),
@@ -204,7 +204,7 @@ def status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_key_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy keying: first line per (quotation number, part number) as a column pair."""
-    o = order_load(spark, tables_dir).filter(F.col("estimate_no").isNotNull() & F.col("part_no").isNotNull())
+    o = order_lines(spark, tables_dir).filter(F.col("estimate_no").isNotNull() & F.col("part_no").isNotNull())
     first = o.groupBy("estimate_no", "part_no").agg(F.min(F.struct("_src_file", "_src_row", "qty")).alias("f"))
     return first.select(
         "estimate_no", "part_no", F.col("f._src_file").alias("_src_file"), F.col("f._src_row").alias("_src_row"),
@@ -214,7 +214,7 @@ def order_key_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_sites_per_part(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct delivery sites per ordered part (HyperLogLog++ sketch)."""
-    o = order_load(spark, tables_dir).filter(F.col("part_no").isNotNull())
+    o = order_lines(spark, tables_dir).filter(F.col("part_no").isNotNull())
     return o.groupBy("part_no").agg(
         F.approx_count_distinct("site_name", rsd=SITES_RSD).cast("double").alias("sites")
     )

@@ -17,7 +17,7 @@ from partstock.operators import inventory as inv
 from partstock.operators import reporting as rep
 from partstock.plans import loads
 from partstock.plans import sqltext as Q
-from partstock.plans.loads import order_load, product_load, shipment_load
+from partstock.plans.loads import order_lines, order_load, product_load, shipment_load
 from partstock.sources import sheets as S
 from partstock.sources import store
 
@@ -29,7 +29,7 @@ def inventory_projection(spark: SparkSession, tables_dir: str, as_of: AsOf = Non
     return inv.projection(
         product_load(spark, tables_dir),
         shipment_load(spark, tables_dir),
-        order_load(spark, tables_dir),
+        order_lines(spark, tables_dir),
         as_of,
     )
 
@@ -39,7 +39,7 @@ def report_frame(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> Da
     return rep.report(
         product_load(spark, tables_dir),
         shipment_load(spark, tables_dir),
-        order_load(spark, tables_dir),
+        order_lines(spark, tables_dir),
         S.read_aliases(spark, tables_dir),
         S.read_excluded(spark, tables_dir),
         as_of,
@@ -74,7 +74,7 @@ def daily_receipts(spark: SparkSession, tables_dir: str, as_of: AsOf = None) ->
 
 def daily_demand(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Firm outbound quantity per master part and ship day inside the horizon."""
-    rows = inv.demand_rows(order_load(spark, tables_dir), as_of)
+    rows = inv.demand_rows(order_lines(spark, tables_dir), as_of)
     parts = product_load(spark, tables_dir).select("part_no")
     return (
         rows.groupBy("part_no", "day")
@@ -175,7 +175,7 @@ def parts_never_moving(spark: SparkSession, tables_dir: str, as_of: AsOf = None)
     """Unexcluded master parts with no counted receipt or demand in the horizon."""
     products = product_load(spark, tables_dir)
     moved = inv.receipt_rows(shipment_load(spark, tables_dir), as_of).select("part_no").unionByName(
-        inv.demand_rows(order_load(spark, tables_dir), as_of).select("part_no")
+        inv.demand_rows(order_lines(spark, tables_dir), as_of).select("part_no")
     )
     return (
         inv.master_parts(products)
@@ -419,4 +419,4 @@ def forecast_demand(
 
 def demand_forecast(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Forecast firm daily demand per master part for the horizon from order history."""
-    return forecast_demand(product_load(spark, tables_dir), order_load(spark, tables_dir), as_of)
+    return forecast_demand(product_load(spark, tables_dir), order_lines(spark, tables_dir), as_of)

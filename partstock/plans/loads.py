@@ -55,6 +55,16 @@ def order_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_from_units(units_for(spark, tables_dir, "orders"), "orders")
 
 
+def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted order lines without ids, for analyses that never use them.
+
+    The same rows as :func:`order_load`; ``order_line_id`` is NULL, which
+    spares the numbering's shuffle.
+    """
+    units = L.order_units(S.read_orders(spark, tables_dir), with_ids=False)
+    return table_from_units(units, "orders")
+
+
 def installer_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Installers keyed by cleaned name; first accepted row per name wins."""
     return table_from_units(units_for(spark, tables_dir, "installers"), "installers")
