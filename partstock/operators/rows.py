@@ -53,12 +53,10 @@ def first_per_key(df: DataFrame, key: str, flag: str = "_first") -> DataFrame:
     """Flag, for each non-NULL key, the row at the earliest source position.
 
     ``df`` must hold one row per position (see :func:`collapse_copies`).  Rows
-    are shuffled once by (key, position); the per-key minimum is a partial
-    aggregate over that same exchange.  The join compares keys NULL-safely,
-    which keeps Spark from pushing a NULL filter into one branch only, so
-    both branches stay identical and share the exchange (and all the work
-    below it).  Rows with a NULL key may be flagged too; callers give them a
-    reason of their own.
+    are shuffled by (key, position) for the join back, which spreads evenly
+    however many rows one key holds; the per-key minimum is a partial
+    aggregate, one row per key.  Keys are compared NULL-safely, so rows with
+    a NULL key may be flagged too; callers give them a reason of their own.
     """
     spread = df.repartition(key, *POSITION)
     winners = spread.groupBy(key).agg(F.min(F.struct(*POSITION)).alias("_w")).select(
