@@ -34,15 +34,18 @@ def _c(col: Column | str) -> Column:
 
 
 def parse_date(col: Column | str) -> Column:
-    """Date rule: ``yyyy-M-d`` or ``yyyy/M/d`` naming a real day, else NULL."""
+    """Date rule: ``yyyy-M-d`` or ``yyyy/M/d`` naming a real day, else NULL.
+
+    The pattern fixes the shape (four-digit year, one or two digits for
+    month and day, an optional time of day); Spark's strict date parser then
+    rejects days that do not exist.
+    """
     c = _c(col)
-    iso = F.concat_ws(
-        "-",
-        F.regexp_extract(c, DATE_PATTERN, 1),
-        F.lpad(F.regexp_extract(c, DATE_PATTERN, 3), 2, "0"),
-        F.lpad(F.regexp_extract(c, DATE_PATTERN, 4), 2, "0"),
+    day = F.substring_index(c, " ", 1)
+    return F.when(
+        c.rlike(DATE_PATTERN),
+        F.coalesce(F.try_to_date(day, "yyyy-M-d"), F.try_to_date(day, "yyyy/M/d")),
     )
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def parse_number(col: Column | str) -> Column:

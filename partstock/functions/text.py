@@ -107,8 +107,15 @@ def longer_than(col: Column | str, limit: int = 255) -> Column:
 
 
 def any_longer_than(columns: list[str], limit: int = 255) -> Column:
-    """True when any of the columns holds a value over ``limit`` UTF-16 units."""
-    out = F.lit(False)
-    for c in columns:
-        out = out | longer_than(c, limit)
-    return out
+    """True when any of the columns holds a value over ``limit`` UTF-16 units.
+
+    A cheap guard on the longest code-point length decides almost every row;
+    only rows with a value of more than ``limit // 2`` code points get the
+    exact per-value check.
+    """
+    cols = [F.col(c) for c in columns]
+    longest = F.greatest(*[F.coalesce(F.length(c), F.lit(0)) for c in cols]) if len(cols) > 1 else F.coalesce(
+        F.length(cols[0]), F.lit(0)
+    )
+    exact = F.exists(F.array(*cols), lambda v: F.coalesce(utf16_length(v) > limit, F.lit(False)))
+    return F.when(longest > limit, F.lit(True)).when(longest > limit // 2, exact).otherwise(F.lit(False))
