@@ -52,10 +52,15 @@ def inventory_report(
     """Inventory report, written as a run-stamped dataset and returned from it.
 
     Rows are written in report order: reported parts by master position,
-    then days ascending.
+    then days ascending.  The report and its positions share one product
+    load, so Spark can reuse its exchanges.
     """
-    report = report_frame(spark, tables_dir, as_of)
-    pos = report_positions(spark, tables_dir)
+    products = product_load(spark, tables_dir)
+    aliases, excluded = S.read_aliases(spark, tables_dir), S.read_excluded(spark, tables_dir)
+    report = rep.report(
+        products, shipment_load(spark, tables_dir), order_lines(spark, tables_dir), aliases, excluded, as_of
+    )
+    pos = rep.positions(rep.resolve_parts(products, aliases, excluded))
     ordered = report.join(pos, "part_no").orderBy("position", "day").drop("position")
     path = store.write_stamped(ordered, "inventory_report", output_dir)
     return spark.read.parquet(path)
