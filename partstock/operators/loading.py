@@ -74,15 +74,18 @@ def _any(conds: list[Column]) -> Column:
     return out
 
 
-def _keyed_units(cleaned: DataFrame, key: str, pre_reason: Column) -> DataFrame:
+def _keyed_units(cleaned: DataFrame, key: str, pre_reason: Column, collation: str | None = None) -> DataFrame:
     """First accepted row per key wins; later rows of the key are duplicates.
 
     ``cleaned`` holds one row per source position with ``_copies``;
     ``pre_reason`` is the reason found before the key test.  Rejected rows
-    never claim a key.
+    never claim a key.  Keys compare exactly unless ``collation`` names a
+    Spark collation, such as ``UTF8_LCASE_RTRIM`` to ignore case and
+    trailing spaces the way a case-insensitive database key would.
     """
+    key_col = F.col(key) if collation is None else F.collate(F.col(key), collation)
     staged = cleaned.withColumn("_pre", pre_reason).withColumn(
-        "_key", F.when(F.col("_pre").isNull(), F.col(key))
+        "_key", F.when(F.col("_pre").isNull(), key_col)
     )
     flagged = expand_copies(first_per_key(staged, "_key"))
     reason = (
@@ -93,7 +96,7 @@ def _keyed_units(cleaned: DataFrame, key: str, pre_reason: Column) -> DataFrame:
     return flagged.withColumn(REASON, reason).drop("_pre", "_key", "_first", COPY, COPIES)
 
 
-def product_units(sheet: DataFrame) -> DataFrame:
+def product_units(sheet: DataFrame, collation: str | None = None) -> DataFrame:
     """Product master rows, cleaned and typed, keyed by part number."""
     cols = list(PRODUCT_SHEET.columns)
     cleaned = collapse_copies(clean_strings(sheet, cols))
@@ -102,14 +105,14 @@ def product_units(sheet: DataFrame) -> DataFrame:
         (any_longer_than(cols, MAX_TEXT), TOO_LONG),
         (_any([parse.bad_int(c) for c in PRODUCT_INT_COLUMNS]), BAD_TYPE),
     )
-    units = _keyed_units(cleaned, "part_no", pre)
+    units = _keyed_units(cleaned, "part_no", pre, collation)
     return units.select(
         *[parse.parse_int(c).alias(c) if c in PRODUCT_INT_COLUMNS else F.col(c) for c in PRODUCT_COLUMNS],
         REASON,
     )
 
 
-def installer_units(sheet: DataFrame) -> DataFrame:
+def installer_units(sheet: DataFrame, collation: str | None = None) -> DataFrame:
     """Installer rows, cleaned, keyed by installer name."""
     cols = list(INSTALLER_SHEET.columns)
     cleaned = collapse_copies(clean_strings(sheet, cols))
@@ -117,7 +120,7 @@ def installer_units(sheet: DataFrame) -> DataFrame:
         (F.col("installer").isNull(), NULL_KEY),
         (any_longer_than(cols, MAX_TEXT), TOO_LONG),
     )
-    return _keyed_units(cleaned, "installer", pre).select(*INSTALLER_COLUMNS, REASON)
+    return _keyed_units(cleaned, "installer", pre, collation).select(*INSTALLER_COLUMNS, REASON)
 
 
 def order_reason(cols: list[str]) -> Column:

@@ -11,6 +11,8 @@ Publishing modes:
   untouched otherwise;
 * ``replace``: clear and refill an existing table, keeping its definition
   (``TRUNCATE`` instead of ``DROP``), or create it when absent;
+* ``recreate``: drop and recreate the table, so its definition follows the
+  DataFrame (the legacy behaviour; column types can change);
 * ``append``: add rows in batches.
 
 Each table is written separately: plain JDBC gives no transaction across
@@ -22,7 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-MODES = ("create", "replace", "append")
+MODES = ("create", "replace", "recreate", "append")
 
 
 def read_table(
@@ -59,7 +61,7 @@ def publish_table(
     max_connections: int | None = None,
     column_types: dict[str, str] | None = None,
 ) -> None:
-    """Write one DataFrame to a database table in ``create``, ``replace`` or ``append`` mode."""
+    """Write one DataFrame to a database table in one of :data:`MODES`."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
     out = df.coalesce(max_connections) if max_connections else df
@@ -72,6 +74,8 @@ def publish_table(
         writer.mode("ignore").save()
     elif mode == "replace":
         writer.mode("overwrite").option("truncate", "true").save()
+    elif mode == "recreate":
+        writer.mode("overwrite").option("truncate", "false").save()
     else:
         writer.mode("append").save()
 

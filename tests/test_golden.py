@@ -312,3 +312,15 @@ def test_horizon(as_of, end, month_ends):
     start, last = cal.horizon(as_of)
     assert start.day == 1 and last == end and (last - start).days == 180
     assert len(cal.month_ends(as_of)) == month_ends
+
+
+def test_product_key_collation(spark):
+    rows = [
+        {"_src_row": 2, "part_no": "ab-1"},
+        {"_src_row": 3, "part_no": "AB-1"},
+        {"_src_row": 4, "part_no": "AB-2"},
+    ]
+    exact = sorted((r._src_row, r.reason) for r in L.product_units(sheet(spark, PRODUCT_SHEET, rows)).collect())
+    assert exact == [(2, None), (3, None), (4, None)]
+    folded = L.product_units(sheet(spark, PRODUCT_SHEET, rows), collation="UTF8_LCASE_RTRIM")
+    assert sorted((r._src_row, r.reason) for r in folded.collect()) == [(2, None), (3, "duplicate_key"), (4, None)]
