@@ -11,6 +11,8 @@ NULL and blank texts have no words: every measurement is 0 and they fail
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +28,12 @@ ABUSIVE_WORDS = (
 
 #: Each rule's test for failure over the measurements; its bit is its place here.
 RULES = {
-    "few_words": "n_words < 20",
-    "repeated_words": "100 * n_repeat_words > 30 * n_words",
-    "symbols": "10 * n_symbols > n_words",
-    "repeated_lines": "2 * n_dup_lines > n_lines",
-    "word_length": "word_chars < 2 * n_words or word_chars > 20 * n_words",
-    "abuse": "n_abusive >= 2",
+    "few_words": lambda m: m["n_words"] < 20,
+    "repeated_words": lambda m: 100 * m["n_repeat_words"] > 30 * m["n_words"],
+    "symbols": lambda m: 10 * m["n_symbols"] > m["n_words"],
+    "repeated_lines": lambda m: 2 * m["n_dup_lines"] > m["n_lines"],
+    "word_length": lambda m: ~m["word_chars"].between(2 * m["n_words"], 20 * m["n_words"]),
+    "abuse": lambda m: m["n_abusive"] >= 2,
 }
 
 #: Policies by version; a document is kept when it fails none of the rules named.
@@ -107,21 +109,22 @@ def measurements(text: Column) -> Column:
     )))
 
 
+def failures(m: Column) -> Column:
+    """The bits of the rules that a text with these measurements fails."""
+    bits = [F.when(test(m), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, test in enumerate(RULES.values())]
+    return reduce(lambda x, y: x.bitwiseOR(y), bits)
+
+
 def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The other columns of ``docs`` as ``doc``, the measurements as ``m`` and
-    the failure bits as ``failed``."""
-    measured = docs.select(
-        F.struct(*[docs[c] for c in docs.columns if c != text]).alias("doc"), measurements(docs[text]).alias("m"))
-    bits = [F.when(F.expr(_of_struct(test)), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
-            for i, test in enumerate(RULES.values())]
-    failed = bits[0]
-    for bit in bits[1:]:
-        failed = failed.bitwiseOR(bit)
-    return measured.select("doc", "m", failed.alias("failed"))
-
-
-def _of_struct(test: str) -> str:
-    return " ".join(f"m.{t}" if t.startswith(("n_", "word_")) else t for t in test.split(" "))
+    """The columns of ``docs`` as ``doc``, the measurements as ``m`` and the
+    failure bits as ``failed``."""
+    both = bind(measurements(docs[text]), lambda m: F.struct(m.alias("m"), failures(m).alias("failed")))
+    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), both.alias("judged")).select("doc", "judged.*")
+
+
+def accepted(docs: DataFrame, policy: str, text: str = "text") -> DataFrame:
+    """The documents that a policy keeps."""
+    return docs.filter(bind(measurements(docs[text]), lambda m: passes(failures(m), policy)))
 
 
 def ablations(judged: DataFrame, policy: str) -> DataFrame:
