@@ -154,14 +154,19 @@ def passed_on(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 
 def sorted_out(rows: DataFrame) -> DataFrame:
-    """New rows after the sort: repeated ones, and those to be looked at singly
+    """Rows after the sort: repeated ones, and those to be looked at singly
     because their anchor also stands in other surroundings."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Kept from batch to batch: the first row with the last hashes, as its state is open until the next.
         last = np.zeros((0, 7), np.int64)
         for batch in batches:
-            rows = np.concatenate([last, rows_of(batch)])
+            rows = rows_of(batch)
+            known = rows[rows[:, 6] == REPEATED]
+            rows = np.concatenate([last, rows[rows[:, 6] == NEW]])
+            if not len(rows):
+                yield batch_of(known)
+                continue
             first = np.concatenate([[True], (rows[1:, :2] != rows[:-1, :2]).any(1)])
             again = rows[~first]
             again[:, 6] = REPEATED
@@ -172,9 +177,9 @@ def sorted_out(rows: DataFrame) -> DataFrame:
             out[:, 6] = SINGLY
             last = firsts[-1:].copy()
             last[:, 6] = SINGLY if shared[-1] or last[0, 6] == SINGLY else NEW
-            yield batch_of(np.concatenate([joined_runs(again), out]))
+            yield batch_of(np.concatenate([known, joined_runs(again), out]))
 
-    return rows.filter(F.col("state") == NEW).repartition("a").sortWithinPartitions("a", "b", "doc", "low").mapInArrow(scan, ROW)
+    return rows.repartition("a").sortWithinPartitions("a", "b", "doc", "low").mapInArrow(scan, ROW)
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
@@ -184,8 +189,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from passed_on(anchored(*p) for ids, texts in text_groups(batches, GROUP_BYTES) for p in pieces(ids, texts))
 
-    found = settle(docs.select("doc", "text").mapInArrow(anchors, ROW))
-    sorted_anchors = settle(sorted_out(found))
+    sorted_anchors = settle(sorted_out(docs.select("doc", "text").mapInArrow(anchors, ROW)))
     open_runs = sorted_anchors.filter(F.col("state") == SINGLY).groupBy("doc").agg(
         F.collect_list(F.struct("a", "low", "high", "anchor")).alias("runs"))
 
@@ -204,9 +208,8 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
 
         yield from passed_on(each())
 
-    single = settle(docs.select("doc", "text").join(open_runs, "doc").mapInArrow(strings, ROW))
-    repeated = found.union(sorted_anchors).union(single).union(sorted_out(single))
-    return repeated.filter(F.col("state") == REPEATED).select("doc", "low", "high")
+    single = sorted_out(docs.select("doc", "text").join(open_runs, "doc").mapInArrow(strings, ROW))
+    return sorted_anchors.union(single).filter(F.col("state") == REPEATED).select("doc", "low", "high")
 
 
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
