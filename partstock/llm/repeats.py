@@ -139,7 +139,9 @@ def passed_on(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
 
     def flush() -> Iterator[pa.RecordBatch]:
         rows = settled(np.concatenate(held))
-        for some in (rows[rows[:, 6] == NEW], joined_runs(rows[rows[:, 6] == REPEATED])):
+        new = rows[rows[:, 6] == NEW]
+        # In the order of the text, neighbours differ little and take less room.
+        for some in (new[np.lexsort((new[:, 3], new[:, 2]))], joined_runs(rows[rows[:, 6] == REPEATED])):
             for at in range(0, len(some), 1 << 16):
                 yield batch_of(some[at : at + (1 << 16)])
 
@@ -153,9 +155,10 @@ def passed_on(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield from flush()
 
 
-def sorted_out(rows: DataFrame) -> DataFrame:
+def sorted_out(rows: DataFrame, by: str) -> DataFrame:
     """Rows after the sort: repeated ones, and those to be looked at singly
-    because their anchor also stands in other surroundings."""
+    because their anchor also stands in other surroundings.  Tasks are dealt
+    the rows by the hash ``by``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Kept from batch to batch: the first row with the last hashes, as its state is open until the next.
@@ -179,7 +182,7 @@ def sorted_out(rows: DataFrame) -> DataFrame:
             last[:, 6] = SINGLY if shared[-1] or last[0, 6] == SINGLY else NEW
             yield batch_of(np.concatenate([known, joined_runs(again), out]))
 
-    return rows.repartition("a").sortWithinPartitions("a", "b", "doc", "low").mapInArrow(scan, ROW)
+    return rows.repartition(by).sortWithinPartitions("a", "b", "doc", "low").mapInArrow(scan, ROW)
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
@@ -189,26 +192,25 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from passed_on(anchored(*p) for ids, texts in text_groups(batches, GROUP_BYTES) for p in pieces(ids, texts))
 
-    sorted_anchors = settle(sorted_out(docs.select("doc", "text").mapInArrow(anchors, ROW)))
+    sorted_anchors = settle(sorted_out(docs.select("doc", "text").mapInArrow(anchors, ROW), "a"))
     open_runs = sorted_anchors.filter(F.col("state") == SINGLY).groupBy("doc").agg(
-        F.collect_list(F.struct("a", "low", "high", "anchor")).alias("runs"))
+        F.collect_list(F.struct("a", "low", "high")).alias("runs"))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def each() -> Iterator[np.ndarray]:
             for batch in batches:
                 for doc, text, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                    a, low, high, anchor = (np.asarray(c) for c in runs.values.flatten())
+                    a, low, high = (np.asarray(c) for c in runs.values.flatten())
                     # One array of bytes for each run keeps memory to what is looked at.
                     data, size = np.frombuffer(text.as_buffer(), np.uint8), high - low + 1
                     which = np.repeat(np.arange(len(a)), size)
                     start = low[which] + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
                     b = Hashes(data)(start, start + LENGTH).view(np.int64)
-                    place = (anchor[which] - start) * 0x2545F4914F6CDD1D
-                    yield np.column_stack([a[which] ^ place, b, np.full(len(b), doc), start, start, start, np.zeros(len(b), np.int64)])
+                    yield np.column_stack([a[which], b, np.full(len(b), doc), start, start, start, np.zeros(len(b), np.int64)])
 
         yield from passed_on(each())
 
-    single = sorted_out(docs.select("doc", "text").join(open_runs, "doc").mapInArrow(strings, ROW))
+    single = sorted_out(docs.select("doc", "text").join(open_runs, "doc").mapInArrow(strings, ROW), "b")
     return sorted_anchors.union(single).filter(F.col("state") == REPEATED).select("doc", "low", "high")
 
 
