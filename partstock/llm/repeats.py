@@ -41,7 +41,7 @@ SETTLED_TOGETHER = 1 << 20
 FACTOR = 0xD6E8FEB86659FD93
 #: Strings that start from ``low`` to ``high`` in a document, by two hashes;
 #: ``state`` is NEW, or says that they are repeated or must be looked at singly.
-ROW = "a long, b long, doc long, low long, high long, anchor long, state int"
+ROW = "a long, b long, doc long, low long, high long, state int"
 NEW, REPEATED, SINGLY = 0, 1, 2
 
 
@@ -78,7 +78,7 @@ def anchored(data: np.ndarray, docs: np.ndarray, starts: np.ndarray, offsets: np
     """The rows of a byte array: one for each run of strings with one anchor."""
     n = len(data) - LENGTH + 1
     if n <= 0:
-        return np.zeros((0, 7), np.int64)
+        return np.zeros((0, 6), np.int64)
     hashes = Hashes(data)
     places = len(data) - GRAM + 1
     grams = hashes(slice(0, places), slice(GRAM, GRAM + places))
@@ -98,7 +98,7 @@ def anchored(data: np.ndarray, docs: np.ndarray, starts: np.ndarray, offsets: np
     at, text = anchor[low], text[low]
     around = hashes(low, end - 1 + LENGTH) ^ ((at - low) * 1009 + end - low).astype(np.uint64)
     shift = offsets[text] - starts[text]
-    return np.column_stack([grams[at].view(np.int64), around.view(np.int64), docs[text], low + shift, end - 1 + shift, at + shift, np.zeros(len(low), np.int64)])
+    return np.column_stack([grams[at].view(np.int64), around.view(np.int64), docs[text], low + shift, end - 1 + shift, np.zeros(len(low), np.int64)])
 
 
 def by_string(rows: np.ndarray) -> np.ndarray:
@@ -109,17 +109,17 @@ def by_string(rows: np.ndarray) -> np.ndarray:
 def settled(rows: np.ndarray) -> np.ndarray:
     """All rows that are not the first with their hashes are repeated."""
     rows = by_string(rows)
-    rows[1:, 6] = np.where((rows[1:, :2] == rows[:-1, :2]).all(1), REPEATED, rows[1:, 6])
+    rows[1:, 5] = np.where((rows[1:, :2] == rows[:-1, :2]).all(1), REPEATED, rows[1:, 5])
     return rows
 
 
 def batch_of(rows: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.array(np.ascontiguousarray(c)) for c in rows.T[:6]] + [pa.array(rows[:, 6].astype(np.int32))]
-    return pa.RecordBatch.from_arrays(columns, names=["a", "b", "doc", "low", "high", "anchor", "state"])
+    columns = [pa.array(np.ascontiguousarray(c)) for c in rows.T[:5]] + [pa.array(rows[:, 5].astype(np.int32))]
+    return pa.RecordBatch.from_arrays(columns, names=["a", "b", "doc", "low", "high", "state"])
 
 
 def rows_of(batch: pa.RecordBatch) -> np.ndarray:
-    return np.column_stack([c.to_numpy().astype(np.int64) for c in batch.columns[:7]])
+    return np.column_stack([c.to_numpy().astype(np.int64) for c in batch.columns[:6]])
 
 
 def joined_runs(rows: np.ndarray) -> np.ndarray:
@@ -139,9 +139,9 @@ def passed_on(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
 
     def flush() -> Iterator[pa.RecordBatch]:
         rows = settled(np.concatenate(held))
-        new = rows[rows[:, 6] == NEW]
+        new = rows[rows[:, 5] == NEW]
         # In the order of the text, neighbours differ little and take less room.
-        for some in (new[np.lexsort((new[:, 3], new[:, 2]))], joined_runs(rows[rows[:, 6] == REPEATED])):
+        for some in (new[np.lexsort((new[:, 3], new[:, 2]))], joined_runs(rows[rows[:, 5] == REPEATED])):
             for at in range(0, len(some), 1 << 16):
                 yield batch_of(some[at : at + (1 << 16)])
 
@@ -162,24 +162,24 @@ def sorted_out(rows: DataFrame, by: str) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Kept from batch to batch: the first row with the last hashes, as its state is open until the next.
-        last = np.zeros((0, 7), np.int64)
+        last = np.zeros((0, 6), np.int64)
         for batch in batches:
             rows = rows_of(batch)
-            known = rows[rows[:, 6] == REPEATED]
-            rows = np.concatenate([last, rows[rows[:, 6] == NEW]])
+            known = rows[rows[:, 5] == REPEATED]
+            rows = np.concatenate([last, rows[rows[:, 5] == NEW]])
             if not len(rows):
                 yield batch_of(known)
                 continue
             first = np.concatenate([[True], (rows[1:, :2] != rows[:-1, :2]).any(1)])
             again = rows[~first]
-            again[:, 6] = REPEATED
+            again[:, 5] = REPEATED
             firsts = rows[first]
             same = firsts[1:, 0] == firsts[:-1, 0]
             shared = np.concatenate([[False], same]) | np.concatenate([same, [False]])
-            out = firsts[shared & (firsts[:, 6] == NEW)]
-            out[:, 6] = SINGLY
+            out = firsts[shared & (firsts[:, 5] == NEW)]
+            out[:, 5] = SINGLY
             last = firsts[-1:].copy()
-            last[:, 6] = SINGLY if shared[-1] or last[0, 6] == SINGLY else NEW
+            last[:, 5] = SINGLY if shared[-1] or last[0, 5] == SINGLY else NEW
             yield batch_of(np.concatenate([known, joined_runs(again), out]))
 
     return rows.repartition(by).sortWithinPartitions("a", "b", "doc", "low").mapInArrow(scan, ROW)
@@ -206,7 +206,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
                     which = np.repeat(np.arange(len(a)), size)
                     start = low[which] + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
                     b = Hashes(data)(start, start + LENGTH).view(np.int64)
-                    yield np.column_stack([a[which], b, np.full(len(b), doc), start, start, start, np.zeros(len(b), np.int64)])
+                    yield np.column_stack([a[which], b, np.full(len(b), doc), start, start, np.zeros(len(b), np.int64)])
 
         yield from passed_on(each())
 
