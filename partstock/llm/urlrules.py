@@ -84,11 +84,8 @@ def judge(pages: DataFrame, labelled: DataFrame, rules: tuple = RULES, support:
     each = urls.select("judged_url", tokens(F.col("judged_url")).alias("has")).select("judged_url", "has", F.explode("has").alias("token"))
     meets = (each["token"] == mined["token"]) & (F.size(F.array_except(mined["needs"], each["has"])) == 0)
     blocked = each.join(mined, meets, "left_semi").select("judged_url").distinct().withColumn("mined", F.lit(True))
-    parts = [host(pages[url]).alias("host"), path(pages[url]).alias("path")]
-    keep = [pages[c] for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    split = pages.join(blocked, pages[url] == blocked["judged_url"], "left").select(*keep, "mined", *parts)
-    chosen = split.withColumn("_fits", fitting_rule(F.col("host"), F.col("path"), rules))
+    rows = pages.select(F.struct(*[pages[c] for c in pages.columns if c not in ("host", "path", "rule", "verdict")]).alias("page"),
+                        pages[url].alias("judged_url"), host(pages[url]).alias("host"), path(pages[url]).alias("path"))
+    split = rows.join(blocked, "judged_url", "left").withColumn("fits", fitting_rule(F.col("host"), F.col("path"), rules))
     otherwise = F.when(F.col("mined"), "block").otherwise("allow")
-    return chosen.select(
-        *[split[k] for k in split.columns if k != "mined"], F.col("_fits.rule").alias("rule"),
-        F.coalesce(F.col("_fits.verdict"), otherwise).alias("verdict"))
+    return split.select("page.*", "host", "path", "fits.rule", F.coalesce("fits.verdict", otherwise).alias("verdict"))
