@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partstock.functions import parse
-from partstock.functions.text import any_longer_than, clean_strings
+from partstock.functions.text import any_longer_than, clean_strings, longer_than
 from partstock.operators.rows import (
     COPIES,
     COPY,
@@ -230,7 +230,8 @@ def finish_shipments(merged: DataFrame) -> DataFrame:
     """Shipment units from per-(part, arrival day) aggregates.
 
     Quantities are truncated toward zero (0 when all are NULL) and the key is
-    built; a group holding any over-long text is rejected as a whole.
+    built; a group holding any over-long text is rejected as a whole, and so
+    is one whose quantity doesn't fit a 32-bit integer.
     """
     qty = F.coalesce(F.col("_qty_sum"), F.lit(0).cast(parse.QTY_DECIMAL)).try_cast("int")
     key = shipment_key(F.col("part_no"), F.col("eta"))
@@ -247,7 +248,7 @@ def finish_shipments(merged: DataFrame) -> DataFrame:
         ],
         F.col("_first_pos._src_file").alias("_src_file"),
         F.col("_first_pos._src_row").alias("_src_row"),
-        F.when(F.col("_long") | (F.length(key) > MAX_TEXT), F.lit(TOO_LONG)).alias(REASON),
+        F.when(F.col("_long") | longer_than(key, MAX_TEXT), F.lit(TOO_LONG)).when(qty.isNull(), F.lit(BAD_TYPE)).alias(REASON),
         F.col("_rows").alias("source_rows"),
         *passthrough,
     )

@@ -22,7 +22,7 @@ from partstock.plans.loads import installer_load, order_lines, order_load, produ
 from partstock.sources import sheets as S
 
 # Relative standard deviation asked of the distinct-count sketch.
-SITES_RSD = 0.01
+SITES_LOG_SIZE = 14
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -213,10 +213,10 @@ def order_key_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_sites_per_part(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct delivery sites per ordered part (HyperLogLog++ sketch)."""
+    """Approximate distinct delivery sites per ordered part (HyperLogLog sketch)."""
     o = order_lines(spark, tables_dir).filter(F.col("part_no").isNotNull())
     return o.groupBy("part_no").agg(
-        F.approx_count_distinct("site_name", rsd=SITES_RSD).cast("double").alias("sites")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("site_name", SITES_LOG_SIZE)), F.lit(0)).cast("double").alias("sites")
     )
 
 

@@ -15,14 +15,15 @@ from partstock.sources import sheets as S
 TABLES = ("products", "shipments", "orders", "installers")
 
 
-def units_for(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """Load units of one table: every unit entering the load, with its reason."""
+def units_for(spark: SparkSession, tables_dir: str, table: str, with_ids: bool = True) -> DataFrame:
+    """Load units of one table: every unit entering the load, with its reason.
+    Order lines are only numbered ``with_ids``."""
     if table == "products":
         return L.product_units(S.read_products(spark, tables_dir))
     if table == "shipments":
         return L.shipment_units(S.read_shipments(spark, tables_dir))
     if table == "orders":
-        return L.order_units(S.read_orders(spark, tables_dir))
+        return L.order_units(S.read_orders(spark, tables_dir), with_ids=with_ids)
     if table == "installers":
         return L.installer_units(S.read_installers(spark, tables_dir))
     raise ValueError(f"unknown table {table!r}; expected one of {TABLES}")
@@ -74,14 +75,14 @@ def load_rejects(spark: SparkSession, tables_dir: str, tables: tuple[str, ...] =
     """Every unit the loads set aside, with the reason: the quarantine table."""
     out = None
     for t in tables:
-        r = L.rejects(units_for(spark, tables_dir, t), t)
+        r = L.rejects(units_for(spark, tables_dir, t, with_ids=False), t)
         out = r if out is None else out.unionByName(r)
     return out
 
 
 def load_audit(spark: SparkSession, tables_dir: str, tables: tuple[str, ...] = TABLES) -> DataFrame:
     """Accepted and rejected counts per table and in total."""
-    return L.audit({t: units_for(spark, tables_dir, t) for t in tables})
+    return L.audit({t: units_for(spark, tables_dir, t, with_ids=False) for t in tables})
 
 
 # ----------------------------------------------------------------------------

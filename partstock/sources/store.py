@@ -112,7 +112,9 @@ def write_stamped(
     path = stamped_path(spark, root or output_root(spark) + "/reports", name, now)
     writer = df.write.mode("errorifexists")
     if fmt == "csv":
-        writer.option("header", True).option("emptyValue", "").option("nullValue", "").csv(path)
+        # Text is written as it is, blanks around it included; only NULL is blank.
+        as_is = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": ""}
+        writer.options(header=True, **as_is).csv(path)
     else:
         writer.format(fmt).save(path)
     return path

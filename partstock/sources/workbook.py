@@ -24,10 +24,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from partstock.functions.text import WHITE_SPACE
 from partstock.sources.sheets import SheetSpec
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -237,15 +238,21 @@ def _qualified(spark: SparkSession, path: str) -> str:
 def map_cells(rows: DataFrame, spec: SheetSpec) -> DataFrame:
     """Sheet rows with the loader's column names, from cells keyed by header text.
 
-    Header text is trimmed first; headers the spec does not know are
+    Header text is trimmed of all Unicode white space first; of headers that
+    become equal the first counts.  Headers the spec does not know are
     dropped, and mapped columns missing from a workbook are NULL.
     """
-    trimmed = rows.withColumn("cells", F.transform_keys("cells", lambda k, v: F.trim(k)))
+    trimmed = rows.withColumn("cells", F.transform(
+        F.map_entries("cells"), lambda e: F.struct(F.btrim(e["key"], F.lit(WHITE_SPACE)).alias("key"), e["value"].alias("value"))))
+
+    def cell(header: str) -> Column:
+        return F.get(F.filter("cells", lambda e: e["key"] == header), F.lit(0))["value"]
+
     by_column: dict[str, list[str]] = {}
     for header, column in spec.headers.items():
         by_column.setdefault(column, []).append(header.strip())
     cols = [
-        F.coalesce(*[F.try_element_at("cells", F.lit(h)) for h in by_column.get(c, [])], F.lit(None).cast("string")).alias(c)
+        F.coalesce(*[cell(h) for h in by_column.get(c, [])], F.lit(None).cast("string")).alias(c)
         for c in spec.columns
     ]
     return trimmed.select("_src_file", "_src_row", "_src_time", *cols)
