@@ -23,6 +23,7 @@ smallest.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -192,7 +193,10 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from passed_on(anchored(*p) for ids, texts in text_groups(batches, GROUP_BYTES) for p in pieces(ids, texts))
 
-    sorted_anchors = settle(sorted_out(docs.select("doc", "text").mapInArrow(anchors, ROW), "a"))
+    sorted_anchors = settle(sorted_out(docs.mapInArrow(anchors, ROW), "a"))
+    # Spark deletes the sort's files, larger than all that follows, with its garbage.
+    gc.collect()
+    docs.sparkSession.sparkContext._jvm.System.gc()
     open_runs = sorted_anchors.filter(F.col("state") == SINGLY).groupBy("doc").agg(
         F.collect_list(F.struct("a", "low", "high")).alias("runs"))
 
@@ -210,7 +214,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
 
         yield from passed_on(each())
 
-    single = sorted_out(docs.select("doc", "text").join(open_runs, "doc").mapInArrow(strings, ROW), "b")
+    single = sorted_out(docs.join(open_runs, "doc").mapInArrow(strings, ROW), "b")
     return sorted_anchors.union(single).filter(F.col("state") == REPEATED).select("doc", "low", "high")
 
 
@@ -219,8 +223,8 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     removed bytes), ``spans`` (their starts and ends) and ``kept``, the other
     bytes."""
     smallest = F.lit(-(1 << 63)).cast("long")
-    rows = docs.select(docs[doc_id].cast("long").alias("doc_id"), F.coalesce(docs[doc_id].cast("long"), smallest).alias("doc"),
-                       F.coalesce(docs[text], F.lit("")).alias("text"))
+    # Both joins with the texts read the same columns, so that they share one exchange.
+    rows = docs.select(F.coalesce(docs[doc_id].cast("long"), smallest).alias("doc"), F.coalesce(docs[text], F.lit("")).alias("text"))
     runs = repeated_strings(rows).groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,5 +248,5 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                         (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.list_(pa.int64())), pa.binary()))],
                     names=["doc_id", "n_bytes", "n_removed", "n_spans", "spans", "kept"])
 
-    return rows.join(runs, "doc", "left").select("doc_id", "text", "runs").mapInArrow(
+    return rows.join(runs, "doc", "left").select(F.nullif("doc", smallest).alias("doc_id"), "text", "runs").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, spans array<array<long>>, kept binary")
