@@ -23,7 +23,6 @@ smallest.
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -194,9 +193,6 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
         yield from passed_on(anchored(*p) for ids, texts in text_groups(batches, GROUP_BYTES) for p in pieces(ids, texts))
 
     sorted_anchors = settle(sorted_out(docs.mapInArrow(anchors, ROW), "a"))
-    # Spark deletes the sort's files, larger than all that follows, with its garbage.
-    gc.collect()
-    docs.sparkSession.sparkContext._jvm.System.gc()
     open_runs = sorted_anchors.filter(F.col("state") == SINGLY).groupBy("doc").agg(
         F.collect_list(F.struct("a", "low", "high")).alias("runs"))
 
