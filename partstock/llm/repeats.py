@@ -12,18 +12,21 @@ with what surrounds them:
 1. Anchors whose whole surroundings occurred before settle all the strings
    that hang on them at once.
 2. Where equal anchors stand in different surroundings, mostly at the edges of
-   a repeated passage, the strings themselves are sorted in the same way.
+   a repeated passage, their strings are sorted in the same way, first in
+   blocks of ``BLOCK`` neighbours, then those of the blocks left open singly.
 3. What was found is carried back from the anchors to the bytes.
 
 Every task first settles repeats among its own rows, so a passage that many
-documents share reaches the sort once a task.  NULL texts are empty.  Rows
+documents share reaches the sort once a task.  If a task meets an anchor in
+very many surroundings, it sends ``SURROUNDINGS`` of them to the sort and has
+the other ones looked at more closely without it.  NULL texts are empty.  Rows
 that share a document id are taken to be the same text; a NULL id counts as the
 smallest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +40,16 @@ LENGTH, GRAM = 100, 32
 GROUP_BYTES = 1 << 21
 #: Anchors among which a task settles repeats before it passes them on.
 SETTLED_TOGETHER = 1 << 20
+#: Neighbouring strings that are looked at together where an anchor settles nothing.
+BLOCK = 8
+#: Surroundings of one anchor that a task passes on to the sort; over one.
+SURROUNDINGS = 64
 
 FACTOR = 0xD6E8FEB86659FD93
 #: Strings that start from ``low`` to ``high`` in a document, by two hashes;
-#: ``state`` is NEW, or says that they are repeated or must be looked at singly.
+#: ``state`` is NEW, or says that they are repeated or must be looked at closely.
 ROW = "a long, b long, doc long, low long, high long, state int"
-NEW, REPEATED, SINGLY = 0, 1, 2
+NEW, REPEATED, CLOSELY = 0, 1, 2
 
 
 class Hashes:
@@ -133,13 +140,19 @@ def joined_runs(rows: np.ndarray) -> np.ndarray:
     return out
 
 
-def passed_on(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Rows after repeats among neighbours in the input are settled."""
+def passed_on(parts: Iterator[np.ndarray], single: bool = False) -> Iterator[pa.RecordBatch]:
+    """Rows after repeats among neighbours in the input are settled.  Unless
+    they are ``single`` strings, rows beyond the first few with one ``a`` are
+    to be looked at closely, as their like is bound to meet in the sort."""
     held, size = [], 0
 
     def flush() -> Iterator[pa.RecordBatch]:
         rows = settled(np.concatenate(held))
         new = rows[rows[:, 5] == NEW]
+        if not single and len(new):
+            place = np.arange(len(new))
+            first = np.concatenate([[True], new[1:, 0] != new[:-1, 0]])
+            new[place - np.maximum.accumulate(np.where(first, place, 0)) >= SURROUNDINGS, 5] = CLOSELY
         # In the order of the text, neighbours differ little and take less room.
         for some in (new[np.lexsort((new[:, 3], new[:, 2]))], joined_runs(rows[rows[:, 5] == REPEATED])):
             for at in range(0, len(some), 1 << 16):
@@ -156,16 +169,16 @@ def passed_on(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 
 def sorted_out(rows: DataFrame, by: str) -> DataFrame:
-    """Rows after the sort: repeated ones, and those to be looked at singly
+    """Rows after the sort: repeated ones, and those to be looked at closely
     because their anchor also stands in other surroundings.  Tasks are dealt
-    the rows by the hash ``by``."""
+    new rows by the hash ``by``, and settled ones by where they stand."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Kept from batch to batch: the first row with the last hashes, as its state is open until the next.
         last = np.zeros((0, 6), np.int64)
         for batch in batches:
             rows = rows_of(batch)
-            known = rows[rows[:, 5] == REPEATED]
+            known = rows[rows[:, 5] != NEW]
             rows = np.concatenate([last, rows[rows[:, 5] == NEW]])
             if not len(rows):
                 yield batch_of(known)
@@ -177,12 +190,40 @@ def sorted_out(rows: DataFrame, by: str) -> DataFrame:
             same = firsts[1:, 0] == firsts[:-1, 0]
             shared = np.concatenate([[False], same]) | np.concatenate([same, [False]])
             out = firsts[shared & (firsts[:, 5] == NEW)]
-            out[:, 5] = SINGLY
+            out[:, 5] = CLOSELY
             last = firsts[-1:].copy()
-            last[:, 5] = SINGLY if shared[-1] or last[0, 5] == SINGLY else NEW
+            last[:, 5] = CLOSELY if shared[-1] or last[0, 5] == CLOSELY else NEW
             yield batch_of(np.concatenate([known, joined_runs(again), out]))
 
-    return rows.repartition(by).sortWithinPartitions("a", "b", "doc", "low").mapInArrow(scan, ROW)
+    place = F.col("doc") + F.shiftright("low", 20)
+    return rows.repartition(F.when(F.col("state") == NEW, F.col(by)).otherwise(place)).sortWithinPartitions("a", "b", "doc", "low").mapInArrow(scan, ROW)
+
+
+def ragged(start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``size`` places from each ``start`` on, after the number of their start."""
+    which = np.repeat(np.arange(len(size)), size)
+    return which, start[which] + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+
+
+def in_blocks(hashes: Hashes, doc: int, a: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Rows of up to ``BLOCK`` strings each, cut at fixed distances from the
+    anchor, so that equal strings are in like blocks; ``a`` is the hash of what
+    all strings of such a block have in common."""
+    which, at = ragged(high, low + LENGTH - GRAM + 1 - high)
+    hit = hashes(at, at + GRAM).view(np.int64) == a[which]
+    at = at[hit][np.unique(which[hit], return_index=True)[1]]
+    nearest = (at - high) // BLOCK
+    which, block = ragged(nearest, (at - low) // BLOCK - nearest + 1)
+    last = at[which] - block * BLOCK
+    start, end = np.maximum(low[which], last - BLOCK + 1), np.minimum(high[which], last)
+    common, around = hashes(last, last - BLOCK + 1 + LENGTH), hashes(start, end + LENGTH)
+    return np.column_stack([common.view(np.int64), around.view(np.int64), np.full(len(start), doc), start, end, np.zeros(len(start), np.int64)])
+
+
+def one_by_one(hashes: Hashes, doc: int, a: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """A row for each string."""
+    which, start = ragged(low, high - low + 1)
+    return np.column_stack([a[which], hashes(start, start + LENGTH).view(np.int64), np.full(len(start), doc), start, start, np.zeros(len(start), np.int64)])
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
@@ -192,26 +233,23 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from passed_on(anchored(*p) for ids, texts in text_groups(batches, GROUP_BYTES) for p in pieces(ids, texts))
 
-    sorted_anchors = settle(sorted_out(docs.mapInArrow(anchors, ROW), "a"))
-    open_runs = sorted_anchors.filter(F.col("state") == SINGLY).groupBy("doc").agg(
-        F.collect_list(F.struct("a", "low", "high")).alias("runs"))
-
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def each() -> Iterator[np.ndarray]:
-            for batch in batches:
-                for doc, text, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                    a, low, high = (np.asarray(c) for c in runs.values.flatten())
-                    # One array of bytes for each run keeps memory to what is looked at.
-                    data, size = np.frombuffer(text.as_buffer(), np.uint8), high - low + 1
-                    which = np.repeat(np.arange(len(a)), size)
-                    start = low[which] + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-                    b = Hashes(data)(start, start + LENGTH).view(np.int64)
-                    yield np.column_stack([a[which], b, np.full(len(b), doc), start, start, np.zeros(len(b), np.int64)])
-
-        yield from passed_on(each())
-
-    single = sorted_out(docs.join(open_runs, "doc").mapInArrow(strings, ROW), "b")
-    return sorted_anchors.union(single).filter(F.col("state") == REPEATED).select("doc", "low", "high")
+    def closer(rows: DataFrame, cut: Callable[..., np.ndarray]) -> DataFrame:
+        """The rows into which ``cut`` divides those that are still open."""
+        single = cut is one_by_one
+        runs = rows.filter(F.col("state") == CLOSELY).groupBy("doc").agg(F.collect_list(F.struct("a", "low", "high")).alias("runs"))
+
+        def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from passed_on((
+                cut(Hashes(np.frombuffer(text.as_buffer(), np.uint8)), doc, *(np.asarray(c) for c in runs.values.flatten()))
+                for batch in batches for doc, text, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2))
+            ), single)
+
+        return docs.join(runs, "doc").mapInArrow(strings, ROW)
+
+    by_anchor = settle(sorted_out(docs.mapInArrow(anchors, ROW), "a"))
+    by_block = settle(sorted_out(closer(by_anchor, in_blocks), "a"))
+    single = sorted_out(closer(by_block, one_by_one), "b")
+    return by_anchor.union(by_block).union(single).filter(F.col("state") == REPEATED).select("doc", "low", "high")
 
 
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

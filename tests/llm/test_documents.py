@@ -93,6 +93,8 @@ def test_repeated_bytes(spark):
     base = "".join(rng.choice("ab cdé") for _ in range(3000))
     rows = [(i, base[(a := rng.randrange(2800)) : a + rng.randrange(60, 400)] * (1 + (i % 17 == 0)) + "q" * (i % 9 * 40)) for i in range(150)]
     rows += [(900, None), (901, ""), (902, base), (903, base)]
+    # One passage in more surroundings than a task passes on.
+    rows += [(1000 + i, "".join(rng.choices("xyz ", k=90)) + base[:130] + "".join(rng.choices("xyz ", k=90))) for i in range(300)]
     seen, want = set(), {}
     for i, text in rows:
         data = (text or "").encode()
