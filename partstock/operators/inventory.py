@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from partstock.functions.calendar import horizon_days, in_horizon, is_firm, ship_day
+from partstock.functions.calendar import horizon, horizon_days, in_horizon, is_firm, ship_day
 
 
 def master_parts(products: DataFrame) -> DataFrame:
@@ -67,16 +67,21 @@ def daily_flows(moves: DataFrame) -> DataFrame:
     )
 
 
-def project(parts: DataFrame, moves: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+def project(
+    parts: DataFrame, moves: DataFrame, as_of: dt.date | str | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Daily receipts, demand and balance of every part over the horizon.
 
     ``parts`` holds one row per part with ``part_no`` and ``opening``;
     ``moves`` holds (part_no, day, receipts, demand) rows already inside the
-    horizon.  Movements of parts not in ``parts`` are ignored.
+    horizon.  Movements of parts not in ``parts`` are ignored.  Columns of
+    ``parts`` to ``keep`` travel with each part's first day alone.
     """
-    grid = parts.select(
+    about = F.when(F.col("day") == F.lit(horizon(as_of)[0]), F.struct(F.lit(True), *keep))
+    grid = parts.withColumn("day", F.explode(horizon_days(as_of))).select(
         "part_no",
-        F.explode(horizon_days(as_of)).alias("day"),
+        "day",
+        about.alias("_about"),
         F.lit(0).cast("long").alias("receipts"),
         F.lit(0).cast("long").alias("demand"),
         F.col("opening").cast("long").alias("opening"),
@@ -91,13 +96,14 @@ def project(parts: DataFrame, moves: DataFrame, as_of: dt.date | str | None = No
         F.lit(False).alias("_grid"),
     )
     cells = (
-        grid.unionByName(flows)
+        grid.unionByName(flows, allowMissingColumns=True)
         .groupBy("part_no", "day")
         .agg(
             F.coalesce(F.sum("receipts"), F.lit(0)).cast("long").alias("receipts"),
             F.coalesce(F.sum("demand"), F.lit(0)).cast("long").alias("demand"),
             F.max("opening").alias("opening"),
             F.max("_grid").alias("_grid"),
+            F.max("_about").alias("_about"),
         )
         .filter(F.col("_grid"))
     )
@@ -108,6 +114,7 @@ def project(parts: DataFrame, moves: DataFrame, as_of: dt.date | str | None = No
         "receipts",
         "demand",
         (F.col("opening") + F.sum(F.col("receipts") - F.col("demand")).over(running)).alias("balance"),
+        *[F.first("_about", ignorenulls=True).over(running)[c].alias(c) for c in keep],
     )
 
 

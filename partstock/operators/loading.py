@@ -11,9 +11,9 @@ Units are source rows for products, orders and installers, and merged
 (part, arrival day) groups for shipments.
 
 Text is cleaned as the extract is scanned, before the first shuffle: the
-work spreads over every scan split, and the copies fold's exchange, which
-the later branches (key test, block totals) share, carries cleaned rows,
-so the cleaning runs once per row.
+work spreads over every scan split, and the exchange that the later branches
+(key test, block totals) share carries cleaned rows, so the cleaning runs
+once per row.
 """
 
 from __future__ import annotations
@@ -136,19 +136,17 @@ def order_units(sheet: DataFrame, with_ids: bool = True) -> DataFrame:
 
     Accepted lines get dense ids; the copies of a line delivered twice take
     consecutive ids.  There is no key test.  ``with_ids=False`` skips the
-    numbering (its shuffle) for consumers that never look at the ids.
+    numbering, and with it the only shuffle, for consumers that never look
+    at the ids.
     """
     cols = list(ORDER_SHEET.columns)
-    cleaned = collapse_copies(clean_strings(sheet, cols))
-    reasoned = cleaned.withColumn(REASON, order_reason(cols))
+    cleaned = clean_strings(sheet, cols)
     if with_ids:
-        weighted = reasoned.withColumn(
-            "_weight", F.when(F.col(REASON).isNull(), F.col(COPIES)).otherwise(F.lit(0))
-        )
-        numbered = expand_copies(dense_ids(weighted, "_first_id", weight="_weight"))
-        line_id = F.when(F.col(REASON).isNull(), F.col("_first_id") + F.col(COPY) - 1)
+        counted = F.when(order_reason(cols).isNull(), F.lit(1)).otherwise(F.lit(0))
+        numbered = dense_ids(cleaned, "_id", weight=counted).withColumn(REASON, order_reason(cols))
+        line_id = F.when(F.col(REASON).isNull(), F.col("_id"))
     else:
-        numbered = expand_copies(reasoned)
+        numbered = cleaned.withColumn(REASON, order_reason(cols))
         line_id = F.lit(None)
     typed = {c: parse.parse_date(c) for c in ORDER_DATE_COLUMNS}
     typed["qty"] = parse.parse_int("qty")

@@ -27,7 +27,7 @@ def resolve_parts(products: DataFrame, aliases: DataFrame, excluded: DataFrame)
     ex = excluded.select("part_no", F.lit(True).alias("excluded")).dropDuplicates(["part_no"])
     al = aliases.select(F.col("alias").alias("part_no"), F.col("part_no").alias("_target"))
     res = (
-        products.select("part_no", "opening_stock", "_src_file", "_src_row")
+        products.select("part_no", "model", "opening_stock", "_src_file", "_src_row")
         .join(ex, "part_no", "left")
         .join(al, "part_no", "left")
     )
@@ -36,6 +36,7 @@ def resolve_parts(products: DataFrame, aliases: DataFrame, excluded: DataFrame)
         "part_no",
         excluded_flag.alias("excluded"),
         F.when(~excluded_flag, F.coalesce(F.col("_target"), F.col("part_no"))).alias("reported_part"),
+        "model",
         "opening_stock",
         "_src_file",
         "_src_row",
@@ -43,14 +44,19 @@ def resolve_parts(products: DataFrame, aliases: DataFrame, excluded: DataFrame)
 
 
 def reported_parts(resolution: DataFrame) -> DataFrame:
-    """One row per reported part: summed opening and earliest member position."""
+    """One row per reported part: summed opening, earliest member position and
+    the part's own model, which it keeps when it is excluded itself."""
+    member = F.col("reported_part").isNotNull()
+    own = F.col("reported_part").isNull() | (F.col("reported_part") == F.col("part_no"))
     return (
-        resolution.filter(F.col("reported_part").isNotNull())
-        .groupBy(F.col("reported_part").alias("part_no"))
+        resolution.groupBy(F.coalesce("reported_part", "part_no").alias("_part"))
         .agg(
-            F.coalesce(F.sum("opening_stock"), F.lit(0)).cast("long").alias("opening"),
-            F.min(F.struct("_src_file", "_src_row")).alias("_pos"),
+            F.coalesce(F.sum(F.when(member, F.col("opening_stock"))), F.lit(0)).cast("long").alias("opening"),
+            F.min(F.when(member, F.struct("_src_file", "_src_row"))).alias("_pos"),
+            F.max(F.when(own, F.col("model"))).alias("model"),
         )
+        .filter(F.col("_pos").isNotNull())
+        .withColumnRenamed("_part", "part_no")
     )
 
 
@@ -77,7 +83,10 @@ def report(
     excluded: DataFrame,
     as_of: dt.date | str | None = None,
 ) -> DataFrame:
-    """Long-form inventory report: one row per reported part and horizon day."""
+    """Long-form inventory report: one row per reported part and horizon day.
+
+    ``_pos``, the part's place in the master, gives the rows their order.
+    """
     resolution = resolve_parts(products, aliases, excluded)
     parts = reported_parts(resolution)
     members = resolution.filter(F.col("reported_part").isNotNull()).select("part_no", "reported_part")
@@ -87,14 +96,13 @@ def report(
     folded = flows.join(members, "part_no").select(
         F.col("reported_part").alias("part_no"), "day", "receipts", "demand"
     )
-    balances = inv.project(parts, folded, as_of)
-    models = products.select("part_no", "model")
     month_end = is_month_end(F.col("day"))
-    return balances.join(models, "part_no", "left").select(
+    return inv.project(parts, folded, as_of, keep=("model", "_pos")).select(
         "part_no",
         "day",
         "model",
         "balance",
         month_end.alias("month_end"),
         shortage_flag(F.col("balance"), month_end).alias("flag"),
+        "_pos",
     )

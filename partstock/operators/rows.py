@@ -20,7 +20,7 @@ Every operator here works on positions, never on a global sort:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 POSITION = ("_src_file", "_src_row")
@@ -74,18 +74,19 @@ def first_per_key(df: DataFrame, key: str, flag: str = "_first") -> DataFrame:
     )
 
 
-def dense_ids(df: DataFrame, id_col: str, weight: str = COPIES) -> DataFrame:
+def dense_ids(df: DataFrame, id_col: str, weight: Column | str = COPIES) -> DataFrame:
     """Give each row the first of ``weight`` consecutive ids, in source order.
 
-    Adds ``id_col`` holding the id of the row's first copy; copies take the
-    following ids.  Ids start at 1 and have no gaps.  Rows are shuffled once
-    by (file, block) for the numbering inside each block; the block totals
-    are a partial aggregate over the same input, and only they (one row per
-    block) meet in a single task.
+    Adds ``id_col`` holding the row's first id.  Ids start at 1 and have no
+    gaps.  Rows with one position follow each other.  Rows are shuffled once
+    by (file, block) for the numbering inside each block, and the weight is
+    computed behind that shuffle, so the block totals can read it too; only
+    they (one row per block) meet in a single task.
     """
     block = F.floor(F.col("_src_row") / F.lit(BLOCK_ROWS))
-    blocked = df.withColumn("_block", block).repartition("_src_file", "_block")
-    totals = blocked.groupBy("_src_file", "_block").agg(F.sum(weight).alias("_block_total"))
+    weight = F.col(weight) if isinstance(weight, str) else weight
+    blocked = df.repartition("_src_file", block).withColumns({"_block": block, "_w": weight})
+    totals = blocked.groupBy("_src_file", "_block").agg(F.sum("_w").alias("_block_total"))
     order = Window.orderBy("_src_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "_src_file", "_block", F.coalesce(F.sum("_block_total").over(order), F.lit(0)).alias("_offset")
@@ -93,9 +94,9 @@ def dense_ids(df: DataFrame, id_col: str, weight: str = COPIES) -> DataFrame:
     within = Window.partitionBy("_src_file", "_block").orderBy("_src_row").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    numbered = blocked.withColumn("_before", F.coalesce(F.sum(weight).over(within), F.lit(0)))
+    numbered = blocked.withColumn("_before", F.coalesce(F.sum("_w").over(within), F.lit(0)))
     return (
         numbered.join(offsets, ["_src_file", "_block"], "left")
         .withColumn(id_col, (F.col("_offset") + F.col("_before") + 1).cast("long"))
-        .drop("_block", "_offset", "_before")
+        .drop("_block", "_w", "_offset", "_before")
     )

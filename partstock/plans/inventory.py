@@ -43,7 +43,17 @@ def report_frame(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> Da
         S.read_aliases(spark, tables_dir),
         S.read_excluded(spark, tables_dir),
         as_of,
-    )
+    ).drop("_pos")
+
+
+def inventory_matrix(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The report as users open it: a row per reported part, a column of balances per day."""
+    start, end = horizon(as_of)
+    days = [str(start + dt.timedelta(days=k)) for k in range((end - start).days + 1)]
+    by_day = report_frame(spark, tables_dir, as_of).withColumn("day", F.col("day").cast("string"))
+    # The days are known, so Spark needs no pass of its own to find the columns.
+    wide = by_day.groupBy("part_no", "model").pivot("day", days).agg(F.first("balance"))
+    return wide.select("model", "part_no", *[F.col(f"`{d}`") for d in days])
 
 
 def inventory_report(
@@ -52,17 +62,18 @@ def inventory_report(
     """Inventory report, written as a run-stamped dataset and returned from it.
 
     Rows are written in report order: reported parts by master position,
-    then days ascending.  The report and its positions share one product
-    load, so Spark can reuse its exchanges.
+    then days ascending.  That order holds within and across the files by
+    name; a frame read from them has no order of its own.
     """
-    products = product_load(spark, tables_dir)
-    aliases, excluded = S.read_aliases(spark, tables_dir), S.read_excluded(spark, tables_dir)
     report = rep.report(
-        products, shipment_load(spark, tables_dir), order_lines(spark, tables_dir), aliases, excluded, as_of
+        product_load(spark, tables_dir),
+        shipment_load(spark, tables_dir),
+        order_lines(spark, tables_dir),
+        S.read_aliases(spark, tables_dir),
+        S.read_excluded(spark, tables_dir),
+        as_of,
     )
-    pos = rep.positions(rep.resolve_parts(products, aliases, excluded))
-    ordered = report.join(pos, "part_no").orderBy("position", "day").drop("position")
-    path = store.write_stamped(ordered, "inventory_report", output_dir)
+    path = store.write_stamped(report.orderBy("_pos", "day").drop("_pos"), "inventory_report", output_dir)
     return spark.read.parquet(path)
 
 
@@ -181,7 +192,7 @@ def parts_never_moving(spark: SparkSession, tables_dir: str, as_of: AsOf = None)
     products = product_load(spark, tables_dir)
     moved = inv.receipt_rows(shipment_load(spark, tables_dir), as_of).select("part_no").unionByName(
         inv.demand_rows(order_lines(spark, tables_dir), as_of).select("part_no")
-    )
+    ).distinct()
     return (
         inv.master_parts(products)
         .select("part_no", "opening")

@@ -12,21 +12,23 @@ from partstock.operators import loading as L
 from partstock.plans import sqltext as Q
 from partstock.sources import sheets as S
 
-TABLES = ("products", "shipments", "orders", "installers")
+SHEET_OF = {"products": S.PRODUCT_SHEET, "shipments": S.SHIPMENT_SHEET, "orders": S.ORDER_SHEET, "installers": S.INSTALLER_SHEET}
+TABLES = tuple(SHEET_OF)
 
 
 def units_for(spark: SparkSession, tables_dir: str, table: str, with_ids: bool = True) -> DataFrame:
     """Load units of one table: every unit entering the load, with its reason.
     Order lines are only numbered ``with_ids``."""
-    if table == "products":
-        return L.product_units(S.read_products(spark, tables_dir))
-    if table == "shipments":
-        return L.shipment_units(S.read_shipments(spark, tables_dir))
+    if table not in TABLES:
+        raise ValueError(f"unknown table {table!r}; expected one of {TABLES}")
+    return units_of(S.read_sheet(spark, tables_dir, SHEET_OF[table]), table, with_ids)
+
+
+def units_of(sheet: DataFrame, table: str, with_ids: bool = True) -> DataFrame:
+    """Load units of one table from its sheet's rows."""
     if table == "orders":
-        return L.order_units(S.read_orders(spark, tables_dir), with_ids=with_ids)
-    if table == "installers":
-        return L.installer_units(S.read_installers(spark, tables_dir))
-    raise ValueError(f"unknown table {table!r}; expected one of {TABLES}")
+        return L.order_units(sheet, with_ids=with_ids)
+    return {"products": L.product_units, "shipments": L.shipment_units, "installers": L.installer_units}[table](sheet)
 
 
 TABLE_COLUMNS = {

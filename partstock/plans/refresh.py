@@ -11,13 +11,21 @@ previous run, and a failed run is never referenced.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from partstock.operators import loading as L
-from partstock.plans.loads import TABLES, table_from_units, units_for
+from partstock.plans.loads import SHEET_OF, TABLES, table_from_units, units_for, units_of
+from partstock.sources.sheets import table_path
 from partstock.sources.store import TableSet, output_root
+from partstock.sources.workbook import read_feeds
 
-AUDIT = "audit"
+AUDIT, WORKBOOK_AUDIT = "audit", "audit_workbooks"
+#: The sheets of a workbook that feed the tables.
+FEEDS = {"Productinfo": "products", "FactoryShipment": "shipments", "Orderinfo": "orders", "CustomerCode": "installers"}
 
 
 def tables_root(spark: SparkSession, output_dir: str | None = None) -> str:
@@ -28,6 +36,22 @@ def reject_table(table: str) -> str:
     return f"rejects_{table}"
 
 
+def write_tables(spark: SparkSession, units: dict[str, DataFrame], run: str) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """Write the units, table and rejects of each load into a run folder, all
+    loads at the same time; returns the staged units and the paths to publish."""
+
+    def write(table: str) -> DataFrame:
+        units[table].write.mode("errorifexists").parquet(f"{run}/_units/{table}")
+        staged = spark.read.parquet(f"{run}/_units/{table}")
+        table_from_units(staged, table).write.mode("errorifexists").parquet(f"{run}/{table}")
+        L.rejects(staged, table).write.mode("errorifexists").parquet(f"{run}/{reject_table(table)}")
+        return staged
+
+    with ThreadPoolExecutor(len(units)) as pool:
+        staged = dict(zip(units, pool.map(inheritable_thread_target(spark)(write), units)))
+    return staged, {name: f"{run}/{name}" for t in units for name in (t, reject_table(t))}
+
+
 def refresh(
     spark: SparkSession,
     tables_dir: str,
@@ -40,19 +64,7 @@ def refresh(
         raise ValueError(f"choose a non-empty subset of {TABLES}, got {tables!r}")
     ts = TableSet(spark, tables_root(spark, output_dir))
     run = ts.new_run()
-    published: dict[str, str] = {}
-    staged: dict[str, DataFrame] = {}
-    for t in chosen:
-        units_path = f"{run}/_units/{t}"
-        units_for(spark, tables_dir, t).write.mode("errorifexists").parquet(units_path)
-        staged[t] = spark.read.parquet(units_path)
-    for t in chosen:
-        table_path = f"{run}/{t}"
-        table_from_units(staged[t], t).write.mode("errorifexists").parquet(table_path)
-        rejects_path = f"{run}/{reject_table(t)}"
-        L.rejects(staged[t], t).write.mode("errorifexists").parquet(rejects_path)
-        published[t] = table_path
-        published[reject_table(t)] = rejects_path
+    staged, published = write_tables(spark, {t: units_for(spark, tables_dir, t) for t in chosen}, run)
     audit_path = f"{run}/{AUDIT}"
     L.audit(staged).coalesce(1).write.mode("errorifexists").parquet(audit_path)
     published[AUDIT] = audit_path
@@ -75,6 +87,43 @@ def refresh_selected(
     return refresh(spark, tables_dir, tables, output_dir)[0]
 
 
+def workbook_refresh(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace all four tables with what a set of workbooks holds.
+
+    ``workbooks`` has one file a row (``path``, ``content``).  Returns, per
+    file and feeding sheet, its rows, unused columns, and the units that were
+    accepted and rejected; a merged shipment counts where its first row lies.
+    A workbook that can't be read fails the run before anything is published.
+    """
+    ts = TableSet(spark, tables_root(spark, output_dir))
+    run = ts.new_run()
+    columns = {sheet: SHEET_OF[t].columns for sheet, t in FEEDS.items()}
+    read_feeds(spark.read.parquet(table_path(tables_dir, "workbooks")), columns).write.parquet(f"{run}/_sheets")
+    rows = spark.read.parquet(f"{run}/_sheets")
+
+    def sheet_rows(sheet: str) -> DataFrame:
+        return rows.filter((F.col("sheet") == sheet) & F.col("unmapped").isNull()).select(
+            F.col("path").alias("_src_file"), "_src_row", F.lit(None).cast("timestamp_ntz").alias("_src_time"),
+            *[F.col("cells")[c].alias(c) for c in columns[sheet]])
+
+    staged, published = write_tables(spark, {t: units_of(sheet_rows(sheet), t) for sheet, t in FEEDS.items()}, run)
+    none = F.lit(0)
+    counts = rows.select(
+        "path", F.element_at(F.create_map(*[F.lit(x) for pair in FEEDS.items() for x in pair]), F.col("sheet")).alias("source_table"),
+        F.col("unmapped").isNull().cast("long").alias("rows"), F.coalesce("unmapped", none).alias("unmapped"),
+        none.alias("accepted"), none.alias("rejected"))
+    for t, units in staged.items():
+        accepted = F.col(L.REASON).isNull().cast("long")
+        counts = counts.unionByName(units.select(
+            F.col("_src_file").alias("path"), F.lit(t).alias("source_table"), none.alias("rows"), none.alias("unmapped"),
+            accepted.alias("accepted"), (1 - accepted).alias("rejected")))
+    counted = counts.groupBy("path", "source_table").agg(*[F.sum(c).alias(c) for c in ("rows", "unmapped", "accepted", "rejected")])
+    counted.write.parquet(f"{run}/{WORKBOOK_AUDIT}")
+    L.audit(staged).coalesce(1).write.parquet(f"{run}/{AUDIT}")
+    ts.publish(published | {name: f"{run}/{name}" for name in (AUDIT, WORKBOOK_AUDIT)})
+    return spark.read.parquet(f"{run}/{WORKBOOK_AUDIT}")
+
+
 def published_table(spark: SparkSession, name: str, output_dir: str | None = None) -> DataFrame:
     """Read a published table (``products``, ``rejects_orders``, ``audit``, ...)."""
     return TableSet(spark, tables_root(spark, output_dir)).read(name)

@@ -20,7 +20,8 @@ import re
 import sys
 import zipfile
 import xml.etree.ElementTree as ET
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from decimal import Decimal
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -100,59 +101,72 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
     return out
 
 
-def _sheet_path(z: zipfile.ZipFile, sheet: str | None) -> str:
-    wb = ET.fromstring(z.read("xl/workbook.xml"))
-    sheets = wb.find(_M + "sheets").findall(_M + "sheet")
-    chosen = sheets[0] if sheet is None else next((s for s in sheets if s.get("name") == sheet), None)
-    if chosen is None:
-        raise ValueError(f"no sheet named {sheet!r}")
-    rid = chosen.get(_R + "id")
-    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-    target = next(r.get("Target") for r in rels if r.get("Id") == rid)
-    target = target.lstrip("/")
-    return target if target.startswith("xl/") else "xl/" + target
+def _sheet_paths(z: zipfile.ZipFile) -> dict[str, str]:
+    """Where each sheet lies in the archive, by name, in the workbook's order."""
+    sheets = ET.fromstring(z.read("xl/workbook.xml")).find(_M + "sheets").findall(_M + "sheet")
+    targets = {r.get("Id"): r.get("Target").lstrip("/") for r in ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))}
+    found = {s.get("name"): targets[s.get(_R + "id")] for s in sheets}
+    return {name: t if t.startswith("xl/") else "xl/" + t for name, t in found.items()}
 
 
-def _render_number(v: str, dated: bool) -> str:
-    if dated:
+def _render_number(v: str, date_format: str | None) -> str:
+    if date_format:
         try:
             stamp = _EPOCH + dt.timedelta(days=float(v))
-            return stamp.replace(microsecond=0).strftime("%Y-%m-%d %H:%M:%S")
+            return stamp.replace(microsecond=0).strftime(date_format)
         except (ValueError, OverflowError):
             return v
     if re.fullmatch(r"-?\d+\.0+", v):
         return v.split(".")[0]
-    return v
+    return format(Decimal(v), "f") if "E" in v.upper() else v
 
 
-def decode_rows(content: bytes, sheet: str | None = None) -> Iterator[tuple[int, list[tuple[int, str]]]]:
-    """Yield (row number, [(column index, text)]) for every non-empty row of a sheet."""
+STAMP, DAY = "%Y-%m-%d %H:%M:%S", "%Y-%m-%d"
+
+
+def decode_sheets(
+    content: bytes, wanted: Callable[[list[str]], list[str]], date_format: str = STAMP
+) -> Iterator[tuple[str, int, list[tuple[int, str]]]]:
+    """Yield (sheet, row number, [(column index, text)]) for every row of the
+    sheets that ``wanted`` picks from the workbook's sheet names."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         strings = _shared_strings(z)
         dated = _date_styles(z)
-        with z.open(_sheet_path(z, sheet)) as fh:
-            for _, el in ET.iterparse(fh, events=("end",)):
-                if el.tag != _M + "row":
-                    continue
-                cells = []
-                for c in el.findall(_M + "c"):
-                    kind, style = c.get("t", "n"), int(c.get("s", "0"))
-                    v = c.findtext(_M + "v")
-                    if kind == "s" and v is not None:
-                        text = strings[int(v)]
-                    elif kind == "inlineStr":
-                        node = c.find(_M + "is")
-                        text = _text(node) if node is not None else None
-                    elif kind == "b" and v is not None:
-                        text = "TRUE" if v == "1" else "FALSE"
-                    elif v is not None and kind in ("n",):
-                        text = _render_number(v, style in dated)
-                    else:
-                        text = v
-                    if text is not None and text != "":
-                        cells.append((_col_index(c.get("r", "")), text))
-                yield int(el.get("r")), cells
-                el.clear()
+        paths = _sheet_paths(z)
+        for sheet in wanted(list(paths)):
+            with z.open(paths[sheet]) as fh:
+                for _, el in ET.iterparse(fh, events=("end",)):
+                    if el.tag != _M + "row":
+                        continue
+                    texts = ((_col_index(c.get("r", "")), _cell_text(c, strings, dated, date_format)) for c in el.findall(_M + "c"))
+                    yield sheet, int(el.get("r")), [(col, text) for col, text in texts if text]
+                    el.clear()
+
+
+def _cell_text(c: ET.Element, strings: list[str], dated: set[int], date_format: str) -> str | None:
+    kind, v = c.get("t", "n"), c.findtext(_M + "v")
+    if kind == "inlineStr":
+        node = c.find(_M + "is")
+        return _text(node) if node is not None else None
+    if v is None:
+        return None
+    if kind == "s":
+        return strings[int(v)]
+    if kind == "b":
+        return "TRUE" if v == "1" else "FALSE"
+    return _render_number(v, date_format if int(c.get("s", "0")) in dated else None) if kind == "n" else v
+
+
+def decode_rows(content: bytes, sheet: str | None = None) -> Iterator[tuple[int, list[tuple[int, str]]]]:
+    """Yield (row number, [(column index, text)]) for every row of a sheet, by default the first."""
+
+    def wanted(names: list[str]) -> list[str]:
+        if sheet is not None and sheet not in names:
+            raise ValueError(f"no sheet named {sheet!r}")
+        return names[:1] if sheet is None else [sheet]
+
+    for _, row, cells in decode_sheets(content, wanted):
+        yield row, cells
 
 
 _BATCH_ROWS = 8192
@@ -228,6 +242,44 @@ def read_workbooks(spark: SparkSession, folder: str, sheet: str | None = None, p
     )
 
 
+FEED_SCHEMA = "path string, sheet string, _src_row long, unmapped long, cells map<string, string>"
+
+
+def read_feeds(books: DataFrame, columns: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Rows of the sheets named in ``columns``, from whole workbooks (``path``, ``content``).
+
+    ``cells`` holds a row's texts by column name; a sheet's headers are its
+    column names, but for white space around them, and the leftmost of equal
+    headers counts.  Each sheet also has a row for its header, with empty
+    ``cells`` and the number of columns whose header isn't used in
+    ``unmapped``, which is NULL in all other rows.
+    """
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("path", pa.string()), ("sheet", pa.string()), ("_src_row", pa.int64()), ("unmapped", pa.int64()),
+                            ("cells", pa.map_(pa.string(), pa.string()))])
+        for batch in batches:
+            for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+                rows, last, header = [], None, {}
+                for sheet, row, cells in decode_sheets(content.as_py(), lambda names: [n for n in names if n in columns], DAY):
+                    if sheet != last:
+                        last, header = sheet, {}
+                        for col, text in sorted(cells):
+                            name = text.strip(WHITE_SPACE)
+                            if name in columns[sheet] and name not in header.values():
+                                header[col] = name
+                        rows.append((path, sheet, row, len(cells) - len(header), []))
+                    else:
+                        rows.append((path, sheet, row, None, [(header[col], text) for col, text in cells if col in header]))
+                    if len(rows) >= _BATCH_ROWS:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+                        rows = []
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
+    return books.select("path", "content").mapInArrow(decode, FEED_SCHEMA)
+
+
 def _qualified(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

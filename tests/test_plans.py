@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from partstock.plans import inventory
+from partstock.plans import inventory, loads
 
 
 def _plan(df) -> str:
@@ -31,3 +31,26 @@ def test_report_plan(spark, sf001):
 def test_projection_reads_no_ids(spark, sf001):
     physical = inventory.inventory_projection(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "_block" not in physical
+
+
+def _wide_shuffles(df) -> int:
+    """Executed exchanges that carry most of the order sheet's columns."""
+    df.write.format("noop").mode("overwrite").save()
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    ids = {m for line in plan.split("\n") if re.search(r"(?<!Reused)Exchange hashpartitioning\(_src_file", line)
+           for m in re.findall(r"plan_id=(\d+)", line)}
+    return len(ids)
+
+
+def test_orders_are_shuffled_only_for_their_ids(spark, sf001):
+    assert _wide_shuffles(loads.order_lines(spark, sf001)) == 0
+    assert _wide_shuffles(loads.order_load(spark, sf001)) == 1
+
+
+def test_matrix_holds_the_report(spark, sf001):
+    matrix = inventory.inventory_matrix(spark, sf001)
+    assert matrix.columns[:3] == ["model", "part_no", "2025-06-01"] and len(matrix.columns) == 183
+    cells = {(r.part_no, day): (r.model, r[day]) for r in matrix.collect() for day in matrix.columns[2:]}
+    report = inventory.report_frame(spark, sf001).collect()
+    assert cells == {(r.part_no, str(r.day)): (r.model, r.balance) for r in report} and len(cells) == len(report)
