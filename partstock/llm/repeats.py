@@ -1,7 +1,10 @@
 """Exact removal of repeated byte strings across a corpus.
 
 A byte goes when it lies in a string of ``LENGTH`` bytes that also starts
-earlier: in a document with a smaller id, or before it in the same one.
+earlier: in a document with a smaller id, or before it in the same one.  A NULL
+id counts as the smallest.  Rows that share an id, or have none, are documents
+of their own, in the order of a hash of their texts; if their texts are equal
+too, one of them keeps what is not repeated elsewhere.
 
 Sorting every suffix of a corpus is not needed for that.  Each string of that
 length has one anchor, its piece of ``GRAM`` bytes with the least hash, and
@@ -19,9 +22,7 @@ with what surrounds them:
 Every task first settles repeats among its own rows, so a passage that many
 documents share reaches the sort once a task.  If a task meets an anchor in
 very many surroundings, it sends ``SURROUNDINGS`` of them to the sort and has
-the other ones looked at more closely without it.  NULL texts are empty.  Rows
-that share a document id are taken to be the same text; a NULL id counts as the
-smallest.
+the other ones looked at more closely without it.  NULL texts are empty.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partstock.llm.common import powers, settle, text_groups
@@ -46,9 +47,11 @@ BLOCK = 8
 SURROUNDINGS = 64
 
 FACTOR = 0xD6E8FEB86659FD93
+#: What tells documents apart: the id and a hash of the text.
+DOCUMENT = ["doc", "body"]
 #: Strings that start from ``low`` to ``high`` in a document, by two hashes;
 #: ``state`` is NEW, or says that they are repeated or must be looked at closely.
-ROW = "a long, b long, doc long, low long, high long, state int"
+ROW = "a long, b long, doc long, low long, high long, state int, body long"
 NEW, REPEATED, CLOSELY = 0, 1, 2
 
 
@@ -66,8 +69,8 @@ class Hashes:
         return found ^ (found >> np.uint64(28))
 
 
-def pieces(ids: list, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Byte arrays with the document, start and offset in it of each of their
+def pieces(ids: list[tuple[int, int]], texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Byte arrays with the document (id and hash), start and offset in it of each of their
     texts; a long text comes in parts that share ``LENGTH - 1`` bytes."""
     cut = [(i, at, t[at : at + GROUP_BYTES + LENGTH - 1]) for i, t in zip(ids, texts) for at in range(0, max(1, len(t) - LENGTH + 1), GROUP_BYTES)]
     held, size = [], 0
@@ -85,7 +88,7 @@ def anchored(data: np.ndarray, docs: np.ndarray, starts: np.ndarray, offsets: np
     """The rows of a byte array: one for each run of strings with one anchor."""
     n = len(data) - LENGTH + 1
     if n <= 0:
-        return np.zeros((0, 6), np.int64)
+        return np.zeros((0, 7), np.int64)
     hashes = Hashes(data)
     places = len(data) - GRAM + 1
     grams = hashes(slice(0, places), slice(GRAM, GRAM + places))
@@ -105,36 +108,44 @@ def anchored(data: np.ndarray, docs: np.ndarray, starts: np.ndarray, offsets: np
     at, text = anchor[low], text[low]
     around = hashes(low, end - 1 + LENGTH) ^ ((at - low) * 1009 + end - low).astype(np.uint64)
     shift = offsets[text] - starts[text]
-    return np.column_stack([grams[at].view(np.int64), around.view(np.int64), docs[text], low + shift, end - 1 + shift, np.zeros(len(low), np.int64)])
+    return np.column_stack([grams[at].view(np.int64), around.view(np.int64), docs[text, 0], low + shift, end - 1 + shift, np.zeros(len(low), np.int64), docs[text, 1]])
 
 
 def by_string(rows: np.ndarray) -> np.ndarray:
     """Rows in order of their hashes, then of where they stand."""
-    return rows[np.lexsort((rows[:, 3], rows[:, 2], rows[:, 1], rows[:, 0]))]
+    return rows[np.lexsort((rows[:, 3], rows[:, 6], rows[:, 2], rows[:, 1], rows[:, 0]))]
+
+
+def once(rows: np.ndarray) -> np.ndarray:
+    """Sorted rows without those of equal documents: the same strings at the
+    same place are no repeats of each other."""
+    place = rows[:, [0, 1, 2, 6, 3]]
+    return rows[np.concatenate([[True], (place[1:] != place[:-1]).any(1)])] if len(rows) else rows
 
 
 def settled(rows: np.ndarray) -> np.ndarray:
     """All rows that are not the first with their hashes are repeated."""
-    rows = by_string(rows)
+    rows = once(by_string(rows))
     rows[1:, 5] = np.where((rows[1:, :2] == rows[:-1, :2]).all(1), REPEATED, rows[1:, 5])
     return rows
 
 
 def batch_of(rows: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.array(np.ascontiguousarray(c)) for c in rows.T[:5]] + [pa.array(rows[:, 5].astype(np.int32))]
-    return pa.RecordBatch.from_arrays(columns, names=["a", "b", "doc", "low", "high", "state"])
+    columns = [pa.array(np.ascontiguousarray(c)) for c in rows.T]
+    columns[5] = columns[5].cast(pa.int32())
+    return pa.RecordBatch.from_arrays(columns, names=["a", "b", "doc", "low", "high", "state", "body"])
 
 
 def rows_of(batch: pa.RecordBatch) -> np.ndarray:
-    return np.column_stack([c.to_numpy().astype(np.int64) for c in batch.columns[:6]])
+    return np.column_stack([c.to_numpy().astype(np.int64) for c in batch.columns])
 
 
 def joined_runs(rows: np.ndarray) -> np.ndarray:
     """Repeated rows of a document that follow each other, as one row."""
-    rows = rows[np.lexsort((rows[:, 3], rows[:, 2]))]
+    rows = rows[np.lexsort((rows[:, 3], rows[:, 6], rows[:, 2]))]
     if not len(rows):
         return rows
-    new = np.concatenate([[True], (rows[1:, 2] != rows[:-1, 2]) | (rows[1:, 3] > rows[:-1, 4] + 1)])
+    new = np.concatenate([[True], (rows[1:, [2, 6]] != rows[:-1, [2, 6]]).any(1) | (rows[1:, 3] > rows[:-1, 4] + 1)])
     out = rows[new]
     out[:, 4] = np.maximum.reduceat(rows[:, 4], np.flatnonzero(new))
     return out
@@ -154,7 +165,7 @@ def passed_on(parts: Iterator[np.ndarray], single: bool = False) -> Iterator[pa.
             first = np.concatenate([[True], new[1:, 0] != new[:-1, 0]])
             new[place - np.maximum.accumulate(np.where(first, place, 0)) >= SURROUNDINGS, 5] = CLOSELY
         # In the order of the text, neighbours differ little and take less room.
-        for some in (new[np.lexsort((new[:, 3], new[:, 2]))], joined_runs(rows[rows[:, 5] == REPEATED])):
+        for some in (new[np.lexsort((new[:, 3], new[:, 6], new[:, 2]))], joined_runs(rows[rows[:, 5] == REPEATED])):
             for at in range(0, len(some), 1 << 16):
                 yield batch_of(some[at : at + (1 << 16)])
 
@@ -175,11 +186,11 @@ def sorted_out(rows: DataFrame, by: str) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Kept from batch to batch: the first row with the last hashes, as its state is open until the next.
-        last = np.zeros((0, 6), np.int64)
+        last = np.zeros((0, 7), np.int64)
         for batch in batches:
             rows = rows_of(batch)
             known = rows[rows[:, 5] != NEW]
-            rows = np.concatenate([last, rows[rows[:, 5] == NEW]])
+            rows = once(np.concatenate([last, rows[rows[:, 5] == NEW]]))
             if not len(rows):
                 yield batch_of(known)
                 continue
@@ -195,8 +206,8 @@ def sorted_out(rows: DataFrame, by: str) -> DataFrame:
             last[:, 5] = CLOSELY if shared[-1] or last[0, 5] == CLOSELY else NEW
             yield batch_of(np.concatenate([known, joined_runs(again), out]))
 
-    place = F.col("doc") + F.shiftright("low", 20)
-    return rows.repartition(F.when(F.col("state") == NEW, F.col(by)).otherwise(place)).sortWithinPartitions("a", "b", "doc", "low").mapInArrow(scan, ROW)
+    place = F.col("doc").bitwiseXOR(F.col("body")).bitwiseXOR(F.shiftright("low", 20))
+    return rows.repartition(F.when(F.col("state") == NEW, F.col(by)).otherwise(place)).sortWithinPartitions("a", "b", *DOCUMENT, "low").mapInArrow(scan, ROW)
 
 
 def ragged(start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -205,7 +216,7 @@ def ragged(start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return which, start[which] + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
 
 
-def in_blocks(hashes: Hashes, doc: int, a: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+def in_blocks(hashes: Hashes, doc: int, body: int, a: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Rows of up to ``BLOCK`` strings each, cut at fixed distances from the
     anchor, so that equal strings are in like blocks; ``a`` is the hash of what
     all strings of such a block have in common."""
@@ -217,39 +228,39 @@ def in_blocks(hashes: Hashes, doc: int, a: np.ndarray, low: np.ndarray, high: np
     last = at[which] - block * BLOCK
     start, end = np.maximum(low[which], last - BLOCK + 1), np.minimum(high[which], last)
     common, around = hashes(last, last - BLOCK + 1 + LENGTH), hashes(start, end + LENGTH)
-    return np.column_stack([common.view(np.int64), around.view(np.int64), np.full(len(start), doc), start, end, np.zeros(len(start), np.int64)])
+    return np.column_stack([common.view(np.int64), around.view(np.int64), np.full(len(start), doc), start, end, np.zeros(len(start), np.int64), np.full(len(start), body)])
 
 
-def one_by_one(hashes: Hashes, doc: int, a: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+def one_by_one(hashes: Hashes, doc: int, body: int, a: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """A row for each string."""
     which, start = ragged(low, high - low + 1)
-    return np.column_stack([a[which], hashes(start, start + LENGTH).view(np.int64), np.full(len(start), doc), start, start, np.zeros(len(start), np.int64)])
+    return np.column_stack([a[which], hashes(start, start + LENGTH).view(np.int64), np.full(len(start), doc), start, start, np.zeros(len(start), np.int64), np.full(len(start), body)])
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
-    """Runs (doc, low, high) of places where a string starts that also starts
-    earlier.  ``docs`` has ``doc`` and ``text``."""
+    """Runs (doc, body, low, high) of places where a string starts that also
+    starts earlier.  ``docs`` has ``doc``, ``body`` and ``text``."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from passed_on(anchored(*p) for ids, texts in text_groups(batches, GROUP_BYTES) for p in pieces(ids, texts))
+        yield from passed_on(anchored(*p) for ids, texts in text_groups(batches, GROUP_BYTES) for p in pieces([(i["doc"], i["body"]) for i in ids], texts))
 
     def closer(rows: DataFrame, cut: Callable[..., np.ndarray]) -> DataFrame:
         """The rows into which ``cut`` divides those that are still open."""
         single = cut is one_by_one
-        runs = rows.filter(F.col("state") == CLOSELY).groupBy("doc").agg(F.collect_list(F.struct("a", "low", "high")).alias("runs"))
+        runs = rows.filter(F.col("state") == CLOSELY).groupBy(*DOCUMENT).agg(F.collect_list(F.struct("a", "low", "high")).alias("runs"))
 
         def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from passed_on((
-                cut(Hashes(np.frombuffer(text.as_buffer(), np.uint8)), doc, *(np.asarray(c) for c in runs.values.flatten()))
-                for batch in batches for doc, text, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2))
+                cut(Hashes(np.frombuffer(text.as_buffer(), np.uint8)), doc, body, *(np.asarray(c) for c in runs.values.flatten()))
+                for batch in batches for doc, body, text, runs in zip(*(c.to_pylist() for c in batch.columns[:2]), *batch.columns[2:])
             ), single)
 
-        return docs.join(runs, "doc").mapInArrow(strings, ROW)
+        return docs.join(runs, DOCUMENT).mapInArrow(strings, ROW)
 
-    by_anchor = settle(sorted_out(docs.mapInArrow(anchors, ROW), "a"))
+    by_anchor = settle(sorted_out(docs.select(F.struct(*DOCUMENT), "text").mapInArrow(anchors, ROW), "a"))
     by_block = settle(sorted_out(closer(by_anchor, in_blocks), "a"))
     single = sorted_out(closer(by_block, one_by_one), "b")
-    return by_anchor.union(by_block).union(single).filter(F.col("state") == REPEATED).select("doc", "low", "high")
+    return by_anchor.union(by_block).union(single).filter(F.col("state") == REPEATED).select(*DOCUMENT, "low", "high")
 
 
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -258,17 +269,20 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     bytes."""
     smallest = F.lit(-(1 << 63)).cast("long")
     # Both joins with the texts read the same columns, so that they share one exchange.
-    rows = docs.select(F.coalesce(docs[doc_id].cast("long"), smallest).alias("doc"), F.coalesce(docs[text], F.lit("")).alias("text"))
-    runs = repeated_strings(rows).groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("runs"))
+    whole = F.coalesce(docs[text], F.lit(""))
+    rows = docs.select(F.coalesce(docs[doc_id].cast("long"), smallest).alias("doc"), F.xxhash64(whole).alias("body"), whole.alias("text"))
+    runs = repeated_strings(rows).groupBy(*DOCUMENT).agg(F.collect_list(F.struct("low", "high")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 out = []
                 part = batch.slice(at, 256)
-                for doc, text, runs in zip(part.column(0).to_pylist(), part.column(1), part.column(2)):
+                for doc, again, text, runs in zip(*(c.to_pylist() for c in part.columns[:2]), *part.columns[2:]):
                     data, spans = text.as_buffer().to_pybytes(), []
-                    if runs.is_valid:
+                    if again and len(data) >= LENGTH:
+                        spans = [(0, len(data))]
+                    elif runs.is_valid:
                         low, high = (np.asarray(c) for c in runs.values.flatten())
                         order = np.argsort(low, kind="stable")
                         low, end = low[order], np.maximum.accumulate(high[order] + LENGTH)
@@ -282,5 +296,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                         (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.list_(pa.int64())), pa.binary()))],
                     names=["doc_id", "n_bytes", "n_removed", "n_spans", "spans", "kept"])
 
-    return rows.join(runs, "doc", "left").select(F.nullif("doc", smallest).alias("doc_id"), "text", "runs").mapInArrow(
+    # The join has dealt and sorted the rows as the count needs them.
+    again = F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy(*DOCUMENT)) > 1
+    return rows.join(runs, DOCUMENT, "left").select(F.nullif("doc", smallest).alias("doc_id"), again.alias("again"), "text", "runs").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, spans array<array<long>>, kept binary")

@@ -110,6 +110,17 @@ def test_repeated_bytes(spark):
     assert repeats.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_repeated_bytes_of_rows_without_own_ids(spark):
+    rng = random.Random(4)
+    a, b, c, d, e = ("".join(rng.choices("abcdefgh ", k=400)) for _ in range(5))
+    rows = [(1, a), (1, a), (1, a), (2, b), (2, c), (None, d), (None, e), (None, e), (None, "short"), (None, "short"), (3, a[:200] + "end")]
+    # Rows that one task reads, and rows that only meet in the sort.
+    for parts in (1, len(rows)):
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+        got = Counter((r.doc_id, r.kept.decode()) for r in repeats.without_repeats(docs).collect())
+        assert got == Counter([(1, a), (1, ""), (1, ""), (2, b), (2, c), (None, d), (None, e), (None, ""), (None, "short"), (None, "short"), (3, "end")])
+
+
 def test_token_files(spark, documents, monkeypatch):
     from tokenizers import Tokenizer
 
