@@ -1,15 +1,15 @@
 """From raw documents to token files for training, in five stages.
 
 Each stage takes (spark, docs, tables_dir) and returns what it keeps, which is
-written as Parquet and read again as the next stage's documents.  A stage
-leaves rows with a NULL id in unless it judges them by their own text.
+written as Parquet and read again as the next stage's documents.  Rows that
+share an id, or have none, are judged each by their own text.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partstock.llm import decontaminate, mixing, quality, simhash, tokenfiles
@@ -23,15 +23,19 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each class of near-duplicates."""
-    others = simhash.near_duplicates(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of each class of near-duplicates: that with the smallest id, or
+    one without an id if the class has no other."""
+    no_id = F.col("doc_id").isNull()
+    keyed = docs.withColumn("_key", F.struct(no_id.alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("body")))
+    firsts = simhash.near_duplicates(keyed, "_key").select(F.col("component_id").alias("_key")).distinct()
+    # Rows that agree in id and text share a key.
+    nth = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    return keyed.join(firsts, "_key", "left_semi").withColumn("_nth", nth).filter("_nth = 1").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    held = decontaminate.held_items(docs, table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(held, "doc_id", "left_anti").select(docs.columns)
+    return decontaminate.without_items(docs, table(spark, tables_dir, "benchmark"))
 
 
 def to_target_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

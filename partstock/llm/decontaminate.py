@@ -111,6 +111,11 @@ class Items:
         for (text, k), (edits, start) in best.items():
             yield text, self.items[k][0], edits, start - (int(ends[text - 1]) if text else 0)
 
+    def held_by_texts(self, texts: list[bytes], within: float) -> Iterator[tuple[int, int, int, int]]:
+        """As ``held_by``, of UTF-8 texts."""
+        starts, _, words = word_hashes(np.frombuffer(b"\n".join(texts).lower(), np.uint8))
+        yield from self.held_by(words, np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts])), within)
+
 
 def held_items(docs: DataFrame, benchmark: DataFrame, within: float = 0.2, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Pairs (doc_id, item_id, edits, first_word) of documents and the benchmark
@@ -126,10 +131,7 @@ def held_items(docs: DataFrame, benchmark: DataFrame, within: float = 0.2, doc_i
         def search(batches: Iterator[pa.RecordBatch], block: list = block) -> Iterator[pa.RecordBatch]:
             items = Items(block)
             for ids, texts in text_groups(batches, GROUP_BYTES):
-                data = np.frombuffer(b"\n".join(texts).lower(), np.uint8)
-                starts, _, words = word_hashes(data)
-                ends = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
-                found = [(ids[t], i, edits, first) for t, i, edits, first in items.held_by(words, ends, within)]
+                found = [(ids[t], i, edits, first) for t, i, edits, first in items.held_by_texts(texts, within)]
                 if found:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(x, kind) for x, kind in zip(zip(*found), (pa.int64(), pa.int64(), pa.int32(), pa.int64()))],
@@ -139,6 +141,25 @@ def held_items(docs: DataFrame, benchmark: DataFrame, within: float = 0.2, doc_i
     return result
 
 
+def without_items(docs: DataFrame, benchmark: DataFrame, within: float = 0.2, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark item."""
+    place = docs.columns.index(text)
+    for block in item_blocks(benchmark):
+
+        def clean(batches: Iterator[pa.RecordBatch], block: list = block) -> Iterator[pa.RecordBatch]:
+            items = Items(block)
+            for batch in batches:
+                kept = np.ones(batch.num_rows, bool)
+                numbered = pa.RecordBatch.from_arrays([pa.array(np.arange(batch.num_rows)), batch.column(place)], names=["row", "text"])
+                for rows, texts in text_groups(iter([numbered]), GROUP_BYTES):
+                    for t, *_ in items.held_by_texts(texts, within):
+                        kept[rows[t]] = False
+                yield batch.filter(pa.array(kept))
+
+        docs = docs.mapInArrow(clean, docs.schema)
+    return docs
+
+
 def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, bytes]]]:
     """The benchmark's items in blocks that fit into any task."""
     block, size = [], 0
