@@ -39,10 +39,12 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def to_target_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents by target weights; one that is read twice has two rows."""
-    chosen = mixing.mixed(mixing.with_tree(docs), WEIGHTS).groupBy(F.col("doc_id").alias("chosen_id")).agg(F.max("copies").alias("copies"))
-    times = F.explode(F.sequence(F.lit(1), chosen["copies"]))
-    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["chosen_id"])).select(*[docs[c] for c in docs.columns], times.alias("_pass")).drop("_pass")
+    """All documents, repeated to reach the target weights; one that is read
+    twice has two rows."""
+    key = F.xxhash64("doc_id", "text")
+    chosen = mixing.mixed(mixing.with_tree(docs.withColumn("doc_id", key)), WEIGHTS).groupBy(F.col("doc_id").alias("_key")).agg(F.max("copies").alias("copies"))
+    times = F.explode(F.sequence(F.lit(1), F.col("copies")))
+    return docs.withColumn("_key", key).join(chosen, "_key").select(*docs.columns, times.alias("_pass")).drop("_pass")
 
 
 def to_token_files(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

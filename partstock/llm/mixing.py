@@ -1,6 +1,10 @@
 """Mixing documents to target weights over a tree of domains, languages and sources.
 
-A token budget is handed down the tree.  At each node the children share it by
+Unless a budget is named, every document is read at least once and the weights
+are reached by repeats: the leaf that is largest for its weight is read once,
+the others as often as their weights ask for.
+
+A named token budget is handed down the tree.  At each node the children share it by
 weight, none taking more than its documents can give in ``epochs`` passes.
 What a child can't use goes to its siblings first; only what all of them can't
 use was never theirs to begin with, as a node's own limit is the sum of its
@@ -65,20 +69,42 @@ def leaf_budgets(leaves: DataFrame, weights: Mapping[str, Mapping[str, float]],
     return whole
 
 
-def mixed(docs: DataFrame, weights: Mapping[str, Mapping[str, float]], share: float = 1.0, epochs: int = 2, seed: int = 7) -> DataFrame:
+def whole_budgets(leaves: DataFrame, weights: Mapping[str, Mapping[str, float]]) -> DataFrame:
+    """Tokens ``given`` to each leaf: the least that meet all weights and leave
+    none with less than one pass.  Leaves without tokens are given none."""
+    for level in TREE:
+        leaves = leaves.filter(weight_of(F.col(level), weights.get(level, {})) > 0)
+    shares = leaves.filter("tokens > 0").withColumn("part", F.lit(1.0))
+    for depth, level in enumerate(TREE):
+        siblings = leaves.filter("tokens > 0").select(*TREE[: depth + 1]).distinct().withColumn("weight", weight_of(F.col(level), weights.get(level, {})))
+        own = F.col("weight") / F.sum("weight").over(Window.partitionBy(*TREE[:depth]))
+        shares = shares.join(siblings.withColumn("own", own).drop("weight"), list(TREE[: depth + 1])).withColumn("part", F.col("part") * F.col("own")).drop("own")
+    whole = F.max(F.col("tokens") / F.col("part")).over(Window.partitionBy())
+    return shares.select(*TREE, (whole * F.col("part")).alias("given")).union(leaves.filter("tokens = 0").select(*TREE, F.lit(0.0)))
+
+
+def mixed(docs: DataFrame, weights: Mapping[str, Mapping[str, float]], share: float | None = None, epochs: int | None = None, seed: int = 7) -> DataFrame:
     """The chosen documents: ``doc_id``, the tree's columns, ``n_tokens``, and
     ``copies``, the number of passes that a document takes part in.
 
+    ``share`` names a budget, as a part of all tokens, and ``epochs`` the most
+    passes; a budget without them allows two.
+
     ``docs`` has ``doc_id``, the tree's columns and ``n_tokens``.
     """
     named = [F.coalesce(docs[c].cast("string"), F.lit("unknown")).alias(c) for c in TREE]
     rows = settle(docs.select("doc_id", *named, F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n_tokens")).distinct())
     leaves = rows.groupBy(*TREE).agg(F.sum("n_tokens").alias("tokens"))
-    given = leaf_budgets(leaves, weights, share, epochs).join(leaves, list(TREE))
-    passes = F.least(F.floor(F.col("given") / F.col("tokens")), F.lit(epochs)).cast("int")
+    if share is not None and epochs is None:
+        epochs = 2
+    most = F.lit(epochs).cast("int")
+    budgets = whole_budgets(leaves, weights) if share is None else leaf_budgets(leaves, weights, share, epochs)
+    given = budgets.join(leaves, list(TREE))
+    # A budget of whole passes may be a rounding error short of them.
+    passes = F.when(F.col("tokens") > 0, F.least(F.floor(F.col("given") / F.col("tokens") + 1e-9), most)).otherwise(1).cast("int")
     plan = given.withColumn("passes", passes).select(*TREE, "passes", (F.col("given") - F.col("passes") * F.col("tokens")).alias("rest"))
-    # The order of the pass that is cut short.
-    drawn = rows.join(plan, list(TREE)).withColumn("draw", F.xxhash64(F.lit(seed), "passes", "doc_id"))
+    # The order of the pass that is cut short.  Leaves are few, and large ones must not meet in one task.
+    drawn = rows.join(F.broadcast(plan), list(TREE)).withColumn("draw", F.xxhash64(F.lit(seed), "passes", "doc_id"))
     drawn = drawn.withColumn("step", F.pmod("draw", F.lit(STEPS)))
     steps = drawn.groupBy(*TREE, "step").agg(F.sum("n_tokens").alias("of_step"))
     earlier = Window.partitionBy(*TREE).orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
@@ -86,7 +112,7 @@ def mixed(docs: DataFrame, weights: Mapping[str, Mapping[str, float]], share: fl
     within = Window.partitionBy(*TREE, "step").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     reached = drawn.join(steps, [*TREE, "step"]).withColumn("until", F.col("before") + F.sum("n_tokens").over(within))
     copies = F.col("passes") + F.when(F.col("until") <= F.col("rest"), 1).otherwise(0)
-    return reached.select("doc_id", *TREE, "n_tokens", F.least(copies, F.lit(epochs)).alias("copies")).filter("copies > 0")
+    return reached.select("doc_id", *TREE, "n_tokens", F.least(copies, most).alias("copies")).filter("copies > 0")
 
 
 def with_tree(docs: DataFrame) -> DataFrame:

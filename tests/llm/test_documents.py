@@ -178,3 +178,18 @@ def test_mixture(spark):
     for domain in ("prose", "unknown"):
         assert abs(taken[domain, "en"] - whole * 0.5 / 2 * 0.75) < 100 and abs(taken[domain, "fr"] - whole * 0.5 / 2 * 0.25) < 100
     assert mixing.mixed(docs.limit(0), {}).count() == 0
+
+
+def test_mixture_reaches_weights_by_repeats(spark):
+    """No document is left out, even of leaves that are large for their weight."""
+    rows = [(i, "prose", "en" if i % 10 else "fr", "hot" if i % 3 else "cold", 10 + i % 7) for i in range(3000)]
+    rows += [(3000, "prose", "de", "hot", 0), (3001, "prose", "en", "out", 50)]
+    docs = spark.createDataFrame(rows, "doc_id long, domain string, lang string, source string, n_tokens long")
+    got = mixing.mixed(docs, {"lang": {"fr": 3}, "source": {"out": 0}}).collect()
+    assert sorted(r.doc_id for r in got) == list(range(3001)) and min(r.copies for r in got) == 1
+    taken = Counter()
+    for r in got:
+        taken[r.lang, r.source] += r.copies * r.n_tokens
+    least = taken["en", "hot"]
+    assert least == sum(r[4] for r in rows if r[2:4] == ("en", "hot"))
+    assert abs(taken["en", "cold"] - least) < 20 and all(abs(taken["fr", s] - 3 * least) < 20 for s in ("hot", "cold"))
