@@ -8,13 +8,19 @@ step the walk writes down the word it stands on, and a random bit of that word
 says whether it moves on.  Two passages that differ by a few edits walk in step
 again soon after each edit, so their walks mostly agree place by place.  Each
 repetition draws another walk and hashes a few of its places into one key.
-Windows start at every ``STRIDE``-th word of a document, and items are walked
+Windows start at every ``STRIDE``-th word of each text, and items are walked
 from each of their words, so a passage as long as an item gives many windows
 the chance to share a key with it; one is enough.  The passage around it is
 then compared with the whole item, word by word.
 
-Letter case is ignored.  Items of fewer than ``LEAST_WORDS`` words, which any
-text may hold by chance, match nothing.  NULL and empty texts hold nothing.
+A walk may be longer than a short item.  Items of fewer than ``WALKED`` words
+are cut into one more run of words than they may have edits, so one run at least
+is left whole in any passage that holds them; these runs are looked for at every
+word.  Items of fewer than ``LEAST_WORDS`` words must be held word for word, and
+those of fewer than ``PHRASE``, which any text may hold by chance, as a line of
+their own.
+
+Letter case is ignored.  NULL and empty texts hold nothing.
 Repeated items and documents are judged each for itself.
 """
 
@@ -33,20 +39,21 @@ from partstock.llm.common import text_groups, word_hashes
 STRIDE = 4
 #: Random walks, their steps, and the places of each that make a key.
 WALKS, STEPS, PLACES = 3, 12, 8
-LEAST_WORDS = 8
+#: Words from which on items are walked, may have edits, and may stand inside a line.
+WALKED, LEAST_WORDS, PHRASE = STRIDE + STEPS - 1, 8, 3
 #: Items looked for in one pass over the documents, and their bytes at most.
 ITEMS, ITEM_BYTES = 20_000, 1 << 24
 GROUP_BYTES = 1 << 21
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, walk: int, places: np.ndarray) -> np.ndarray:
+def walk_keys(words: np.ndarray, starts: np.ndarray, walk: int, places: np.ndarray, last: np.ndarray | int) -> np.ndarray:
     """The key of each start: the words that the walk stands on at ``places``.
 
-    A walk that would leave the words stays on the last one.
+    A walk that would go beyond its ``last`` word stays on it.
     """
     turned = words * np.uint64(2 * walk + 1)
     turned ^= turned >> np.uint64(32)
-    at, last, key = starts.copy(), len(words) - 1, np.zeros(len(starts), np.uint64)
+    at, key = starts.copy(), np.zeros(len(starts), np.uint64)
     for step in range(int(places[-1]) + 1):
         if step in places:
             key = (key ^ words[at]) * np.uint64(0x94D049BB133111EB)
@@ -56,6 +63,16 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, walk: int, places: np.ndarr
     return key
 
 
+def run_keys(words: np.ndarray, width: int) -> np.ndarray:
+    """The key of the run of ``width`` words at each place that has one."""
+    n = max(0, len(words) - width + 1)
+    key = np.zeros(n, np.uint64)
+    for k in range(width):
+        key = (key ^ words[k : k + n]) * np.uint64(0x94D049BB133111EB)
+        key ^= key >> np.uint64(31)
+    return key
+
+
 def passage_distance(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     """The least edits between ``item`` and any run of ``words``, and the end
     of that run."""
@@ -69,37 +86,63 @@ def passage_distance(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
 
 
 class Items:
-    """Benchmark items filed by the keys of their walks."""
+    """Benchmark items filed by the keys of their walks, short ones by those of
+    their runs.  ``within`` is the part of an item's words that may be edited."""
 
-    def __init__(self, items: list[tuple[int, bytes]]):
+    def __init__(self, items: list[tuple[int, bytes]], within: float):
         hashed = [(i, word_hashes(np.frombuffer(t.lower(), np.uint8))[2]) for i, t in items]
-        self.items = [(i, words) for i, words in hashed if len(words) >= LEAST_WORDS]
-        self.walks = []
-        sizes = [len(words) for _, words in self.items]
-        owner, offset = np.repeat(np.arange(len(sizes)), sizes), np.concatenate([np.zeros(0, np.int64), *map(np.arange, sizes)])
-        for walk in range(WALKS if self.items else 0):
+        self.items = [(i, words) for i, words in hashed if len(words)]
+        self.sizes = np.array([len(words) for _, words in self.items], np.int64)
+        self.most = [min(int(within * n), n - 1) if n >= LEAST_WORDS else 0 for n in self.sizes.tolist()]
+        self.walks, self.runs = [], []
+        walked = np.flatnonzero(self.sizes >= WALKED)
+        owner, offset = np.repeat(walked, self.sizes[walked]), np.concatenate([np.zeros(0, np.int64), *map(np.arange, self.sizes[walked])])
+        for walk in range(WALKS if len(walked) else 0):
             places = np.sort(np.random.default_rng(walk).permutation(STEPS)[:PLACES])
-            keys = np.concatenate([walk_keys(words, np.arange(len(words)), walk, places) for _, words in self.items])
+            keys = np.concatenate([walk_keys(words, np.arange(len(words)), walk, places, len(words) - 1) for words in (self.items[k][1] for k in walked)])
             order = np.argsort(keys, kind="stable")
             self.walks.append((walk, places, keys[order], owner[order], offset[order]))
-
-    def held_by(self, words: np.ndarray, ends: np.ndarray, within: float) -> Iterator[tuple[int, int, int, int]]:
+        runs: dict[int, list[tuple[int, int, int]]] = {}
+        for k in np.flatnonzero(self.sizes < WALKED).tolist():
+            words, n = self.items[k][1], self.most[k] + 1
+            cuts = [len(words) * j // n for j in range(n + 1)]
+            for start, end in zip(cuts, cuts[1:]):
+                runs.setdefault(end - start, []).append((int(run_keys(words[start:end], end - start)[0]), k, start))
+        for width, filed in runs.items():
+            keys, owner, offset = zip(*sorted(filed))
+            self.runs.append((width, np.array(keys, np.uint64), np.array(owner), np.array(offset)))
+
+    def held_by(self, words: np.ndarray, ends: np.ndarray, lines: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """(text, item id, edits, first word) for all items that texts hold.
-        ``ends`` has the end of each text in ``words``."""
-        starts, found = np.arange(0, len(words), STRIDE), []
-        for walk, places, keys, owner, offset in self.walks if len(words) else ():
-            got = walk_keys(words, starts, walk, places)
+        ``ends`` has the end of each text in ``words``, ``lines`` the line of each word."""
+        sizes, found = np.diff(ends, prepend=0), []
+        within_text = np.arange(len(words)) - np.repeat(ends - sizes, sizes)
+        until = np.repeat(ends, sizes)
+        starts = np.flatnonzero(within_text % STRIDE == 0)
+
+        def looked_up() -> Iterator[tuple[np.ndarray, ...]]:
+            for walk, *filed in self.walks:
+                yield starts, walk_keys(words, starts, walk, filed[0], until[starts] - 1), *filed[1:]
+            for width, *filed in self.runs:
+                got = run_keys(words, width)
+                whole = np.flatnonzero(np.arange(len(got)) + width <= until[: len(got)])
+                yield whole, got[whole], *filed
+
+        for places_, got, keys, owner, offset in looked_up() if len(words) else ():
             low = np.searchsorted(keys, got)
             hit = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == got)
             n = np.searchsorted(keys, got[hit], "right") - low[hit]
             which = np.repeat(low[hit] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-            at = np.repeat(starts[hit], n)
-            found.append(np.column_stack([np.searchsorted(ends, at, "right"), owner[which], at - offset[which]]))
+            at = np.repeat(places_[hit], n)
+            size, after = self.sizes[owner[which]], np.minimum(at + self.sizes[owner[which]], len(words) - 1)
+            alone = ((at == 0) | (lines[at - 1] != lines[at])) & ((at + size == len(words)) | (lines[after] != lines[at]))
+            kept = alone | (size >= PHRASE)
+            found.append(np.column_stack([np.searchsorted(ends, at, "right"), owner[which], at - offset[which]])[kept])
         best: dict[tuple[int, int], tuple[int, int]] = {}
         seen: dict[tuple[int, int], int] = {}
         for text, k, start in np.unique(np.concatenate(found), axis=0).tolist() if found else ():
             item_id, item = self.items[k]
-            most = int(within * len(item))
+            most = self.most[k]
             # A passage's windows agree on its start but for its edits; one look serves them all.
             if best.get((text, k), (1,))[0] == 0 or start <= seen.get((text, k), start - 1):
                 continue
@@ -111,10 +154,12 @@ class Items:
         for (text, k), (edits, start) in best.items():
             yield text, self.items[k][0], edits, start - (int(ends[text - 1]) if text else 0)
 
-    def held_by_texts(self, texts: list[bytes], within: float) -> Iterator[tuple[int, int, int, int]]:
+    def held_by_texts(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, int]]:
         """As ``held_by``, of UTF-8 texts."""
-        starts, _, words = word_hashes(np.frombuffer(b"\n".join(texts).lower(), np.uint8))
-        yield from self.held_by(words, np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts])), within)
+        data = np.frombuffer(b"\n".join(texts).lower(), np.uint8)
+        starts, _, words = word_hashes(data)
+        lines = np.searchsorted(np.flatnonzero(data == 10), starts)
+        yield from self.held_by(words, np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts])), lines)
 
 
 def held_items(docs: DataFrame, benchmark: DataFrame, within: float = 0.2, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -129,9 +174,9 @@ def held_items(docs: DataFrame, benchmark: DataFrame, within: float = 0.2, doc_i
     for block in item_blocks(benchmark):
 
         def search(batches: Iterator[pa.RecordBatch], block: list = block) -> Iterator[pa.RecordBatch]:
-            items = Items(block)
+            items = Items(block, within)
             for ids, texts in text_groups(batches, GROUP_BYTES):
-                found = [(ids[t], i, edits, first) for t, i, edits, first in items.held_by_texts(texts, within)]
+                found = [(ids[t], i, edits, first) for t, i, edits, first in items.held_by_texts(texts)]
                 if found:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(x, kind) for x, kind in zip(zip(*found), (pa.int64(), pa.int64(), pa.int32(), pa.int64()))],
@@ -147,12 +192,12 @@ def without_items(docs: DataFrame, benchmark: DataFrame, within: float = 0.2, te
     for block in item_blocks(benchmark):
 
         def clean(batches: Iterator[pa.RecordBatch], block: list = block) -> Iterator[pa.RecordBatch]:
-            items = Items(block)
+            items = Items(block, within)
             for batch in batches:
                 kept = np.ones(batch.num_rows, bool)
                 numbered = pa.RecordBatch.from_arrays([pa.array(np.arange(batch.num_rows)), batch.column(place)], names=["row", "text"])
                 for rows, texts in text_groups(iter([numbered]), GROUP_BYTES):
-                    for t, *_ in items.held_by_texts(texts, within):
+                    for t, *_ in items.held_by_texts(texts):
                         kept[rows[t]] = False
                 yield batch.filter(pa.array(kept))
 

@@ -155,6 +155,21 @@ def test_benchmark_items(spark, sf01):
     assert len(want & got) >= 0.98 * len(want) and not any(d >= 900 for d, _ in got)
 
 
+def test_short_benchmark_items(spark):
+    """Exact copies of items of any length are found wherever they stand, and edited ones from eight words on."""
+    rng = random.Random(6)
+    some = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    items = {n: some(n) for n in range(1, 20)}
+    rows = [(n * 100 + k, " ".join(some(k) + w + some(k % 3)) if n > 2 else "\n".join([*some(k), " ".join(w), *some(k % 3)]))
+            for n, w in items.items() for k in range(9)]
+    rows += [(5000 + n, " ".join(some(3) + w[: n // 2] + ["new"] + w[n // 2 + 1 :])) for n, w in items.items() if 2 < n < 15]
+    rows += [(6000 + n, " ".join(["in", *items[n], "line"])) for n in (1, 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontaminate.held_items(docs, benchmark).collect()}
+    assert got == {(n * 100 + k, n) for n in items for k in range(9)} | {(5000 + n, n) for n in range(8, 15)}
+
+
 def test_language(spark, sf01):
     docs = table(spark, sf01, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
