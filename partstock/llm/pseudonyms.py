@@ -10,6 +10,9 @@ across all documents, and nobody can go back without the key.
 * Numbers that pass the card check digit pass it again.
 * Dates are checked against the calendar and stay within their century;
   addresses keep four numbers from 0 to 255.  Invalid ones stay as they are.
+* Slashed dates are read day first, and month first where that is invalid.
+* Phone numbers without a country code are known by their area code in brackets
+  or by how their digits are grouped; a bare run of digits is not taken for one.
 
 NULL and empty texts stay as they are.  Texts with no digit and no ``@`` hold
 nothing to replace and are passed on at once.
@@ -17,6 +20,7 @@ nothing to replace and are passed on at once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -29,11 +33,13 @@ ROUNDS = 8
 #: What is looked for, in order of preference where matches start together.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "token": r"(?<![A-Za-z0-9])[0-9a-f]{32,64}(?![A-Za-z0-9])",
+    "token": r"(?<![A-Za-z0-9])[0-9A-Fa-f]{32,64}(?![A-Za-z0-9])",
     "date": r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\d/-])",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     "number": r"(?<![\d-])(?:\d{3}-\d\d-\d{4}|\d(?:[ -]?\d){12,18})(?![\d-])",
+    "national": r"(?<![\d+.-])(?:(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\(0\d{1,4}\) ?\d{2,8}(?:[ .-]?\d{2,8}){0,3}"
+                r"|0(?=(?:[ ./-]?\d){8})\d{1,4}(?:[ ./-]\d{2,8}){1,4})(?!\d)",
 }
 
 DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d{4}/": "yyyy/MM/dd", r"\.": "dd.MM.yyyy", r"^\d\d/": "dd/MM/yyyy"}
@@ -98,17 +104,23 @@ def number(value: Column, key: str) -> Column:
 def date(value: Column, key: str) -> Column:
     """Permutes the days of the date's century, which are 4 * 9131 or 75 * 487."""
 
-    def of_format(form: str) -> Column:
-        def moved(day: Column) -> Column:
-            century = F.floor(F.year(day) / 100).cast("int")
-            first = F.make_date(century * 100, F.lit(1), F.lit(1))
-            long = century % 4 == 0
-            day_no = permuted_number(F.datediff(day, first), key, F.when(long, 75).otherwise(4), F.when(long, 487).otherwise(9131))
-            return F.date_format(F.date_add(first, day_no.cast("int")), form)
+    def moved(day: Column) -> Column:
+        century = F.floor(F.year(day) / 100).cast("int")
+        first = F.make_date(century * 100, F.lit(1), F.lit(1))
+        long = century % 4 == 0
+        day_no = permuted_number(F.datediff(day, first), key, F.when(long, 75).otherwise(4), F.when(long, 487).otherwise(9131))
+        return F.date_add(first, day_no.cast("int"))
 
-        return F.coalesce(bind(F.try_to_date(value, form), lambda d: F.when(d.isNotNull(), moved(d))), value)
+    def moved_late(day: Column) -> Column:
+        """Permutes the days after the 12th of a month, by moving on until one
+        is met, so that no pseudonym can be read day first."""
+        return F.aggregate(F.sequence(F.lit(0), F.lit(63)), day, lambda d, i: F.when((i > 0) & (F.day(d) > 12), d).otherwise(moved(d)))
 
-    return reduce(lambda rest, f: F.when(value.rlike(f[0]), of_format(f[1])).otherwise(rest), DATE_FORMATS.items(), value)
+    def of_format(form: str, move: Callable[[Column], Column] = moved) -> Column:
+        return bind(F.try_to_date(value, form), lambda d: F.when(d.isNotNull(), F.date_format(move(d), form)))
+
+    found = reduce(lambda rest, f: F.when(value.rlike(f[0]), of_format(f[1])).otherwise(rest), DATE_FORMATS.items(), F.lit(None))
+    return F.coalesce(found, F.when(value.rlike(r"^\d\d/"), of_format("MM/dd/yyyy", moved_late)), value)
 
 
 def address(value: Column, key: str) -> Column:

@@ -24,6 +24,25 @@ def test_pseudonyms_keep_their_format(spark):
     assert all(int(x) < 256 for x in got[5][5:].split("."))
 
 
+def test_pseudonyms_of_other_notations(spark):
+    # All numbers and the token are made up for the test.
+    found = ["B44E15E09FD311C3CF3163B66D5A9875B883D8CE", "(415) 555-2671", "415-555-2671", "1-800-555-0199", "020 7946 0958", "(030) 1234567",
+             "03-1234-5678", "12/31/2024"]
+    left = ["13/32/2024", "part 12345-678", "1234567", "3.14159 26535"]
+    docs = spark.createDataFrame([(i, f"see {t}, please") for i, t in enumerate(found + left)], "doc_id long, text string")
+    got = [r.text for r in pseudonyms.pseudonymize(docs, "key").orderBy("doc_id").collect()]
+    shape = lambda t: re.sub("[A-Z]", "A", re.sub(r"\d", "0", t))
+    assert all(g != f"see {t}, please" for g, t in zip(got, found)) and got[len(found):] == [f"see {t}, please" for t in left]
+    assert all(re.sub("[A0]", "x", shape(g)) == re.sub("[A0]", "x", shape(f"see {t}, please")) for g, t in zip(got, found))
+
+
+def test_dates_with_the_month_first(spark):
+    days = [d for k in range(1500) if (d := dt.date(2000, 1, 1) + dt.timedelta(k)).day > 12]
+    docs = spark.createDataFrame([(d.strftime("%m/%d/%Y"),) for d in days], "text string")
+    got = {dt.datetime.strptime(r.text, "%m/%d/%Y") for r in pseudonyms.pseudonymize(docs, "key").collect()}
+    assert len(got) == len(days) and all(d.day > 12 for d in got)
+
+
 def test_dates_and_addresses_never_share_a_pseudonym(spark):
     days = [str(dt.date(2000, 1, 1) + dt.timedelta(k * 7)) for k in range(2000)]
     docs = spark.createDataFrame([(d,) for d in days], "text string")
