@@ -21,10 +21,22 @@ from partstock.llm.common import bind, words
 #: Words in a run whose repetition counts.
 REPEAT_WINDOW = 8
 
-#: Insults that mark abusive texts.
-ABUSIVE_WORDS = (
-    "clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless",
-)
+#: Common English insults, for persons and for what is said of them; the former also count in the plural.
+#: Words that are mostly used without offence are left out.
+INSULTS = (
+    "airhead arsehole asshole bastard bimbo bitch blockhead bonehead bozo buffoon clown cretin crybaby cunt "
+    "degenerate dickhead dimwit dipshit dirtbag dolt dork douche douchebag dullard dumbass dunce dweeb fatso fool "
+    "fuckwit halfwit idiot ignoramus imbecile jackass knucklehead lowlife loser lunatic moron motherfucker "
+    "nitwit numbskull nutcase nutjob pervert prick psycho retard scumbag shithead simpleton skank slut sleazebag "
+    "thug tosser twat twerp twit wanker weakling weirdo whore wimp wuss"
+).split()
+PUT_DOWNS = (
+    "braindead brainless despicable disgusting gutless idiotic imbecilic "
+    "loathsome moronic pathetic retarded revolting scum spineless stupid trash "
+    "witless worthless"
+).split()
+#: Words of a text for each insult that it may hold, and the insults that any text may.
+WORDS_PER_INSULT, FEW_INSULTS = 200, 1
 
 #: Each rule's test for failure over the measurements; its bit is its place here.
 RULES = {
@@ -33,7 +45,7 @@ RULES = {
     "symbols": lambda m: 10 * m["n_symbols"] > m["n_words"],
     "repeated_lines": lambda m: 2 * m["n_dup_lines"] > m["n_lines"],
     "word_length": lambda m: ~m["word_chars"].between(2 * m["n_words"], 20 * m["n_words"]),
-    "abuse": lambda m: m["n_abusive"] >= 2,
+    "abuse": lambda m: (m["n_abusive"] > FEW_INSULTS) & (WORDS_PER_INSULT * m["n_abusive"] > m["n_words"]),
 }
 
 #: Policies by version; a document is kept when it fails none of the rules named.
@@ -86,11 +98,13 @@ def repeated_words(found: Column) -> Column:
     return F.when(n_runs > 1, total).otherwise(none)
 
 
-def abusive_words(found: Column) -> Column:
-    """How many words are insults, capitalised or not, before a full stop or
-    comma or not; only texts that hold one are counted through."""
-    forms = [F.lit(x + end) for w in ABUSIVE_WORDS for x in (w, w.capitalize()) for end in ("", ".", ",")]
-    n = F.when(F.arrays_overlap(found, F.array(*forms)), F.size(F.filter(found, lambda w: w.isin(*forms))))
+def abusive_words(text: Column) -> Column:
+    """How many words are insults, whatever their case and the punctuation
+    around them; only texts that hold one are counted through."""
+    forms = [*INSULTS, *PUT_DOWNS, *(w + ("es" if w.endswith(("s", "ch")) else "s") for w in INSULTS)]
+    letters = F.split(F.lower(text), r"[^\p{L}\p{M}]+")
+    n = bind(letters, lambda found: F.when(
+        F.arrays_overlap(found, F.array(*map(F.lit, forms))), F.size(F.filter(found, lambda w: w.isin(*forms)))))
     return F.coalesce(n, F.lit(0)).cast("long")
 
 
@@ -105,7 +119,7 @@ def measurements(text: Column) -> Column:
         (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         repeated_words(w).alias("n_repeat_words"),
         F.size(x).cast("long").alias("n_lines"),
-        abusive_words(w).alias("n_abusive"),
+        abusive_words(whole).alias("n_abusive"),
     )))
 
 

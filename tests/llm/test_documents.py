@@ -51,6 +51,16 @@ def test_quality_measurements(documents):
     assert (few.failing, few.failing_only_this) == (sum(r.failed & 1 for r in rows), sum(r.failed == 1 for r in rows))
 
 
+def test_abuse_in_any_spelling(spark):
+    # These texts are made up for the test.
+    plain = " ".join(f"word{k}" for k in range(30))
+    texts = {f"{plain} IDIOT and moron!": True, f"{plain} you (losers), you \"Fools\"": True, f"{plain} one idiot": False,
+             " ".join(f"word{k}" for k in range(20_000)) + " trash and more trash": False, f"{plain} idiotproof clownfish": False}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    bit = 1 << list(quality.RULES).index("abuse")
+    assert {r.doc.text: bool(r.failed & bit) for r in quality.ledger(docs).collect()} == texts
+
+
 def test_fingerprints_and_classes(documents):
     def print_of(text):
         w = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
