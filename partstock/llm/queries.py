@@ -6,10 +6,12 @@ row of its table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partstock.llm import decontaminate, language, mixing, pseudonyms, quality, repeats, simhash, tokenfiles, urlrules
+from partstock.llm import decontaminate, language, mixing, pseudonyms, quality, repeats, simhash, tokencounts, tokenfiles, urlrules
 from partstock.llm.common import table
 
 #: The key of the pseudonyms, for sessions that set none.
@@ -17,6 +19,9 @@ KEY_CONF, DEFAULT_KEY = "spark.partstock.pseudonymKey", "partstock"
 #: English, and long-form texts, weigh more than their siblings; sources weigh alike.
 WEIGHTS = {"domain": {"long-form": 2}, "lang": {"en": 3}}
 
+#: The most tokens of a short context.
+SHORT_CONTEXT = 512
+
 
 def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with their personal data replaced by keyed pseudonyms."""
@@ -65,6 +70,13 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokenfiles.token_files(table(spark, tables_dir, "documents"))
 
 
+def document_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's number of tokens, and whether it is too long for a short context."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = tokencounts.token_counts(table(spark, tables_dir, "documents"), path)
+    return counts.withColumn("over_limit", F.col("n_tokens") > SHORT_CONTEXT)
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's url is let in, and by which rule."""
     pages, labels = table(spark, tables_dir, "pages"), table(spark, tables_dir, "labels")
