@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partstock.llm import decontaminate, language, mixing, pseudonyms, quality, repeats, simhash, tokencounts, tokenfiles, urlrules
+from partstock.llm import decontaminate, language, mixing, pseudonyms, quality, repeats, search, simhash, tokencounts, tokenfiles, urlrules
 from partstock.llm.common import table
 
 #: The key of the pseudonyms, for sessions that set none.
@@ -77,6 +77,11 @@ def document_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > SHORT_CONTEXT)
 
 
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's terms best."""
+    return search.ranked(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's url is let in, and by which rule."""
     pages, labels = table(spark, tables_dir, "pages"), table(spark, tables_dir, "labels")
