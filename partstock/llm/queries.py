@@ -18,6 +18,8 @@ from partstock.llm.common import table
 KEY_CONF, DEFAULT_KEY = "spark.partstock.pseudonymKey", "partstock"
 #: English, and long-form texts, weigh more than their siblings; sources weigh alike.
 WEIGHTS = {"domain": {"long-form": 2}, "lang": {"en": 3}}
+#: Half as many tokens again as there are; every document once at least, and four times at most.
+BUDGET = {"share": 1.5, "epochs": 4, "least": 1}
 
 #: The most tokens of a short context.
 SHORT_CONTEXT = 512
@@ -35,7 +37,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents, and how often each is read, that make up the target mixture."""
-    return mixing.mixed(mixing.with_tree(table(spark, tables_dir, "documents")), WEIGHTS)
+    return mixing.mixed(mixing.with_tree(table(spark, tables_dir, "documents")), WEIGHTS, **BUDGET)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

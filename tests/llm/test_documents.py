@@ -205,6 +205,36 @@ def test_mixture(spark):
     assert mixing.mixed(docs.limit(0), {}).count() == 0
 
 
+def test_shortages_and_least_passes_are_settled_among_siblings(spark):
+    """Budgets against a search for the level at which siblings take what they are given."""
+    def shared(node, budget, weights, depth=0):
+        if not isinstance(node, dict):
+            return {(): budget}
+        total = lambda n: sum(map(total, n.values())) if isinstance(n, dict) else n
+        weight = lambda name: weights.get(mixing.TREE[depth], {}).get(name, 1)
+        taken = lambda level: {c: min(max(weight(c) * level, total(n)), 4 * total(n)) for c, n in node.items()}
+        low, high = 0.0, 1e12
+        for _ in range(200):
+            middle = (low + high) / 2
+            low, high = (middle, high) if sum(taken(middle).values()) < budget else (low, middle)
+        return {(c, *rest): t for c, part in taken(low).items() for rest, t in shared(node[c], part, weights, depth + 1).items()}
+
+    rng = random.Random(8)
+    for share in (1.0, 1.5, 3.0, 4.0):
+        tree = {d: {lang: {f"s{s}": rng.choice((1, 50, 3000)) * rng.randrange(1, 9) for s in range(rng.randrange(1, 5))} for lang in ("de", "en")} for d in ("a", "b", "c")}
+        leaves = [(d, lang, s, n) for d, langs in tree.items() for lang, sources in langs.items() for s, n in sources.items()]
+        weights = {"domain": {"a": 5}, "lang": {"en": 3}, "source": {"s1": 0.5}}
+        got = mixing.leaf_budgets(spark.createDataFrame(leaves, "domain string, lang string, source string, tokens long"), weights, share, 4, 1)
+        want = shared(tree, share * sum(n for *_, n in leaves), weights)
+        assert {tuple(r)[:3]: pytest.approx(r.given, rel=1e-6) for r in got.collect()} == want
+
+
+def test_mixture_of_rows_without_own_ids(spark):
+    docs = spark.createDataFrame([(None, "p", "en", "s", 5), (None, "p", "en", "s", 5), (1, "p", "en", "s", 0), (1, None, None, None, None)],
+                                 "doc_id long, domain string, lang string, source string, n_tokens long")
+    assert sorted(r.copies for r in mixing.mixed(docs, {}, share=1.0, epochs=4, least=1).collect()) == [1, 1, 1, 1]
+
+
 def test_mixture_reaches_weights_by_repeats(spark):
     """No document is left out, even of leaves that are large for their weight."""
     rows = [(i, "prose", "en" if i % 10 else "fr", "hot" if i % 3 else "cold", 10 + i % 7) for i in range(3000)]
