@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from partstock.llm import decontaminate, mixing, quality, simhash, tokenfiles
 from partstock.llm.common import shared_dir, table
-from partstock.llm.queries import WEIGHTS
+from partstock.llm.queries import BUDGET, WEIGHTS
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,12 +39,13 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def to_target_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, repeated to reach the target weights; one that is read
-    twice has two rows."""
-    key = F.xxhash64("doc_id", "text")
-    chosen = mixing.mixed(mixing.with_tree(docs.withColumn("doc_id", key)), WEIGHTS).groupBy(F.col("doc_id").alias("_key")).agg(F.max("copies").alias("copies"))
+    """All documents, some repeated, as near to the target weights as the budget
+    allows; one that is read twice has two rows."""
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    chosen = mixing.mixed(mixing.with_tree(keyed.withColumn("doc_id", F.col("_key"))), WEIGHTS, **BUDGET)
+    copies = chosen.groupBy(F.col("doc_id").alias("_key")).agg(F.max("copies").alias("copies"))
     times = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return docs.withColumn("_key", key).join(chosen, "_key").select(*docs.columns, times.alias("_pass")).drop("_pass")
+    return keyed.join(copies, "_key").select(*docs.columns, times.alias("_pass")).drop("_pass")
 
 
 def to_token_files(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
