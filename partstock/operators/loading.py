@@ -96,6 +96,12 @@ def _keyed_units(cleaned: DataFrame, key: str, pre_reason: Column, collation: st
     return flagged.withColumn(REASON, reason).drop("_pre", "_key", "_first", COPY, COPIES)
 
 
+def rekeyed_units(units: DataFrame, key: str) -> DataFrame:
+    """Units of several loads as one load's: the first accepted row of each key wins."""
+    pre = F.when(F.col(REASON) != DUPLICATE_KEY, F.col(REASON))
+    return _keyed_units(collapse_copies(units.withColumn(REASON, pre)), key, F.col(REASON)).select(units.columns)
+
+
 def product_units(sheet: DataFrame, collation: str | None = None) -> DataFrame:
     """Product master rows, cleaned and typed, keyed by part number."""
     cols = list(PRODUCT_SHEET.columns)
@@ -252,6 +258,11 @@ def finish_shipments(merged: DataFrame) -> DataFrame:
     )
 
 
+def shipments_of(partials: DataFrame) -> DataFrame:
+    """Shipment units from partial aggregates, such as those of single workbooks."""
+    return finish_shipments(merge_partials(partials, ["part_no", "eta"]))
+
+
 def merge_shipments(rows: DataFrame) -> DataFrame:
     """One unit per (part number, arrival day), NULL forming its own group.
 

@@ -36,6 +36,11 @@ def reject_table(table: str) -> str:
     return f"rejects_{table}"
 
 
+def given(table: str) -> str:
+    """The published name of what each workbook gave to a table."""
+    return f"given_{table}"
+
+
 def write_tables(spark: SparkSession, units: dict[str, DataFrame], run: str) -> tuple[dict[str, DataFrame], dict[str, str]]:
     """Write the units, table and rejects of each load into a run folder, all
     loads at the same time; returns the staged units and the paths to publish."""
@@ -68,8 +73,10 @@ def refresh(
     audit_path = f"{run}/{AUDIT}"
     L.audit(staged).coalesce(1).write.mode("errorifexists").parquet(audit_path)
     published[AUDIT] = audit_path
+    # Tables loaded from extracts can't be merged with workbooks.
+    published.update({given(t): None for t in chosen})
     ts.publish(published)
-    return spark.read.parquet(audit_path), published
+    return spark.read.parquet(audit_path), {name: path for name, path in published.items() if path}
 
 
 def refresh_all(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,26 +94,35 @@ def refresh_selected(
     return refresh(spark, tables_dir, tables, output_dir)[0]
 
 
-def workbook_refresh(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace all four tables with what a set of workbooks holds.
-
-    ``workbooks`` has one file a row (``path``, ``content``).  Returns, per
-    file and feeding sheet, its rows, unused columns, and the units that were
-    accepted and rejected; a merged shipment counts where its first row lies.
-    A workbook that can't be read fails the run before anything is published.
-    """
-    ts = TableSet(spark, tables_root(spark, output_dir))
-    run = ts.new_run()
+def workbook_rows(books: DataFrame, run: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Decode workbooks (``path``, ``content``) into a run folder, once; returns
+    all their rows, headers included, and each table's sheet rows."""
     columns = {sheet: SHEET_OF[t].columns for sheet, t in FEEDS.items()}
-    read_feeds(spark.read.parquet(table_path(tables_dir, "workbooks")), columns).write.parquet(f"{run}/_sheets")
-    rows = spark.read.parquet(f"{run}/_sheets")
+    read_feeds(books, columns).write.parquet(f"{run}/_sheets")
+    rows = books.sparkSession.read.parquet(f"{run}/_sheets")
 
     def sheet_rows(sheet: str) -> DataFrame:
         return rows.filter((F.col("sheet") == sheet) & F.col("unmapped").isNull()).select(
             F.col("path").alias("_src_file"), "_src_row", F.lit(None).cast("timestamp_ntz").alias("_src_time"),
             *[F.col("cells")[c].alias(c) for c in columns[sheet]])
 
-    staged, published = write_tables(spark, {t: units_of(sheet_rows(sheet), t) for sheet, t in FEEDS.items()}, run)
+    return rows, {t: sheet_rows(sheet) for sheet, t in FEEDS.items()}
+
+
+def load_workbooks(spark: SparkSession, books: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Replace all four tables with what ``books`` (``path``, ``content``) hold.
+
+    Returns, per file and feeding sheet, its rows, unused columns, and the units
+    that were accepted and rejected; a merged shipment counts where its first row
+    lies.  A workbook that can't be read fails the run before anything is
+    published.  What each workbook gave is kept, so that others can be merged in.
+    """
+    ts = TableSet(spark, tables_root(spark, output_dir))
+    run = ts.new_run()
+    rows, sheets = workbook_rows(books, run)
+    L.shipment_partials(L.shipment_rows(sheets["shipments"]), ["_src_file", "part_no", "eta"]).write.parquet(f"{run}/_parts")
+    units = {t: L.shipments_of(spark.read.parquet(f"{run}/_parts")) if t == "shipments" else units_of(sheet, t) for t, sheet in sheets.items()}
+    staged, published = write_tables(spark, units, run)
     none = F.lit(0)
     counts = rows.select(
         "path", F.element_at(F.create_map(*[F.lit(x) for pair in FEEDS.items() for x in pair]), F.col("sheet")).alias("source_table"),
@@ -120,10 +136,16 @@ def workbook_refresh(spark: SparkSession, tables_dir: str, output_dir: str | Non
     counted = counts.groupBy("path", "source_table").agg(*[F.sum(c).alias(c) for c in ("rows", "unmapped", "accepted", "rejected")])
     counted.write.parquet(f"{run}/{WORKBOOK_AUDIT}")
     L.audit(staged).coalesce(1).write.parquet(f"{run}/{AUDIT}")
-    ts.publish(published | {name: f"{run}/{name}" for name in (AUDIT, WORKBOOK_AUDIT)})
+    ts.publish(published | {name: f"{run}/{name}" for name in (AUDIT, WORKBOOK_AUDIT)} | {
+        given("shipments"): f"{run}/_parts", **{given(t): f"{run}/_units/{t}" for t in ("products", "installers")}})
     return spark.read.parquet(f"{run}/{WORKBOOK_AUDIT}")
 
 
+def workbook_refresh(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the folder's ``workbooks``, one file a row, as :func:`load_workbooks` does."""
+    return load_workbooks(spark, spark.read.parquet(table_path(tables_dir, "workbooks")), output_dir)
+
+
 def published_table(spark: SparkSession, name: str, output_dir: str | None = None) -> DataFrame:
     """Read a published table (``products``, ``rejects_orders``, ``audit``, ...)."""
     return TableSet(spark, tables_root(spark, output_dir)).read(name)
@@ -131,11 +153,10 @@ def published_table(spark: SparkSession, name: str, output_dir: str | None = Non
 
 def published_rejects(spark: SparkSession, output_dir: str | None = None) -> DataFrame:
     """All published rejects as one quarantine table."""
-    ts = TableSet(spark, tables_root(spark, output_dir))
-    current = ts.current()
+    snapshot = TableSet(spark, tables_root(spark, output_dir)).snapshot()
     out = None
     for t in TABLES:
-        if reject_table(t) in current:
-            r = spark.read.parquet(current[reject_table(t)])
+        if reject_table(t) in snapshot.state["tables"]:
+            r = snapshot.read(reject_table(t))
             out = r if out is None else out.unionByName(r)
     return out
