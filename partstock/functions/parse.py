@@ -60,6 +60,12 @@ def parse_quantity(col: Column | str) -> Column:
     return F.when(c.rlike(NUMBER_PATTERN), c.try_cast(QTY_DECIMAL))
 
 
+def parse_decimal(col: Column | str, kind: str) -> Column:
+    """Number rule as a decimal type, rounded half away from zero; NULL if it doesn't fit."""
+    c = _c(col)
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast(kind))
+
+
 def parse_int(col: Column | str) -> Column:
     """Integer rule: sign and digits that fit a 32-bit integer, else NULL."""
     c = _c(col)

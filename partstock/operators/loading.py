@@ -18,6 +18,8 @@ once per row.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,18 +104,23 @@ def rekeyed_units(units: DataFrame, key: str) -> DataFrame:
     return _keyed_units(collapse_copies(units.withColumn(REASON, pre)), key, F.col(REASON)).select(units.columns)
 
 
-def product_units(sheet: DataFrame, collation: str | None = None) -> DataFrame:
-    """Product master rows, cleaned and typed, keyed by part number."""
+def product_units(sheet: DataFrame, collation: str | None = None, decimals: Mapping[str, str] | None = None) -> DataFrame:
+    """Product master rows, cleaned and typed, keyed by part number.
+
+    ``decimals`` gives number columns a decimal type; their values may then have
+    fractions, which are rounded half away from zero.
+    """
     cols = list(PRODUCT_SHEET.columns)
     cleaned = collapse_copies(clean_strings(sheet, cols))
+    typed = {c: parse.parse_int(c) for c in PRODUCT_INT_COLUMNS} | {c: parse.parse_decimal(c, kind) for c, kind in (decimals or {}).items()}
     pre = _first_reason(
         (F.col("part_no").isNull(), NULL_KEY),
         (any_longer_than(cols, MAX_TEXT), TOO_LONG),
-        (_any([parse.bad_int(c) for c in PRODUCT_INT_COLUMNS]), BAD_TYPE),
+        (_any([F.col(c).isNotNull() & value.isNull() for c, value in typed.items()]), BAD_TYPE),
     )
     units = _keyed_units(cleaned, "part_no", pre, collation)
     return units.select(
-        *[parse.parse_int(c).alias(c) if c in PRODUCT_INT_COLUMNS else F.col(c) for c in PRODUCT_COLUMNS],
+        *[typed[c].alias(c) if c in typed else F.col(c) for c in PRODUCT_COLUMNS],
         REASON,
     )
 

@@ -1,4 +1,4 @@
-"""Exports of the order summary view.
+"""Exports of the order summary view, and of any view stored with the loaded tables.
 
 The view's columns are not fixed; six named date columns are typed when
 present (names matched exactly, case included) and every other column
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from partstock.functions import parse
 from partstock.functions.text import clean
 from partstock.plans import sqltext as Q
-from partstock.plans.refresh import refresh
+from partstock.plans.loads import ORDER_LOAD_SQL, PRODUCT_LOAD_SQL
+from partstock.plans.refresh import refresh, tables_root
 from partstock.sources import sheets as S
-from partstock.sources.store import write_stamped
+from partstock.sources.store import TableSet, write_stamped
 
 # Date columns of the summary view, spelled exactly as the view spells them.
 SUMMARY_DATE_COLUMNS = (
@@ -29,11 +30,25 @@ SUMMARY_DATE_COLUMNS = (
 )
 
 
+#: Views that a first export stores; from then on the stored ones count.
+VIEWS = {
+    "order_summary": """
+SELECT o.order_line_id, o.estimate_no, o.part_no, o.site_name, o.customer_code, o.qty, o.status, o.order_date,
+       o.actual_ship_date AS actual_shipment_date, o.estimated_ship_date AS estimated_shipment_date, o.delivery_date,
+       o.desired_delivery AS Desired_delivery_Date,
+       CASE WHEN unix_date(o.order_date) + CAST(p.lead_time AS BIGINT)
+                 BETWEEN unix_date(DATE '0001-01-01') AND unix_date(DATE '9999-12-31')
+            THEN date_from_unix_date(try_cast(unix_date(o.order_date) + CAST(p.lead_time AS BIGINT) AS INT)) END AS standard_delivery_time
+FROM {orders} o LEFT JOIN {products} p ON o.part_no = p.part_no
+""",
+}
+
+
 def type_summary(view: DataFrame, date_columns: tuple[str, ...] = SUMMARY_DATE_COLUMNS) -> DataFrame:
     """Type the named date columns that are present; keep column order."""
     names = set(date_columns)
     return view.select(
-        *[parse.parse_date(clean(c)).alias(c) if c in names else F.col(f"`{c}`") for c in view.columns]
+        *[parse.parse_date(clean(c)).alias(c) if c in names and kind == "string" else F.col(f"`{c}`") for c, kind in view.dtypes]
     )
 
 
@@ -61,6 +76,22 @@ def summary_export(spark: SparkSession, tables_dir: str, output_dir: str | None
     return export_summary(spark, tables_dir, output_dir)[0]
 
 
+def export_view(spark: SparkSession, view: str = "order_summary", output_dir: str | None = None) -> DataFrame:
+    """Export a view stored with the loaded tables; returns its typed rows."""
+    tables = TableSet(spark, tables_root(spark, output_dir))
+    if view in VIEWS and view not in tables.snapshot().state["views"]:
+        tables.publish({}, views={view: VIEWS[view]})
+    typed = type_summary(tables.snapshot().view(view))
+    write_stamped(display_dates(typed), view, (output_dir + "/exports") if output_dir else None, fmt="csv")
+    return typed
+
+
+def loaded_view_export(spark: SparkSession, tables_dir: str, view: str = "order_summary", output_dir: str | None = None) -> DataFrame:
+    """Load order lines and the product master, then export a view over them by name."""
+    refresh(spark, tables_dir, ("orders", "products"), output_dir)
+    return export_view(spark, view, output_dir)
+
+
 def refresh_and_export(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Full refresh, published first; only then the summary export.
 
@@ -85,3 +116,13 @@ SUMMARY_EXPORT_SQL = (
     )
     + " FROM summary_view"
 )
+
+LOADED_VIEW_EXPORT_SQL = f"""
+SELECT o.order_line_id, o.estimate_no, o.part_no, o.site_name, o.customer_code, o.qty, o.status, o.order_date,
+       o.actual_ship_date AS actual_shipment_date, o.estimated_ship_date AS estimated_shipment_date, o.delivery_date,
+       {Q.date("o.desired_delivery")} AS "Desired_delivery_Date",
+       CASE WHEN date_diff('day', DATE '1970-01-01', o.order_date) + CAST(p.lead_time AS BIGINT)
+                 BETWEEN date_diff('day', DATE '1970-01-01', DATE '0001-01-01') AND date_diff('day', DATE '1970-01-01', DATE '9999-12-31')
+            THEN o.order_date + p.lead_time END AS standard_delivery_time
+FROM ({ORDER_LOAD_SQL}) o LEFT JOIN ({PRODUCT_LOAD_SQL}) p ON o.part_no = p.part_no
+"""

@@ -95,26 +95,34 @@ _O_COLS = list(S.ORDER_SHEET.columns)
 _I_COLS = list(S.INSTALLER_SHEET.columns)
 _S_COLS = list(S.SHIPMENT_SHEET.columns)
 
-_PRODUCT_UNITS_SQL = f"""
+
+def product_units_sql(decimals: dict[str, str] | None = None) -> str:
+    """SQL of the product master's units; ``decimals`` gives number columns a decimal type."""
+    typed = {c: Q.decimal("r." + c, decimals[c]) if c in (decimals or {}) else Q.integer("r." + c) for c in L.PRODUCT_INT_COLUMNS}
+    wrong = " OR ".join(f"({c} IS NOT NULL AND {typed[c].replace('r.' + c, c)} IS NULL)" for c in typed)
+    return f"""
 WITH c AS (
   SELECT DISTINCT _src_file, _src_row, {", ".join(f"{Q.clean(c)} AS {c}" for c in _P_COLS)}
   FROM product_sheet),
 r AS (
   SELECT *, CASE WHEN part_no IS NULL THEN 'null_key'
                  WHEN {Q.too_long(_P_COLS)} THEN 'too_long'
-                 WHEN {" OR ".join(Q.bad_int(c) for c in L.PRODUCT_INT_COLUMNS)} THEN 'bad_type' END AS pre
+                 WHEN {wrong} THEN 'bad_type' END AS pre
   FROM c),
 w AS (
   SELECT _src_file, _src_row, row_number() OVER (PARTITION BY part_no ORDER BY _src_file, _src_row) AS rn
   FROM r WHERE pre IS NULL),
 raw AS (
   SELECT _src_file, _src_row, row_number() OVER (PARTITION BY _src_file, _src_row) AS copy FROM product_sheet)
-SELECT {", ".join(f"{Q.integer('r.' + c)} AS {c}" if c in L.PRODUCT_INT_COLUMNS else f"r.{c}" for c in _P_COLS)},
+SELECT {", ".join(f"{typed[c]} AS {c}" if c in typed else f"r.{c}" for c in _P_COLS)},
        r._src_file, r._src_row,
        CASE WHEN r.pre IS NOT NULL THEN r.pre WHEN w.rn = 1 AND raw.copy = 1 THEN NULL ELSE 'duplicate_key' END AS reason
 FROM raw JOIN r USING (_src_file, _src_row) LEFT JOIN w USING (_src_file, _src_row)
 """
 
+
+_PRODUCT_UNITS_SQL = product_units_sql()
+
 PRODUCT_LOAD_SQL = f"""
 SELECT {", ".join(L.PRODUCT_COLUMNS)} FROM ({_PRODUCT_UNITS_SQL}) u WHERE reason IS NULL
 """

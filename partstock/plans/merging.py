@@ -14,6 +14,9 @@ published them meanwhile.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,6 +73,22 @@ def merged_orders(snapshot: Snapshot, sheet: DataFrame, paths: DataFrame, run: s
     return folders, found.withColumns({c: F.col(c) + others for c in ("before", "after")})
 
 
+def merged_keys(snapshot: Snapshot, table: str, sheet: DataFrame, paths: DataFrame, run: str) -> tuple[dict[str, str | list[str]], DataFrame]:
+    """Settle a keyed table again from what all workbooks gave to it."""
+    spark, name = snapshot.spark, given(table)
+    new = L.shipment_partials(L.shipment_rows(sheet), ["_src_file", "part_no", "eta"]) if table == "shipments" else units_of(sheet, table)
+    new.write.parquet(f"{run}/{name}")
+    folders = [*kept_folders(snapshot, name, paths, run), f"{run}/{name}"]
+    whole = spark.read.parquet(*folders)
+    units = L.shipments_of(whole) if table == "shipments" else L.rekeyed_units(whole, KEYS[table])
+    units.write.parquet(f"{run}/_units/{table}")
+    units = spark.read.parquet(f"{run}/_units/{table}")
+    table_from_units(units, table).write.parquet(f"{run}/{table}")
+    L.rejects(units, table).write.parquet(f"{run}/{reject_table(table)}")
+    published = {name: folders, **{t: f"{run}/{t}" for t in (table, reject_table(table))}}
+    return published, changes(snapshot.read(table), spark.read.parquet(f"{run}/{table}"), KEYS[table])
+
+
 def merge_workbooks(spark: SparkSession, books: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Merge ``books`` (``path``, ``content``) into the published tables.
 
@@ -82,25 +101,18 @@ def merge_workbooks(spark: SparkSession, books: DataFrame, output_dir: str | Non
         raise ValueError("the published tables weren't loaded from workbooks; load those first")
     _, sheets = workbook_rows(books, run)
     paths = books.select(F.col("path").alias("_src_file")).distinct()
-    partials = L.shipment_partials(L.shipment_rows(sheets["shipments"]), ["_src_file", "part_no", "eta"])
-    published, found = merged_orders(snapshot, sheets["orders"], paths, run)
-    counted = {"orders": found}
-    for t in ("products", "shipments", "installers"):
-        (partials if t == "shipments" else units_of(sheets[t], t)).write.parquet(f"{run}/{given(t)}")
-        published[given(t)] = [*kept_folders(snapshot, given(t), paths, run), f"{run}/{given(t)}"]
-        whole = spark.read.parquet(*published[given(t)])
-        units = L.shipments_of(whole) if t == "shipments" else L.rekeyed_units(whole, KEYS[t])
-        units.write.parquet(f"{run}/_units/{t}")
-        units = spark.read.parquet(f"{run}/_units/{t}")
-        table_from_units(units, t).write.parquet(f"{run}/{t}")
-        L.rejects(units, t).write.parquet(f"{run}/{reject_table(t)}")
-        published |= {name: f"{run}/{name}" for name in (t, reject_table(t))}
-        counted[t] = changes(snapshot.read(t), spark.read.parquet(f"{run}/{t}"), KEYS[t])
+
+    def merged(table: str) -> tuple[dict[str, str | list[str]], DataFrame]:
+        return merged_orders(snapshot, sheets[table], paths, run) if table == "orders" else merged_keys(snapshot, table, sheets[table], paths, run)
+
+    with ThreadPoolExecutor(len(TABLES)) as pool:
+        done = dict(zip(TABLES, pool.map(inheritable_thread_target(spark)(merged), TABLES)))
     report = None
-    for t in TABLES:
-        rows = counted[t].select(F.lit(t).alias("source_table"), *[F.col(c).cast("long").alias(c) for c in CHANGES])
+    for t, (_, found) in done.items():
+        rows = found.select(F.lit(t).alias("source_table"), *[F.col(c).cast("long").alias(c) for c in CHANGES])
         report = rows if report is None else report.unionByName(rows)
     report.coalesce(1).write.parquet(f"{run}/merge")
+    published = {name: folders for tables, _ in done.values() for name, folders in tables.items()}
     # The audits told of the load before.
     ts.publish(published | {AUDIT: None, WORKBOOK_AUDIT: None, "merge": f"{run}/merge"}, built_on=snapshot)
     return spark.read.parquet(f"{run}/merge")

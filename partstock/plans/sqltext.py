@@ -106,6 +106,11 @@ def quantity(expr: str) -> str:
     )
 
 
+def decimal(expr: str, kind: str) -> str:
+    """SQL for the number rule as a decimal type, rounded half away from zero."""
+    return f"(CASE WHEN regexp_full_match({expr}, '[+-]?[0-9]+(\\.[0-9]+)?') THEN try_cast({expr} AS {kind}) END)"
+
+
 def utf16_length(expr: str) -> str:
     """SQL for the length in UTF-16 code units."""
     return f"(length({expr}) + length(regexp_replace({expr}, '[^\\x{{10000}}-\\x{{10ffff}}]', '', 'g')))"
