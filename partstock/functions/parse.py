@@ -26,7 +26,8 @@ NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 # Exact decimal used to add up fractional quantities before truncating.
-QTY_DECIMAL = "decimal(38,10)"
+QTY_SCALE = 18
+QTY_DECIMAL = f"decimal(38,{QTY_SCALE})"
 
 
 def _c(col: Column | str) -> Column:
@@ -55,9 +56,21 @@ def parse_number(col: Column | str) -> Column:
 
 
 def parse_quantity(col: Column | str) -> Column:
-    """Number rule as an exact decimal, for sums that are truncated afterwards."""
+    """Number rule as an exact decimal, for sums that are truncated afterwards.
+
+    Digits beyond its scale are cut off, never rounded up.
+    """
     c = _c(col)
-    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast(QTY_DECIMAL))
+    cut = F.when(F.length(c) > QTY_SCALE + 1, F.regexp_replace(c, rf"(\.[0-9]{{{QTY_SCALE}}})[0-9]+$", "$1")).otherwise(c)
+    return F.when(c.rlike(NUMBER_PATTERN), cut.try_cast(QTY_DECIMAL))
+
+
+def truncated(quantity: Column) -> Column:
+    """An exact decimal cut to a whole number; NULL if it doesn't fit a 32-bit integer.
+
+    A plain cast goes through a double, which may round up.
+    """
+    return F.when(quantity < 0, F.ceil(quantity)).otherwise(F.floor(quantity)).try_cast("int")
 
 
 def parse_decimal(col: Column | str, kind: str) -> Column:

@@ -175,7 +175,7 @@ def order_units(sheet: DataFrame, with_ids: bool = True) -> DataFrame:
 def shipment_rows(sheet: DataFrame) -> DataFrame:
     """Shipment sheet rows cleaned and typed, before merging.
 
-    Adds ``_qty`` (exact decimal), ``_long`` (a text value is too long) and
+    Adds ``_qty`` (exact decimal), ``_unfit`` (a number too large for that) and
     ``_pos`` (source position).  A missing ETA year is taken from the ETA.
     """
     cleaned = clean_strings(sheet, list(SHIPMENT_SHEET.columns))
@@ -185,15 +185,11 @@ def shipment_rows(sheet: DataFrame) -> DataFrame:
         "_src_time",
         *[parse.parse_date(c).alias(c) if c in SHIPMENT_DATE_COLUMNS else F.col(c) for c in SHIPMENT_SHEET.columns],
         parse.parse_quantity("qty").alias("_qty"),
+        F.coalesce(F.col("qty").rlike(parse.NUMBER_PATTERN) & parse.parse_quantity("qty").isNull(), F.lit(False)).alias("_unfit"),
     )
     return typed.withColumn(
         "eta_year", F.coalesce(F.col("eta_year"), F.date_format("eta", "yyyy"))
-    ).withColumns(
-        {
-            "_long": any_longer_than(list(SHIPMENT_TEXT_COLUMNS), MAX_TEXT),
-            "_pos": F.struct("_src_file", "_src_row"),
-        }
-    )
+    ).withColumn("_pos", F.struct("_src_file", "_src_row"))
 
 
 def shipment_key(part_no: Column, eta: Column) -> Column:
@@ -211,14 +207,19 @@ def first_non_null(c: str, pos: str = "_pos") -> Column:
     return F.min(F.when(F.col(c).isNotNull(), F.struct(F.col(pos).alias("p"), F.col(c).alias("v"))))
 
 
+def unfit(sums: str) -> Column:
+    """True for groups with a number, or a sum of them, that is too large to add up."""
+    return F.max("_unfit") | ((F.count(sums) > 0) & F.try_sum(sums).isNull())
+
+
 _SHIPMENT_OTHERS = [c for c in SHIPMENT_COLUMNS if c not in ("shipment_key", "part_no", "eta", "qty")]
 
 
 def shipment_partials(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Mergeable per-group shipment aggregates over sheet rows grouped by ``keys``."""
     return rows.groupBy(*keys).agg(
-        F.sum("_qty").alias("_qty_sum"),
-        F.max("_long").alias("_long"),
+        F.try_sum("_qty").alias("_qty_sum"),
+        unfit("_qty").alias("_unfit"),
         F.min("_pos").alias("_first_pos"),
         F.count(F.lit(1)).alias("_rows"),
         *[first_non_null(c).alias(f"_f_{c}") for c in _SHIPMENT_OTHERS],
@@ -228,8 +229,8 @@ def shipment_partials(rows: DataFrame, keys: list[str]) -> DataFrame:
 def merge_partials(partials: DataFrame, keys: list[str], extra: list[Column] | None = None) -> DataFrame:
     """Merge :func:`shipment_partials` results to coarser ``keys``."""
     return partials.groupBy(*keys).agg(
-        F.sum("_qty_sum").alias("_qty_sum"),
-        F.max("_long").alias("_long"),
+        F.try_sum("_qty_sum").alias("_qty_sum"),
+        unfit("_qty_sum").alias("_unfit"),
         F.min("_first_pos").alias("_first_pos"),
         F.sum("_rows").alias("_rows"),
         *[F.min(f"_f_{c}").alias(f"_f_{c}") for c in _SHIPMENT_OTHERS],
@@ -241,13 +242,14 @@ def finish_shipments(merged: DataFrame) -> DataFrame:
     """Shipment units from per-(part, arrival day) aggregates.
 
     Quantities are truncated toward zero (0 when all are NULL) and the key is
-    built; a group holding any over-long text is rejected as a whole, and so
+    built; a group is rejected if a text that it keeps is too long, and so
     is one whose quantity doesn't fit a 32-bit integer.
     """
-    qty = F.coalesce(F.col("_qty_sum"), F.lit(0).cast(parse.QTY_DECIMAL)).try_cast("int")
+    qty = F.when(~F.col("_unfit"), parse.truncated(F.coalesce(F.col("_qty_sum"), F.lit(0).cast(parse.QTY_DECIMAL))))
     key = shipment_key(F.col("part_no"), F.col("eta"))
-    known = {"part_no", "eta", "_qty_sum", "_long", "_first_pos", "_rows", *[f"_f_{c}" for c in _SHIPMENT_OTHERS]}
+    known = {"part_no", "eta", "_qty_sum", "_unfit", "_first_pos", "_rows", *[f"_f_{c}" for c in _SHIPMENT_OTHERS]}
     passthrough = [c for c in merged.columns if c not in known]
+    long = _any([longer_than(F.col(f"_f_{c}.v"), MAX_TEXT) for c in SHIPMENT_TEXT_COLUMNS if c != "part_no"] + [longer_than(key, MAX_TEXT)])
     return merged.select(
         key.alias("shipment_key"),
         *[
@@ -259,7 +261,7 @@ def finish_shipments(merged: DataFrame) -> DataFrame:
         ],
         F.col("_first_pos._src_file").alias("_src_file"),
         F.col("_first_pos._src_row").alias("_src_row"),
-        F.when(F.col("_long") | longer_than(key, MAX_TEXT), F.lit(TOO_LONG)).when(qty.isNull(), F.lit(BAD_TYPE)).alias(REASON),
+        F.when(long, F.lit(TOO_LONG)).when(qty.isNull(), F.lit(BAD_TYPE)).alias(REASON),
         F.col("_rows").alias("source_rows"),
         *passthrough,
     )

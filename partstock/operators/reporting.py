@@ -45,18 +45,22 @@ def resolve_parts(products: DataFrame, aliases: DataFrame, excluded: DataFrame)
 
 def reported_parts(resolution: DataFrame) -> DataFrame:
     """One row per reported part: summed opening, earliest member position and
-    the part's own model, which it keeps when it is excluded itself."""
-    member = F.col("reported_part").isNotNull()
-    own = F.col("reported_part").isNull() | (F.col("reported_part") == F.col("part_no"))
+    the part's own model, which it keeps when it is excluded itself or
+    reports as another part."""
+    as_member = F.struct(F.col("reported_part").alias("part"), F.col("opening_stock").alias("stock"),
+                         F.struct("_src_file", "_src_row").alias("pos"), F.lit(None).cast("string").alias("model"))
+    as_itself = F.struct(F.col("part_no").alias("part"), F.lit(None).cast("int").alias("stock"),
+                         F.lit(None).cast("struct<_src_file: string, _src_row: bigint>").alias("pos"), F.col("model").alias("model"))
     return (
-        resolution.groupBy(F.coalesce("reported_part", "part_no").alias("_part"))
+        resolution.select(F.inline(F.array(as_member, as_itself)))
+        .filter("part is not null")
+        .groupBy(F.col("part").alias("part_no"))
         .agg(
-            F.coalesce(F.sum(F.when(member, F.col("opening_stock"))), F.lit(0)).cast("long").alias("opening"),
-            F.min(F.when(member, F.struct("_src_file", "_src_row"))).alias("_pos"),
-            F.max(F.when(own, F.col("model"))).alias("model"),
+            F.coalesce(F.sum("stock"), F.lit(0)).cast("long").alias("opening"),
+            F.min("pos").alias("_pos"),
+            F.max("model").alias("model"),
         )
         .filter(F.col("_pos").isNotNull())
-        .withColumnRenamed("_part", "part_no")
     )
 
 

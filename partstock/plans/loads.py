@@ -179,12 +179,11 @@ _SHIPMENT_UNITS_SQL = f"""
 WITH t AS ({SHIPMENT_TYPED_SQL}),
 r AS (
   SELECT * REPLACE (coalesce(eta_year, strftime(eta, '%Y')) AS eta_year),
-         {Q.quantity("qty")} AS q,
-         {Q.too_long(list(L.SHIPMENT_TEXT_COLUMNS))} AS long
+         {Q.quantity("qty")} AS q
   FROM t),
 g AS (
   SELECT part_no, eta,
-         coalesce(sum(q), 0) AS qsum, bool_or(long) AS long,
+         coalesce(sum(q), 0) AS qsum,
          arg_min(_src_file, struct_pack(f := _src_file, r := _src_row)) AS _src_file,
          min(struct_pack(f := _src_file, r := _src_row)).r AS _src_row,
          {", ".join(f"first({c} ORDER BY _src_file, _src_row) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in L.SHIPMENT_COLUMNS if c not in ("shipment_key", "part_no", "eta", "qty"))}
@@ -192,7 +191,7 @@ g AS (
 SELECT coalesce(part_no, 'nan') || coalesce(strftime(eta, '%Y-%m-%d'), 'NaT') AS shipment_key,
        po_date, item, po_no, part_no, CAST(trunc(qsum) AS INTEGER) AS qty, ex_factory_date, etd, eta, original_eta,
        ship_method, eta_year, status, _src_file, _src_row,
-       CASE WHEN long OR length(coalesce(part_no, 'nan') || coalesce(strftime(eta, '%Y-%m-%d'), 'NaT')) > 255
+       CASE WHEN {Q.too_long(list(L.SHIPMENT_TEXT_COLUMNS))} OR length(coalesce(part_no, 'nan') || coalesce(strftime(eta, '%Y-%m-%d'), 'NaT')) > 255
             THEN 'too_long' END AS reason
 FROM g
 """

@@ -190,6 +190,32 @@ def test_shipment_group_with_long_text_is_rejected(spark):
     assert [(u.shipment_key, u.reason, u._src_row) for u in units] == [("P2025-03-01", "too_long", 1)]
 
 
+def test_only_kept_shipment_texts_count(spark):
+    rows = [
+        {"_src_row": 1, "part_no": "P", "eta": "2025-03-01", "qty": "1", "item": "short"},
+        {"_src_row": 2, "part_no": "P", "eta": "2025-03-01", "qty": "1", "item": "x" * 256},
+    ]
+    units = L.shipment_units(sheet(spark, SHIPMENT_SHEET, rows)).collect()
+    assert [(u.item, u.qty, u.reason) for u in units] == [("short", 2, None)]
+
+
+def test_no_quantity_stops_a_load_or_is_lost(spark):
+    given = {"A": ["9" * 30], "B": ["9" * 28] * 2, "C": ["0.99999999999"], "D": ["2147483648"], "E": ["2147483647.9"], "F": ["1" + "0" * 19] * 30, "G": ["junk"],
+             "H": ["0.5000000000000000000", "0.4999999999999999999"]}
+    rows = [{"_src_row": k, "part_no": p, "qty": q} for p, qs in given.items() for k, q in enumerate(qs)]
+    units = {u.part_no: (u.qty, u.reason) for u in L.shipment_units(sheet(spark, SHIPMENT_SHEET, rows)).collect()}
+    bad = (None, "bad_type")
+    assert units == {"A": bad, "B": bad, "C": (0, None), "D": bad, "E": (2147483647, None), "F": bad, "G": (0, None), "H": (0, None)}
+
+
+def test_model_of_a_part_that_is_an_alias_itself(spark):
+    products = spark.createDataFrame([("A", 1, "MA", "m", 2), ("B", 2, "MB", "m", 3), ("C", 4, "MC", "m", 4)],
+                                     "part_no string, opening_stock int, model string, _src_file string, _src_row long")
+    aliases = spark.createDataFrame([("A", "B"), ("B", "C")], "alias string, part_no string")
+    parts = rep.reported_parts(rep.resolve_parts(products, aliases, spark.createDataFrame([], "part_no string")))
+    assert {(r.part_no, r.opening, r.model) for r in parts.collect()} == {("B", 1, "MB"), ("C", 6, "MC")}
+
+
 def test_first_non_null_mixes_rows(spark):
     rows = [
         {"_src_file": "b.xlsx", "_src_row": 1, "part_no": "P", "eta": "2025-03-01", "item": "late file"},

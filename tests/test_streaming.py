@@ -94,6 +94,9 @@ SHIP_BOOKS = [
     ("inbound/c.xlsx", T + dt.timedelta(days=10), [
         {"_src_row": 2, "part_no": "P2", "eta": "2025/6/11", "qty": "2.6", "status": "cancel", "po_no": "PO9"},
         {"_src_row": 3, "part_no": "P3", "eta": "2025-06-12", "qty": "1", "item": "y" * 300},
+        {"_src_row": 4, "part_no": "nan", "eta": "2025-06-12", "qty": "3"},
+        {"_src_row": 5, "eta": "2025-06-12", "qty": "4"},
+        {"_src_row": 6, "part_no": "P2", "eta": "2025-06-20", "qty": "9" * 25},
     ]),
     # A late workbook whose rows come first in source order (made up for the test).
     ("inbound/a.xlsx", T + dt.timedelta(days=20), [
@@ -111,12 +114,12 @@ def test_shipment_upsert_equals_load(spark):
     ingest.upsert_shipments(spark, f"{root}/landing", f"{root}/out", ckpt)
 
     units = L.shipment_units(as_sheet(spark, SHIPMENT_SHEET, SHIP_BOOKS))
-    got = sorted(tuple(r) for r in ingest.upserted_shipments(spark, f"{root}/out").collect())
-    assert got == sorted(tuple(r) for r in L.accepted(units, L.SHIPMENT_COLUMNS).collect())
+    got = sorted((tuple(r) for r in ingest.upserted_shipments(spark, f"{root}/out").collect()), key=str)
+    assert got == sorted((tuple(r) for r in L.accepted(units, L.SHIPMENT_COLUMNS).collect()), key=str)
     p1 = ingest.upserted_shipments(spark, f"{root}/out").filter(F.col("part_no") == "P1").first()
     assert (p1.qty, p1.item, p1.status) == (11, "from a", "Arrived")
     rejected = ingest.upserted_shipment_rejects(spark, f"{root}/out").collect()
-    assert [(r.source_table, r.reason) for r in rejected] == [("shipments", "too_long")]
+    assert sorted((r.source_table, r.reason) for r in rejected) == [("shipments", "bad_type"), ("shipments", "too_long")]
 
 
 def test_projection_on_arrival_equals_batch(spark):
