@@ -8,17 +8,14 @@ step the walk writes down the word it stands on, and a random bit of that word
 says whether it moves on.  Two passages that differ by a few edits walk in step
 again soon after each edit, so their walks mostly agree place by place.  Each
 repetition draws another walk and hashes a few of its places into one key.
-Windows start at every ``STRIDE``-th word of each text, and items are walked
-from each of their words, so a passage as long as an item gives many windows
-the chance to share a key with it; one is enough.  The passage around it is
-then compared with the whole item, word by word.
-
-A walk may be longer than a short item.  Items of fewer than ``WALKED`` words
-are cut into one more run of words than they may have edits, so one run at least
-is left whole in any passage that holds them; these runs are looked for at every
-word.  Items of fewer than ``LEAST_WORDS`` words must be held word for word, and
-those of fewer than ``PHRASE``, which any text may hold by chance, as a line of
-their own.
+Walks are short and start at every word, of items as of texts, so that a passage as
+long as an item has many chances to share a key with it; one is enough.  The
+passage around it, as long as the item and its edits, is then compared with the
+whole item, word by word.
+
+Items of fewer than ``LEAST_WORDS`` words must be held word for word, and are looked
+for as they are; those of fewer than ``PHRASE``, which any text may hold by
+chance, must be a line of their own.
 
 Letter case is ignored.  NULL and empty texts hold nothing.
 Repeated items and documents are judged each for itself.
@@ -35,32 +32,44 @@ from pyspark.sql import functions as F
 
 from partstock.llm.common import text_groups, word_hashes
 
-#: Words between the starts of two windows.
-STRIDE = 4
 #: Random walks, their steps, and the places of each that make a key.
-WALKS, STEPS, PLACES = 3, 12, 8
-#: Words from which on items are walked, may have edits, and may stand inside a line.
-WALKED, LEAST_WORDS, PHRASE = STRIDE + STEPS - 1, 8, 3
+WALKS, STEPS, PLACES = 4, 6, 5
+#: Different words that a key must hold, lest common words alone make one.
+TOLD_APART = 3
+#: Words from which on items may have edits, and may stand inside a line.
+LEAST_WORDS, PHRASE = 8, 3
+#: Bits of a hash by which most words and keys are ruled out at once.
+MARKED = 22
 #: Items looked for in one pass over the documents, and their bytes at most.
 ITEMS, ITEM_BYTES = 20_000, 1 << 24
 GROUP_BYTES = 1 << 21
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, walk: int, places: np.ndarray, last: np.ndarray | int) -> np.ndarray:
-    """The key of each start: the words that the walk stands on at ``places``.
+def walk_keys(words: np.ndarray, starts: np.ndarray, walk: int, places: np.ndarray, last: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """The key of each start: the words that the walk stands on at ``places``,
+    and on how many different ones it stands there.
 
     A walk that would go beyond its ``last`` word stays on it.
     """
     turned = words * np.uint64(2 * walk + 1)
     turned ^= turned >> np.uint64(32)
-    at, key = starts.copy(), np.zeros(len(starts), np.uint64)
+    at, key, before, kinds = starts.copy(), np.zeros(len(starts), np.uint64), np.full(len(starts), -1), np.zeros(len(starts), np.int8)
     for step in range(int(places[-1]) + 1):
         if step in places:
             key = (key ^ words[at]) * np.uint64(0x94D049BB133111EB)
             key ^= key >> np.uint64(31)
+            kinds += at != before
+            before = at.copy()
         at += ((turned[at] >> np.uint64(step % 64)) & np.uint64(1)).astype(np.int64)
         np.minimum(at, last, out=at)
-    return key
+    return key, kinds
+
+
+def marks(keys: np.ndarray) -> np.ndarray:
+    """A table that tells keys that may be among these from those that aren't."""
+    marked = np.zeros(1 << MARKED, bool)
+    marked[keys >> np.uint64(64 - MARKED)] = True
+    return marked
 
 
 def run_keys(words: np.ndarray, width: int) -> np.ndarray:
@@ -95,19 +104,21 @@ class Items:
         self.sizes = np.array([len(words) for _, words in self.items], np.int64)
         self.most = [min(int(within * n), n - 1) if n >= LEAST_WORDS else 0 for n in self.sizes.tolist()]
         self.walks, self.runs = [], []
-        walked = np.flatnonzero(self.sizes >= WALKED)
+        walked = np.flatnonzero(self.sizes >= LEAST_WORDS)
+        self.starts = marks(np.concatenate([np.zeros(0, np.uint64), *(self.items[k][1] for k in walked)]))
         owner, offset = np.repeat(walked, self.sizes[walked]), np.concatenate([np.zeros(0, np.int64), *map(np.arange, self.sizes[walked])])
         for walk in range(WALKS if len(walked) else 0):
-            places = np.sort(np.random.default_rng(walk).permutation(STEPS)[:PLACES])
-            keys = np.concatenate([walk_keys(words, np.arange(len(words)), walk, places, len(words) - 1) for words in (self.items[k][1] for k in walked)])
+            # The first place is the word the walk starts from.
+            places = np.concatenate([[0], np.sort(1 + np.random.default_rng(walk).permutation(STEPS - 1)[: PLACES - 1])])
+            ends = np.cumsum(self.sizes[walked])
+            keys, kinds = walk_keys(np.concatenate([self.items[k][1] for k in walked]), np.arange(ends[-1]), walk, places, np.repeat(ends, self.sizes[walked]) - 1)
             order = np.argsort(keys, kind="stable")
-            self.walks.append((walk, places, keys[order], owner[order], offset[order]))
+            order = order[kinds[order] >= TOLD_APART]
+            self.walks.append((walk, places, marks(keys[order]), keys[order], owner[order], offset[order]))
         runs: dict[int, list[tuple[int, int, int]]] = {}
-        for k in np.flatnonzero(self.sizes < WALKED).tolist():
-            words, n = self.items[k][1], self.most[k] + 1
-            cuts = [len(words) * j // n for j in range(n + 1)]
-            for start, end in zip(cuts, cuts[1:]):
-                runs.setdefault(end - start, []).append((int(run_keys(words[start:end], end - start)[0]), k, start))
+        for k in np.flatnonzero(self.sizes < LEAST_WORDS).tolist():
+            words = self.items[k][1]
+            runs.setdefault(len(words), []).append((int(run_keys(words, len(words))[0]), k, 0))
         for width, filed in runs.items():
             keys, owner, offset = zip(*sorted(filed))
             self.runs.append((width, np.array(keys, np.uint64), np.array(owner), np.array(offset)))
@@ -115,20 +126,22 @@ class Items:
     def held_by(self, words: np.ndarray, ends: np.ndarray, lines: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """(text, item id, edits, first word) for all items that texts hold.
         ``ends`` has the end of each text in ``words``, ``lines`` the line of each word."""
-        sizes, found = np.diff(ends, prepend=0), []
-        within_text = np.arange(len(words)) - np.repeat(ends - sizes, sizes)
-        until = np.repeat(ends, sizes)
-        starts = np.flatnonzero(within_text % STRIDE == 0)
+        until, found = np.repeat(ends, np.diff(ends, prepend=0)), []
+        starts = np.flatnonzero(self.starts[words >> np.uint64(64 - MARKED)])
 
         def looked_up() -> Iterator[tuple[np.ndarray, ...]]:
-            for walk, *filed in self.walks:
-                yield starts, walk_keys(words, starts, walk, filed[0], until[starts] - 1), *filed[1:]
+            for walk, places, marked, *filed in self.walks:
+                keys, _ = walk_keys(words, starts, walk, places, until[starts] - 1)
+                likely = marked[keys >> np.uint64(64 - MARKED)]
+                yield starts[likely], keys[likely], *filed
             for width, *filed in self.runs:
                 got = run_keys(words, width)
                 whole = np.flatnonzero(np.arange(len(got)) + width <= until[: len(got)])
                 yield whole, got[whole], *filed
 
         for places_, got, keys, owner, offset in looked_up() if len(words) else ():
+            if not len(keys):
+                continue
             low = np.searchsorted(keys, got)
             hit = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == got)
             n = np.searchsorted(keys, got[hit], "right") - low[hit]
@@ -148,7 +161,11 @@ class Items:
                 continue
             seen[text, k] = start + most
             first = max(int(ends[text - 1]) if text else 0, start - most)
-            edits, end = passage_distance(item, words[first : min(int(ends[text]), start + len(item) + 2 * most)])
+            passage = words[first : min(int(ends[text]), start + len(item) + 2 * most)]
+            # Each word that the passage lacks takes an edit.
+            if np.isin(item, passage, invert=True).sum() > most:
+                continue
+            edits, end = passage_distance(item, passage)
             if edits <= most:
                 best[text, k] = min(best.get((text, k), (edits, start)), (edits, max(first, first + end - len(item))))
         for (text, k), (edits, start) in best.items():

@@ -165,6 +165,23 @@ def test_benchmark_items(spark, sf01):
     assert len(want & got) >= 0.98 * len(want) and not any(d >= 900 for d, _ in got)
 
 
+def test_benchmark_items_of_any_length_at_their_edit_limit():
+    """Words changed, inserted and deleted, a fifth in all."""
+    rng = random.Random(7)
+    vocabulary = [f"w{k}" for k in range(3000)]
+    for n in range(8, 61, 4):
+        items = [[rng.choice(vocabulary) for _ in range(n)] for _ in range(100)]
+        texts = []
+        for item in items:
+            w = list(item)
+            for _ in range(n // 5):
+                at = rng.randrange(len(w))
+                w[at : at + rng.choice((0, 1))] = rng.choice(([], [rng.choice(vocabulary)]))
+            texts.append(" ".join([*rng.choices(vocabulary, k=rng.randrange(9)), *w, *rng.choices(vocabulary, k=5)]).encode())
+        found = {(t, i) for t, i, *_ in decontaminate.Items([(k, " ".join(w).encode()) for k, w in enumerate(items)], 0.2).held_by_texts(texts)}
+        assert sum((k, k) in found for k in range(100)) >= 95 and all(t == i for t, i in found), n
+
+
 def test_short_benchmark_items(spark):
     """Exact copies of items of any length are found wherever they stand, and edited ones from eight words on."""
     rng = random.Random(6)
