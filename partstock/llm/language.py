@@ -27,7 +27,12 @@ WINDOW, WIDTHS, FILTERS = 256, (2, 3, 4), 8
 #: Texts learned from, over all languages, and windows of each.
 SAMPLE, WINDOWS = 2000, 3
 GROUP_BYTES = 1 << 20
-LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and signs such as fractions that are not.
+LETTER_LIKE = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in LETTER_LIKE.finditer(text))
 
 
 def windows(text: bytes) -> np.ndarray:
@@ -113,7 +118,7 @@ def learned(labelled: DataFrame, sample: int = SAMPLE) -> Network | None:
     network = Network(list(counts))
     # Some windows are cut short, as short texts are.
     cut = lambda n, p: p[: 16 << n % 5] if n % 3 == 0 else p[:WINDOW]
-    texts = sorted((r.lang, p) for r in rows for p in r.pieces if LETTER.search(p))
+    texts = sorted((r.lang, p) for r in rows for p in r.pieces if has_letter(p))
     if not texts:
         return None
     x = np.concatenate([windows(cut(n, p.encode()))[:1] for n, (_, p) in enumerate(texts)])
@@ -128,7 +133,7 @@ def identified(docs: DataFrame, network: Network | None, doc_id: str = "doc_id",
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_groups(batches, GROUP_BYTES):
             langs, scores = ["und"] * len(texts), np.zeros(len(texts))
-            todo = [k for k, t in enumerate(texts) if network and LETTER.search(t.decode())]
+            todo = [k for k, t in enumerate(texts) if network and has_letter(t.decode())]
             if todo:
                 rows = [windows(texts[k]) for k in todo]
                 ends = np.cumsum([len(r) for r in rows])

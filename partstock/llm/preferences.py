@@ -7,9 +7,10 @@ learns from them (assistant turns) or only reads them.
 
 Turns are taken by number, ties by role and text; a turn delivered twice
 counts once.  A NULL text is empty, a NULL role reads ``unknown``.  If one
-side is missing, its completion has no segments and nothing is shared.  The
-markers' opening characters are split where they occur in a text, so no text
-can forge a turn.
+side is missing, its completion has no segments and nothing is shared; nor has
+either if both are equal.  Turns without a pair id belong to no pair and are left
+out.  The markers' opening characters are split where they occur in a text, and
+a role keeps only characters that can't end its marker, so neither can forge a turn.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from partstock.llm.common import bind
 
 def render(turn: Column) -> Column:
     """One turn between its markers."""
-    return F.concat(F.lit("<|"), turn["role"], F.lit("|>\n"), F.replace(turn["text"], F.lit("<|"), F.lit("< |")), F.lit("<|end|>\n"))
+    role = F.regexp_replace(turn["role"], r"[<|>\s]", "_")
+    return F.concat(F.lit("<|"), role, F.lit("|>\n"), F.replace(turn["text"], F.lit("<|"), F.lit("< |")), F.lit("<|end|>\n"))
 
 
 def shared_turns(chosen: Column, rejected: Column) -> Column:
@@ -48,7 +50,7 @@ def format_pairs(turns: DataFrame) -> DataFrame:
         turns["turn"].alias("turn"), F.coalesce(turns["role"], F.lit("unknown")).alias("role"),
         F.coalesce(turns["text"], F.lit("")).alias("text"))
     of_side = lambda side: F.sort_array(F.collect_set(F.when(turns["side"] == side, one))).alias(side)
-    pairs = turns.groupBy(turns["pair_id"]).agg(of_side("chosen"), of_side("rejected"))
+    pairs = turns.filter(turns["pair_id"].isNotNull()).groupBy(turns["pair_id"]).agg(of_side("chosen"), of_side("rejected"))
     found = pairs.withColumn("shared_turns", shared_turns(F.col("chosen"), F.col("rejected")))
     prompt = F.array_join(F.transform(F.slice("chosen", F.lit(1), F.col("shared_turns")), render), "")
     return found.select(

@@ -94,11 +94,12 @@ def check_sum(digits: Column) -> Column:
 
 
 def number(value: Column, key: str) -> Column:
-    """Permutes all digits; a valid card number gets a fitting last digit."""
+    """Permutes all digits.  Numbers as long as a card's must pass its check, and
+    get a fitting last digit; others of that length are no card numbers and stay."""
     bare = lambda v: F.regexp_replace(v, r"\D", "")
     most = F.substring(value, F.lit(1), F.length(value) - 1)
     card = bind(permuted_text(most, key), lambda m: F.concat(m, F.pmod(-check_sum(F.concat(bare(m), F.lit("0"))), F.lit(10)).cast("string")))
-    return F.when((F.length(bare(value)) >= 13) & (check_sum(bare(value)) == 0), card).otherwise(permuted_text(value, key))
+    return F.when(F.length(bare(value)) < 13, permuted_text(value, key)).when(check_sum(bare(value)) == 0, card).otherwise(value)
 
 
 def date(value: Column, key: str) -> Column:

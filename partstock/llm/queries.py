@@ -7,6 +7,7 @@ row of its table.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 from partstock.llm import decontaminate, language, mixing, pseudonyms, quality, repeats, search, simhash, tokencounts, tokenfiles, urlrules
 from partstock.llm.common import table
 
-#: The key of the pseudonyms, for sessions that set none.
-KEY_CONF, DEFAULT_KEY = "spark.partstock.pseudonymKey", "partstock"
+#: The session setting that holds the secret key of the pseudonyms.
+KEY_CONF = "spark.partstock.pseudonymKey"
 #: English, and long-form texts, weigh more than their siblings; sources weigh alike.
 WEIGHTS = {"domain": {"long-form": 2}, "lang": {"en": 3}}
 #: Half as many tokens again as there are; every document once at least, and four times at most.
@@ -26,8 +27,16 @@ SHORT_CONTEXT = 512
 
 
 def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents with their personal data replaced by keyed pseudonyms."""
-    return pseudonyms.pseudonymize(table(spark, tables_dir, "documents"), spark.conf.get(KEY_CONF, DEFAULT_KEY))
+    """All documents with their personal data replaced by keyed pseudonyms.
+
+    A session without a key draws one of its own, so that nobody can reverse its
+    pseudonyms; to link documents across sessions, set the same key in each.
+    """
+    key = spark.conf.get(KEY_CONF, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(KEY_CONF, key)
+    return pseudonyms.pseudonymize(table(spark, tables_dir, "documents"), key)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +71,7 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each document; every third document is held out from learning."""
     docs = table(spark, tables_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     network = language.learned(docs.filter(~held_out))
     return language.identified(docs, network).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 

@@ -203,8 +203,8 @@ def test_language(spark, sf01):
     network = language.learned(docs.filter(~held_out))
     found = language.identified(docs, network).join(docs.filter(held_out), "doc_id").filter("lang is not null")
     assert found.filter("lang = lang_pred").count() > 0.97 * found.count()
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 34 !"), (4, "é")], "doc_id long, text string")
-    assert [r.lang_pred == "und" for r in language.identified(odd, network).orderBy("doc_id").collect()] == [True, True, True, False]
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 34 !"), (4, "é"), (5, "½ ² ①"), (None, "")], "doc_id long, text string")
+    assert [r.lang_pred == "und" for r in language.identified(odd, network).orderBy("doc_id").collect()] == [True, True, True, True, False, True]
     assert language.learned(docs.limit(0)) is None
 
 
