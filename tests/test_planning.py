@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import defaultdict
 
+import pytest
+
 from partstock.functions.calendar import NON_FIRM_STATUSES
 from partstock.plans import inventory, loads, planning
+from support import assert_same_rows, duck
 
 
 def test_proposals_cover_each_new_low(spark):
@@ -65,3 +69,31 @@ def test_outlook_changes(spark, sf001):
         a[0], a[1], a[2] = a[0] + r.receipts, a[1] + r.demand, r.balance if a[2] is None else min(a[2], r.balance)
     got = planning.outlook_changes(spark, sf001).collect()
     assert got and all([r.receipts_after, r.demand_after, r.lowest_after] == after[r.part_no] for r in got)
+
+
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_supply_allocation(spark, request, tables):
+    d = request.getfixturevalue(tables)
+    assert_same_rows(planning.supply_allocation(spark, d), duck(d), planning.SUPPLY_ALLOCATION_SQL)
+
+
+def test_allocation_of_owed_stock_and_much_ordered_parts(spark, monkeypatch):
+    """Unit by unit against a plain queue."""
+    monkeypatch.setattr(planning, "STRETCH", 3)
+    rng, day = random.Random(2), dt.date(2025, 6, 1)
+    parts = [("p", -5), ("q", 40), ("r", None), ("s", 0)]
+    lines = [(rng.choice("pqrs"), day + dt.timedelta(rng.randrange(20)), k, f"c{k}", rng.choice((None, 0, -2, 1, 2, 30))) for k in range(200)]
+    ships = [(rng.choice("pqr"), f"k{k:03}", day + dt.timedelta(rng.randrange(20)), rng.choice((None, 0, 1, 5, 90))) for k in range(40)]
+    want = defaultdict(int)
+    for part, opening in parts:
+        supply = ["stock"] * max(0, opening or 0) + [(key, eta) for eta, key, n in sorted((e, k, n) for p, k, e, n in ships if p == part and (n or 0) > 0) for _ in range(n)]
+        supply = supply[max(0, -(opening or 0)):]
+        for ship_day, line, n in sorted((d, k, n) for p, d, k, _, n in lines if p == part and (n or 0) > 0):
+            for _ in range(n):
+                source = supply.pop(0) if supply else "none"
+                want[line, part, source if isinstance(source, str) else source[0], None if source == "none" else 0 if source == "stock" else max(0, (source[1] - ship_day).days)] += 1
+    got = planning.allocations(
+        spark.createDataFrame(lines, "part_no string, ship_day date, order_line_id long, customer_code string, qty int"),
+        spark.createDataFrame(ships, "part_no string, shipment_key string, eta date, qty int"),
+        spark.createDataFrame([(p, n or 0) for p, n in parts], "part_no string, opening long")).collect()
+    assert {(r.order_line_id, r.part_no, r.shipment_key or r.source, r.days_late): r.qty for r in got} == want and len(got) == len(want)
