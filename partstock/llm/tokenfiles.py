@@ -59,6 +59,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        if getattr(self.tokenizer.model, "end_of_word_suffix", None) != "</w>" or self.tokenizer.encode("A b", add_special_tokens=False).tokens != ["a</w>", "b</w>"]:
+            raise ValueError(f"{path} is not a lower-casing tokenizer with word ends")
         vocabulary = self.tokenizer.get_vocab()
         self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
         self.word_ends = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -197,7 +199,8 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"))
-    ordered = rows.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
+    # Rows that share an id, or have none, are spread by their texts.
+    ordered = rows.repartitionByRange(parts, "doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", "text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -235,7 +238,12 @@ def shard_starts(shards: DataFrame) -> DataFrame:
     return within.join(parts, "part").select("part", "shard", (F.col("of_part") + F.col("in_part")).alias("first"))
 
 
-def read_documents(spark: SparkSession, path: str, width: int = 2) -> DataFrame:
+def ids_of(shard: dict) -> np.ndarray:
+    """A shard's token ids, of two or four bytes each."""
+    return np.frombuffer(shard["ids"], f"<u{len(shard['ids']) // max(1, int(np.frombuffer(shard['ends'], np.int64)[-1])) or 2}")
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per document of the files under ``path``: ``doc_id``, ``start``
     (ids of all documents before it), ``n_tokens``, ``ids_crc32`` (of the ids
     as little-endian 32-bit integers) and ``indexed`` (the index leads to it,
@@ -246,7 +254,7 @@ def read_documents(spark: SparkSession, path: str, width: int = 2) -> DataFrame:
         for batch in batches:
             for k in range(batch.num_rows):
                 shard = batch.slice(k, 1).to_pylist()[0]
-                ids, ends = np.frombuffer(shard["ids"], f"<u{width}"), np.frombuffer(shard["ends"], np.int64)
+                ids, ends = ids_of(shard), np.frombuffer(shard["ends"], np.int64)
                 keys, nulls = np.frombuffer(shard["doc_ids"], np.int64), shard["nulls"]
                 starts = np.concatenate([[0], ends[:-1]])
                 first = np.searchsorted(keys[nulls:], keys[nulls:]) + nulls
@@ -264,14 +272,14 @@ def read_documents(spark: SparkSession, path: str, width: int = 2) -> DataFrame:
         "doc_id", (F.col("start") + F.col("first")).alias("start"), "n_tokens", "ids_crc32", "indexed")
 
 
-def lookup(spark: SparkSession, path: str, doc_id: int, width: int = 2) -> np.ndarray | None:
+def lookup(spark: SparkSession, path: str, doc_id: int) -> np.ndarray | None:
     """The token ids of one document, or None if the files don't have it."""
     holding = spark.read.schema(SHARD).parquet(path).filter((F.col("first_id") <= doc_id) & (F.col("last_id") >= doc_id))
     for row in holding.orderBy("part", "shard").toLocalIterator():
         place = int(places_of(row.asDict(), np.array([doc_id]))[0])
         if place >= 0:
             ends = np.concatenate([[0], np.frombuffer(row.ends, np.int64)])
-            return np.frombuffer(row.ids, f"<u{width}")[ends[place] : ends[place + 1]]
+            return ids_of(row.asDict())[ends[place] : ends[place + 1]]
     return None
 
 

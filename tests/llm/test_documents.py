@@ -146,6 +146,24 @@ def test_token_files(spark, documents, monkeypatch):
     assert list(map(tuple, got)) == want
 
 
+def test_token_files_of_one_id_and_wide_ids(spark, monkeypatch):
+    """Rows that share an id are spread over tasks; ids may take four bytes."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], tokenfiles.TOKENIZER_FILE)
+    docs = spark.createDataFrame([(7, f"text {k}") for k in range(400)], "doc_id long, text string")
+    folder = f"{spark.conf.get('spark.checkpoint.dir')}/one-id"
+    tokenfiles.write_shards(docs, folder, path)
+    assert spark.read.parquet(folder).select("part").distinct().count() > 1
+    start = 0
+    for r in tokenfiles.read_documents(spark, folder).orderBy("start").collect():
+        assert (r.doc_id, r.start) == (7, start)
+        start += r.n_tokens
+    wide = np.array([70_000, 5, 2], "<u4")
+    shard = tokenfiles.closed_shard(0, 0, [1], [wide.tobytes()], 4).to_pylist()[0]
+    assert tokenfiles.ids_of(shard).tolist() == wide.tolist()
+    with pytest.raises(ValueError):
+        tokenfiles.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def test_benchmark_items(spark, sf01):
     """All items are found with a fifth of their words changed, and none in other texts."""
     rng = random.Random(2)
