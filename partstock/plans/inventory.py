@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partstock.functions.calendar import horizon, horizon_days, in_horizon, is_firm, month_ends
+from partstock.functions.calendar import as_date, horizon, horizon_days, in_horizon, is_firm, month_ends
 from partstock.operators import inventory as inv
 from partstock.operators import reporting as rep
 from partstock.plans import loads
@@ -433,6 +433,12 @@ def forecast_demand(
     )
 
 
+def placed_by(as_of: AsOf | Column) -> Column:
+    """Whether an order line was known on a day; lines without an order date always are."""
+    day = as_of if isinstance(as_of, Column) else F.lit(as_date(as_of))
+    return F.col("order_date").isNull() | (F.col("order_date") <= day)
+
+
 def demand_forecast(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
-    """Forecast firm daily demand per master part for the horizon from order history."""
-    return forecast_demand(product_load(spark, tables_dir), order_lines(spark, tables_dir), as_of)
+    """Forecast firm daily demand per master part for the horizon from the orders known by ``as_of``."""
+    return forecast_demand(product_load(spark, tables_dir), order_lines(spark, tables_dir).filter(placed_by(as_of)), as_of)
