@@ -44,7 +44,7 @@ _R = "{" + _NS["r"] + "}"
 
 # Built-in number formats that show dates or times.
 _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
-_EPOCH = dt.datetime(1899, 12, 30)
+_EPOCH, _EPOCH_1904 = dt.datetime(1899, 12, 30), dt.datetime(1904, 1, 1)
 
 DECODED_SCHEMA = T.StructType(
     [
@@ -109,10 +109,16 @@ def _sheet_paths(z: zipfile.ZipFile) -> dict[str, str]:
     return {name: t if t.startswith("xl/") else "xl/" + t for name, t in found.items()}
 
 
-def _render_number(v: str, date_format: str | None) -> str:
+def _epoch(z: zipfile.ZipFile) -> dt.datetime:
+    """The day from which the workbook counts its dates."""
+    about = ET.fromstring(z.read("xl/workbook.xml")).find(_M + "workbookPr")
+    return _EPOCH_1904 if about is not None and about.get("date1904") in ("1", "true") else _EPOCH
+
+
+def _render_number(v: str, date_format: str | None, epoch: dt.datetime) -> str:
     if date_format:
         try:
-            stamp = _EPOCH + dt.timedelta(days=float(v))
+            stamp = epoch + dt.timedelta(days=float(v))
             return stamp.replace(microsecond=0).strftime(date_format)
         except (ValueError, OverflowError):
             return v
@@ -128,22 +134,30 @@ def decode_sheets(
     content: bytes, wanted: Callable[[list[str]], list[str]], date_format: str = STAMP
 ) -> Iterator[tuple[str, int, list[tuple[int, str]]]]:
     """Yield (sheet, row number, [(column index, text)]) for every row of the
-    sheets that ``wanted`` picks from the workbook's sheet names."""
+    sheets that ``wanted`` picks from the workbook's sheet names.
+
+    Rows and cells that don't say where they are follow the one before them.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         strings = _shared_strings(z)
         dated = _date_styles(z)
-        paths = _sheet_paths(z)
+        paths, epoch = _sheet_paths(z), _epoch(z)
         for sheet in wanted(list(paths)):
+            row = 0
             with z.open(paths[sheet]) as fh:
                 for _, el in ET.iterparse(fh, events=("end",)):
                     if el.tag != _M + "row":
                         continue
-                    texts = ((_col_index(c.get("r", "")), _cell_text(c, strings, dated, date_format)) for c in el.findall(_M + "c"))
-                    yield sheet, int(el.get("r")), [(col, text) for col, text in texts if text]
+                    row, col, cells = int(el.get("r", row + 1)), 0, []
+                    for c in el.findall(_M + "c"):
+                        col = _col_index(c.get("r", "")) or col + 1
+                        if text := _cell_text(c, strings, dated, date_format, epoch):
+                            cells.append((col, text))
+                    yield sheet, row, cells
                     el.clear()
 
 
-def _cell_text(c: ET.Element, strings: list[str], dated: set[int], date_format: str) -> str | None:
+def _cell_text(c: ET.Element, strings: list[str], dated: set[int], date_format: str, epoch: dt.datetime) -> str | None:
     kind, v = c.get("t", "n"), c.findtext(_M + "v")
     if kind == "inlineStr":
         node = c.find(_M + "is")
@@ -154,7 +168,7 @@ def _cell_text(c: ET.Element, strings: list[str], dated: set[int], date_format:
         return strings[int(v)]
     if kind == "b":
         return "TRUE" if v == "1" else "FALSE"
-    return _render_number(v, date_format if int(c.get("s", "0")) in dated else None) if kind == "n" else v
+    return _render_number(v, date_format if int(c.get("s", "0")) in dated else None, epoch) if kind == "n" else v
 
 
 def decode_rows(content: bytes, sheet: str | None = None) -> Iterator[tuple[int, list[tuple[int, str]]]]:

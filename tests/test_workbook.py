@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
 import tempfile
 import zipfile
@@ -89,3 +90,21 @@ def test_map_headers_trims_drops_and_adds(spark):
     out = W.map_headers(df, spec)
     assert out.columns == ["_src_file", "_src_row", "a", "b", "c"]
     assert tuple(out.first()) == ("f", 1, "1", "2", None)
+
+
+def test_rows_and_cells_without_references_and_dates_from_1904():
+    sheet = (
+        f'<worksheet {NS}><sheetData><row><c t="str"><v>a</v></c><c/><c t="str"><v>b</v></c></row>'
+        '<row r="5"><c r="C5" s="1"><v>0</v></c><c><v>7</v></c></row><row><c s="1"><v>366.5</v></c></row></sheetData></worksheet>'
+    )
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook {NS} {RNS}><workbookPr date1904="1"/><sheets><sheet name="S" sheetId="1" r:id="r1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", '<Relationships><Relationship Id="r1" Target="worksheets/s.xml"/></Relationships>')
+        z.writestr("xl/styles.xml", f'<styleSheet {NS}><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>')
+        z.writestr("xl/worksheets/s.xml", sheet)
+    assert list(W.decode_rows(content.getvalue())) == [
+        (1, [(1, "a"), (3, "b")]),
+        (5, [(3, "1904-01-01 00:00:00"), (4, "7")]),
+        (6, [(1, "1905-01-01 12:00:00")]),
+    ]
