@@ -122,6 +122,19 @@ def test_shipment_upsert_equals_load(spark):
     assert sorted((r.source_table, r.reason) for r in rejected) == [("shipments", "bad_type"), ("shipments", "too_long")]
 
 
+def test_waiting_workbooks_share_a_batch(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    land(f"{root}/landing", ORDER_SHEET, ORDER_BOOKS)
+    ingest.ingest_orders(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt")
+    assert len(ingest._orders(spark, f"{root}/out").tables.snapshot().folders("order_units")) == 1
+    # Lines are numbered by workbook, in order of arrival, and then within it.
+    got = {(r._src_file[7], r.order_line_id >> 32, r.order_line_id % (1 << 32)) for r in ingest.ingested_orders(spark, f"{root}/out").collect()}
+    assert got == {("b", 1, 1), ("b", 1, 2), ("c", 2, 1), ("c", 2, 2), ("a", 3, 1)}
+    land(f"{root}/ships", SHIPMENT_SHEET, SHIP_BOOKS)
+    ingest.upsert_shipments(spark, f"{root}/ships", f"{root}/out", f"{root}/ckpt_ships")
+    assert len(ingest._shipments(spark, f"{root}/out").tables.snapshot().folders("shipment_units")) == 1
+
+
 def test_projection_on_arrival_equals_batch(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     products = spark.createDataFrame(
