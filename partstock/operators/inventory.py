@@ -3,13 +3,15 @@
 ``balance(p, d) = opening(p) + Σ receipts(p, t) − Σ firm demand(p, t)`` for
 horizon days ``t ≤ d``.  The plan is two shuffles, whatever the data size:
 
-1. movements and the dense (part × day) grid are unioned and summed per
-   (part, day).  The aggregate is partial on the map side, so a part that
-   holds a tenth of all order lines is pre-combined before the shuffle.  A
-   grid row marks every cell that belongs to a master part, so movements of
-   unknown parts fall away in the same aggregate, with no join.
-2. a running sum per part over its 181 days.  Each window partition is
-   exactly one part's horizon, so no partition can grow with the data.
+1. movements are summed per (part, day).  The aggregate is partial on the map
+   side, so a part that holds a tenth of all order lines is pre-combined before
+   the shuffle.
+2. a running sum per part over its opening and the days on which it moves, at
+   most 182 rows, so no partition can grow with the data.  Movements of unknown
+   parts have no opening before them and fall away, with no join.
+
+Days without movements repeat the balance before them.  They are added last, as
+rows are passed on, so they are never shuffled, sorted or held in memory.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from partstock.functions.calendar import horizon, horizon_days, in_horizon, is_firm, ship_day
+from partstock.functions.calendar import horizon, in_horizon, is_firm, ship_day
 
 
 def master_parts(products: DataFrame) -> DataFrame:
@@ -68,57 +70,58 @@ def daily_flows(moves: DataFrame) -> DataFrame:
 
 
 def project(
-    parts: DataFrame, moves: DataFrame, as_of: dt.date | str | None = None, keep: tuple[str, ...] = ()
+    parts: DataFrame, moves: DataFrame, as_of: dt.date | str | None = None, keep: tuple[str, ...] = (), daily: bool = True
 ) -> DataFrame:
     """Daily receipts, demand and balance of every part over the horizon.
 
     ``parts`` holds one row per part with ``part_no`` and ``opening``;
-    ``moves`` holds (part_no, day, receipts, demand) rows already inside the
-    horizon.  Movements of parts not in ``parts`` are ignored.  Columns of
-    ``parts`` to ``keep`` travel with each part's first day alone.
+    ``moves`` holds (part_no, day, receipts, demand) rows.  Movements outside the
+    horizon, or of parts not in ``parts``, are ignored.  Columns of ``parts`` to
+    ``keep`` are told on every day.
+
+    Unless ``daily``, days without movements are left out, but for the horizon's first:
+    a balance holds from its ``day`` up to the day before ``until``.
     """
-    about = F.when(F.col("day") == F.lit(horizon(as_of)[0]), F.struct(F.lit(True), *keep))
-    grid = parts.withColumn("day", F.explode(horizon_days(as_of))).select(
+    start, end = horizon(as_of)
+    none = F.lit(0).cast("long")
+    opened = parts.select(
         "part_no",
-        "day",
-        about.alias("_about"),
-        F.lit(0).cast("long").alias("receipts"),
-        F.lit(0).cast("long").alias("demand"),
+        F.lit(start).alias("day"),
+        none.alias("receipts"),
+        none.alias("demand"),
         F.col("opening").cast("long").alias("opening"),
-        F.lit(True).alias("_grid"),
-    )
-    flows = moves.select(
-        "part_no",
-        "day",
-        F.col("receipts").cast("long"),
-        F.col("demand").cast("long"),
-        F.lit(None).cast("long").alias("opening"),
-        F.lit(False).alias("_grid"),
+        F.struct(F.lit(True).alias("_known"), *keep).alias("_about"),
     )
-    cells = (
-        grid.unionByName(flows, allowMissingColumns=True)
-        .groupBy("part_no", "day")
-        .agg(
-            F.coalesce(F.sum("receipts"), F.lit(0)).cast("long").alias("receipts"),
-            F.coalesce(F.sum("demand"), F.lit(0)).cast("long").alias("demand"),
-            F.max("opening").alias("opening"),
-            F.max("_grid").alias("_grid"),
-            F.max("_about").alias("_about"),
+    moved = daily_flows(moves.filter(in_horizon(F.col("day"), as_of)))
+    # Openings come before the movements of their day, which is told by its last row.
+    by_day = Window.partitionBy("part_no").orderBy("day", F.col("_about").isNull())
+    running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    changes = (
+        opened.unionByName(moved, allowMissingColumns=True)
+        .select(
+            "part_no",
+            "day",
+            F.coalesce(F.lead("day").over(by_day), F.lit(end + dt.timedelta(days=1))).alias("until"),
+            "receipts",
+            "demand",
+            (F.max("opening").over(running) + F.sum(F.col("receipts") - F.col("demand")).over(running)).alias("balance"),
+            F.max("_about").over(running).alias("_about"),
         )
-        .filter(F.col("_grid"))
-    )
-    running = Window.partitionBy("part_no").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return cells.select(
-        "part_no",
-        "day",
-        "receipts",
-        "demand",
-        (F.col("opening") + F.sum(F.col("receipts") - F.col("demand")).over(running)).alias("balance"),
-        *[F.first("_about", ignorenulls=True).over(running)[c].alias(c) for c in keep],
+        .filter(F.col("_about").isNotNull() & (F.col("day") < F.col("until")))
+        .select("part_no", "day", "until", "receipts", "demand", "balance", *[F.col("_about")[c].alias(c) for c in keep])
     )
+    return every_day(changes) if daily else changes
+
+
+def every_day(changes: DataFrame) -> DataFrame:
+    """Repeat each balance for the days that it holds; rows stay in their order."""
+    flow = lambda c: F.when(F.col("_later") == 0, F.col(c)).otherwise(F.lit(0)).cast("long").alias(c)
+    told = {"day": F.date_add("day", F.col("_later")).alias("day"), "receipts": flow("receipts"), "demand": flow("demand")}
+    days = F.explode(F.sequence(F.lit(0), F.datediff("until", "day") - 1))
+    return changes.withColumn("_later", days).select(*[told.get(c, F.col(c)) for c in changes.columns if c != "until"])
 
 
-def projection(products: DataFrame, shipments: DataFrame, orders: DataFrame, as_of=None) -> DataFrame:
+def projection(products: DataFrame, shipments: DataFrame, orders: DataFrame, as_of=None, daily: bool = True) -> DataFrame:
     """The inventory projection from the loaded products, shipments and orders."""
     moves = movements(receipt_rows(shipments, as_of), demand_rows(orders, as_of))
-    return project(master_parts(products), moves, as_of)
+    return project(master_parts(products), moves, as_of, daily=daily)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
-from partstock.plans import inventory, loads
+import pytest
+
+from partstock.operators import inventory as inv
+from partstock.plans import inventory, loads, published
 
 
 def _plan(df) -> str:
@@ -54,3 +58,16 @@ def test_matrix_holds_the_report(spark, sf001):
     cells = {(r.part_no, day): (r.model, r[day]) for r in matrix.collect() for day in matrix.columns[2:]}
     report = inventory.report_frame(spark, sf001).collect()
     assert cells == {(r.part_no, str(r.day)): (r.model, r.balance) for r in report} and len(cells) == len(report)
+
+
+def test_days_without_movements_are_left_out_until_the_end(spark):
+    first = dt.date(2025, 6, 1)
+    parts = spark.createDataFrame([("p", 5), ("q", 0)], "part_no string, opening long")
+    moves = spark.createDataFrame(
+        [("p", first, 1, 0), ("p", first + dt.timedelta(9), 0, 8), ("unknown", first, 1, 1), ("q", first - dt.timedelta(1), 1, 0)],
+        "part_no string, day date, receipts long, demand long")
+    changes = inv.project(parts, moves, "2025-06-16", daily=False)
+    assert sorted((r.part_no, r.day.day, (r.until - r.day).days, r.balance) for r in changes.collect()) == [
+        ("p", 1, 9, 6), ("p", 10, 172, -2), ("q", 1, 181, 0)]
+    days = inv.every_day(changes).filter("part_no = 'p'").orderBy("day").collect()
+    assert [(r.receipts, r.demand, r.balance) for r in days] == [(1, 0, 6), *[(0, 0, 6)] * 8, (0, 8, -2), *[(0, 0, -2)] * 171]
