@@ -9,7 +9,7 @@ table; folders are rewritten only where a workbook came again.
 
 A workbook replaces itself, so merging it twice, or again after a stop,
 changes nothing.  All tables are published together, and only if nobody else
-published them meanwhile.
+published them meanwhile; a job that loads and then merges replaces them as any load does.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from partstock.operators import loading as L
 from partstock.plans.loads import TABLE_COLUMNS, TABLES, table_from_units, units_of
-from partstock.plans.refresh import AUDIT, WORKBOOK_AUDIT, given, load_workbooks, reject_table, tables_root, workbook_rows
+from partstock.plans.refresh import AUDIT, WORKBOOK_AUDIT, given, loaded_workbooks, reject_table, tables_root, workbook_rows
 from partstock.sources.sheets import table_path
 from partstock.sources.store import Snapshot, TableSet
 
@@ -89,14 +89,16 @@ def merged_keys(snapshot: Snapshot, table: str, sheet: DataFrame, paths: DataFra
     return published, changes(snapshot.read(table), spark.read.parquet(f"{run}/{table}"), KEYS[table])
 
 
-def merge_workbooks(spark: SparkSession, books: DataFrame, output_dir: str | None = None) -> DataFrame:
+def merge_workbooks(spark: SparkSession, books: DataFrame, output_dir: str | None = None, load: Snapshot | None = None) -> DataFrame:
     """Merge ``books`` (``path``, ``content``) into the published tables.
 
     Returns, per table, its rows before and after, and the keys that were added,
-    changed and removed.
+    changed and removed.  With the ``load`` of the caller's own, they are merged into
+    that one, and the result replaces all tables as a load does, also those that
+    others published since.
     """
     ts = TableSet(spark, tables_root(spark, output_dir))
-    snapshot, run = ts.snapshot(), ts.new_run()
+    snapshot, run = load or ts.snapshot(), ts.new_run()
     if given("products") not in snapshot.state["tables"]:
         raise ValueError("the published tables weren't loaded from workbooks; load those first")
     _, sheets = workbook_rows(books, run)
@@ -114,7 +116,7 @@ def merge_workbooks(spark: SparkSession, books: DataFrame, output_dir: str | Non
     report.coalesce(1).write.parquet(f"{run}/merge")
     published = {name: folders for tables, _ in done.values() for name, folders in tables.items()}
     # The audits told of the load before.
-    ts.publish(published | {AUDIT: None, WORKBOOK_AUDIT: None, "merge": f"{run}/merge"}, built_on=snapshot)
+    ts.publish(published | {AUDIT: None, WORKBOOK_AUDIT: None, "merge": f"{run}/merge"}, built_on=None if load else snapshot)
     return spark.read.parquet(f"{run}/merge")
 
 
@@ -122,5 +124,5 @@ def late_workbook_merge(spark: SparkSession, tables_dir: str, known_at: str = "2
     """Load the workbooks that had arrived by ``known_at``, then merge the later ones."""
     books = spark.read.parquet(table_path(tables_dir, "workbooks"))
     early = F.col("modified") <= F.lit(known_at).cast("timestamp_ntz")
-    load_workbooks(spark, books.filter(early), output_dir)
-    return merge_workbooks(spark, books.filter(~early), output_dir)
+    load = loaded_workbooks(spark, books.filter(early), output_dir)
+    return merge_workbooks(spark, books.filter(~early), output_dir, load)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from partstock.operators import loading as L
 from partstock.plans.loads import SHEET_OF, TABLES, table_from_units, units_for, units_of
 from partstock.sources.sheets import table_path
-from partstock.sources.store import TableSet, output_root
+from partstock.sources.store import Snapshot, TableSet, output_root
 from partstock.sources.workbook import read_feeds
 
 AUDIT, WORKBOOK_AUDIT = "audit", "audit_workbooks"
@@ -117,6 +117,12 @@ def load_workbooks(spark: SparkSession, books: DataFrame, output_dir: str | None
     lies.  A workbook that can't be read fails the run before anything is
     published.  What each workbook gave is kept, so that others can be merged in.
     """
+    return loaded_workbooks(spark, books, output_dir).read(WORKBOOK_AUDIT)
+
+
+def loaded_workbooks(spark: SparkSession, books: DataFrame, output_dir: str | None = None) -> Snapshot:
+    """Load workbooks as :func:`load_workbooks` does; returns the tables as this load
+    published them, whatever others publish later."""
     ts = TableSet(spark, tables_root(spark, output_dir))
     run = ts.new_run()
     rows, sheets = workbook_rows(books, run)
@@ -136,9 +142,9 @@ def load_workbooks(spark: SparkSession, books: DataFrame, output_dir: str | None
     counted = counts.groupBy("path", "source_table").agg(*[F.sum(c).alias(c) for c in ("rows", "unmapped", "accepted", "rejected")])
     counted.write.parquet(f"{run}/{WORKBOOK_AUDIT}")
     L.audit(staged).coalesce(1).write.parquet(f"{run}/{AUDIT}")
-    ts.publish(published | {name: f"{run}/{name}" for name in (AUDIT, WORKBOOK_AUDIT)} | {
+    version = ts.publish(published | {name: f"{run}/{name}" for name in (AUDIT, WORKBOOK_AUDIT)} | {
         given("shipments"): f"{run}/_parts", **{given(t): f"{run}/_units/{t}" for t in ("products", "installers")}})
-    return spark.read.parquet(f"{run}/{WORKBOOK_AUDIT}")
+    return ts.snapshot(version)
 
 
 def workbook_refresh(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -82,3 +82,25 @@ def test_a_stop_or_another_run_leaves_the_tables_whole(spark, books, monkeypatch
     refresh.refresh_selected(spark, os.path.join(data_root(), "sf0.001"), ("products",), out)
     with pytest.raises(ValueError):
         merging.merge_workbooks(spark, books, out)
+
+
+def test_a_load_and_its_late_workbooks_outlast_other_loads_in_between(spark, monkeypatch):
+    out, alone, sf = folder(), folder(), os.path.join(data_root(), "sf0.001")
+    want = sorted(merging.late_workbook_merge(spark, sf, output_dir=alone).collect())
+    merge = merging.merge_workbooks
+
+    def interrupted(*args):
+        refresh.refresh_selected(spark, sf, ("products",), out)
+        return merge(*args)
+
+    monkeypatch.setattr(merging, "merge_workbooks", interrupted)
+    publish = TableSet.publish
+
+    def late(self, tables, *args, **kwargs):
+        if "merge" in tables:
+            publish(self, {"orders": f"{self.root}/elsewhere"})
+        return publish(self, tables, *args, **kwargs)
+
+    monkeypatch.setattr(TableSet, "publish", late)
+    assert sorted(merging.late_workbook_merge(spark, sf, output_dir=out).collect()) == want
+    assert state(spark, out) == state(spark, alone)
