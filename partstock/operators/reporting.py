@@ -86,10 +86,13 @@ def report(
     aliases: DataFrame,
     excluded: DataFrame,
     as_of: dt.date | str | None = None,
+    daily: bool = True,
 ) -> DataFrame:
     """Long-form inventory report: one row per reported part and horizon day.
 
-    ``_pos``, the part's place in the master, gives the rows their order.
+    ``_pos``, the part's place in the master, gives the rows their order.  Unless
+    ``daily``, there are rows only for days on which a part moves; :func:`every_day`
+    adds the others.
     """
     resolution = resolve_parts(products, aliases, excluded)
     parts = reported_parts(resolution)
@@ -100,8 +103,14 @@ def report(
     folded = flows.join(members, "part_no").select(
         F.col("reported_part").alias("part_no"), "day", "receipts", "demand"
     )
+    changes = inv.project(parts, folded, as_of, keep=("model", "_pos"), daily=False).drop("receipts", "demand")
+    return every_day(changes) if daily else changes
+
+
+def every_day(changes: DataFrame) -> DataFrame:
+    """The whole report from its balances as they change, in the order of these."""
     month_end = is_month_end(F.col("day"))
-    return inv.project(parts, folded, as_of, keep=("model", "_pos")).select(
+    return inv.every_day(changes).select(
         "part_no",
         "day",
         "model",
@@ -110,3 +119,9 @@ def report(
         shortage_flag(F.col("balance"), month_end).alias("flag"),
         "_pos",
     )
+
+
+def in_order(changes: DataFrame) -> DataFrame:
+    """The whole report in report order.  It is sorted before the days without
+    movements are added, so the sort is of few rows."""
+    return every_day(changes.orderBy("_pos", "day")).drop("_pos")

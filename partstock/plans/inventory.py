@@ -34,8 +34,8 @@ def inventory_projection(spark: SparkSession, tables_dir: str, as_of: AsOf = Non
     )
 
 
-def report_frame(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
-    """The long-form report, without writing it."""
+def report_frame(spark: SparkSession, tables_dir: str, as_of: AsOf = None, daily: bool = True) -> DataFrame:
+    """The long-form report, without writing it; unless ``daily``, only where balances change."""
     return rep.report(
         product_load(spark, tables_dir),
         shipment_load(spark, tables_dir),
@@ -43,6 +43,7 @@ def report_frame(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> Da
         S.read_aliases(spark, tables_dir),
         S.read_excluded(spark, tables_dir),
         as_of,
+        daily,
     ).drop("_pos")
 
 
@@ -73,7 +74,8 @@ def inventory_report(
         S.read_excluded(spark, tables_dir),
         as_of,
     )
-    path = store.write_stamped(report.orderBy("_pos", "day").drop("_pos"), "inventory_report", output_dir)
+        daily=False,
+    path = store.write_stamped(rep.in_order(report), "inventory_report", output_dir)
     return spark.read.parquet(path)
 
 
