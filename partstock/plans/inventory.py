@@ -134,9 +134,9 @@ def shortage_list(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> D
     r = report_frame(spark, tables_dir, as_of)
     neg = F.col("balance") < 0
     return (
-        r.groupBy("part_no")
+        # A part has one model; as a key, unlike as a value, it needs no sort.
+        r.groupBy("part_no", "model")
         .agg(
-            F.any_value("model").alias("model"),
             F.min(F.when(neg, F.col("day"))).alias("first_short_day"),
             F.min("balance").cast("long").alias("min_balance"),
             F.count_if(neg).cast("int").alias("short_days"),
