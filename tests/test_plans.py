@@ -71,3 +71,12 @@ def test_days_without_movements_are_left_out_until_the_end(spark):
         ("p", 1, 9, 6), ("p", 10, 172, -2), ("q", 1, 181, 0)]
     days = inv.every_day(changes).filter("part_no = 'p'").orderBy("day").collect()
     assert [(r.receipts, r.demand, r.balance) for r in days] == [(1, 0, 6), *[(0, 0, 6)] * 8, (0, 8, -2), *[(0, 0, -2)] * 171]
+
+
+@pytest.mark.parametrize("query", [
+    inventory.month_end_positions,
+])
+def test_rows_of_every_day_are_not_held_in_memory(spark, sf001, query):
+    plan = query(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    after, found, _ = plan.partition("Generate explode(sequence(0")
+    assert found and "Window" not in after and "Aggregate" not in after
