@@ -77,6 +77,7 @@ def test_days_without_movements_are_left_out_until_the_end(spark):
     inventory.month_end_positions,
     inventory.stock_value_month_end,
     inventory.report_display_text,
+    published.loaded_projection,
 ])
 def test_rows_of_every_day_are_not_held_in_memory(spark, sf001, query):
     plan = query(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
