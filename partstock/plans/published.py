@@ -30,9 +30,9 @@ def projection(tables: Snapshot, as_of: dt.date | str | None = None) -> DataFram
     return inv.projection(*map(tables.read, USED), as_of)
 
 
-def report(tables: Snapshot, aliases: DataFrame, excluded: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+def report(tables: Snapshot, aliases: DataFrame, excluded: DataFrame, as_of: dt.date | str | None = None, daily: bool = True) -> DataFrame:
     """The inventory report of the loaded tables, with each row's place as ``_pos``."""
-    return rep.report(*map(tables.read, USED), aliases, excluded, as_of)
+    return rep.report(*map(tables.read, USED), aliases, excluded, as_of, daily)
 
 
 def loaded_projection(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None, output_dir: str | None = None) -> DataFrame:
@@ -45,6 +45,6 @@ def loaded_report(spark: SparkSession, tables_dir: str, as_of: dt.date | str | N
     """Load the tables once, then write the inventory report from them, in report
     order, as a run-stamped dataset."""
     refresh(spark, tables_dir, USED, output_dir)
-    rows = report(loaded(spark, output_dir), S.read_aliases(spark, tables_dir), S.read_excluded(spark, tables_dir), as_of)
-    path = write_stamped(rows.orderBy("_pos", "day").drop("_pos"), "inventory_report", (output_dir + "/reports") if output_dir else None)
+    rows = report(loaded(spark, output_dir), S.read_aliases(spark, tables_dir), S.read_excluded(spark, tables_dir), as_of, daily=False)
+    path = write_stamped(rep.in_order(rows), "inventory_report", (output_dir + "/reports") if output_dir else None)
     return spark.read.parquet(path)
