@@ -22,7 +22,10 @@ STRETCH = 64
 
 
 def proposals(report: DataFrame, products: DataFrame, as_of: AsOf = None) -> DataFrame:
-    """A purchase for every day on which a part's balance reaches a new low below zero."""
+    """A purchase for every day on which a part's balance reaches a new low below zero.
+
+    ``report`` needs no rows for days without movements, which make no new low.
+    """
     earlier = Window.partitionBy("part_no").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     low = report.select("part_no", "day", "balance", F.least(F.lit(0), F.coalesce(F.min("balance").over(earlier), F.lit(0))).alias("low"))
     needs = low.filter("balance < low").join(products.select("part_no", "lead_time"), "part_no", "left")
@@ -34,7 +37,7 @@ def proposals(report: DataFrame, products: DataFrame, as_of: AsOf = None) -> Dat
 
 def purchase_proposals(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """What to buy, how much and by when to order it, so that no part runs below zero."""
-    return proposals(report_frame(spark, tables_dir, as_of), product_load(spark, tables_dir), as_of)
+    return proposals(report_frame(spark, tables_dir, as_of, daily=False), product_load(spark, tables_dir), as_of)
 
 
 def promises(lines: DataFrame, supply: DataFrame) -> DataFrame:
