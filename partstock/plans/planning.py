@@ -44,8 +44,8 @@ def promises(lines: DataFrame, supply: DataFrame) -> DataFrame:
     """The first day on which a part's supply covers each open line and all before it.
 
     ``lines`` has part_no, ship_day, order_line_id, qty and open; ``supply`` the
-    supply of each part and day.  Needs are summed by day before they are summed
-    within it, so no task holds all lines of a part.
+    supply of each part from a ``day`` up to the day before ``until``.  Needs are summed
+    by day before they are summed within it, so no task holds all lines of a part.
     """
     by_day = lines.groupBy("part_no", "ship_day").agg(F.coalesce(F.sum("qty"), F.lit(0)).alias("of_day"))
     days = Window.partitionBy("part_no").orderBy("ship_day").rowsBetween(Window.unboundedPreceding, -1)
@@ -54,9 +54,10 @@ def promises(lines: DataFrame, supply: DataFrame) -> DataFrame:
     needs = lines.withColumn("within", F.coalesce(F.sum("qty").over(within), F.lit(0))).filter("open")
     needs = needs.join(before, ["part_no", "ship_day"]).withColumn("need", F.col("before") + F.col("within"))
     # A part's horizon is 181 days, so its supply travels as one short array.
-    horizon = supply.groupBy("part_no").agg(F.sort_array(F.collect_list(F.struct("day", "supply"))).alias("days"))
-    fits = F.filter("days", lambda d: (d["day"] >= F.col("ship_day")) & (d["supply"] >= F.col("need")))
-    promised = needs.join(horizon, "part_no").withColumn("promise_day", F.get(fits, F.lit(0))["day"])
+    horizon = supply.groupBy("part_no").agg(F.sort_array(F.collect_list(F.struct("day", "until", "supply"))).alias("days"))
+    fits = F.filter("days", lambda d: (d["until"] > F.col("ship_day")) & (d["supply"] >= F.col("need")))
+    first = F.get(fits, F.lit(0))["day"]
+    promised = needs.join(horizon, "part_no").withColumn("promise_day", F.when(first.isNotNull(), F.greatest(first, "ship_day")))
     return promised.select(
         "order_line_id", "part_no", "ship_day", "qty", "promise_day", F.datediff("promise_day", "ship_day").alias("days_late"))
 
@@ -76,7 +77,7 @@ def order_promise_dates(spark: SparkSession, tables_dir: str, as_of: AsOf = None
     lines = firm_lines(order_load(spark, tables_dir), members, as_of)
     received = inv.receipt_rows(shipment_load(spark, tables_dir), as_of).join(members, "part_no").select(
         F.col("reported_part").alias("part_no"), "day", F.col("qty").alias("receipts"), F.lit(0).cast("long").alias("demand"))
-    supply = inv.project(rep.reported_parts(parts), received, as_of).select("part_no", "day", F.col("balance").alias("supply"))
+    supply = inv.project(rep.reported_parts(parts), received, as_of, daily=False).select("part_no", "day", "until", F.col("balance").alias("supply"))
     return promises(lines, supply)
 
 
@@ -143,11 +144,13 @@ def outlook_changes(
     shipments = L.accepted(L.shipment_units(S.read_shipments(spark, tables_dir).filter(known)), L.SHIPMENT_COLUMNS)
     orders = L.accepted(L.order_units(S.read_orders(spark, tables_dir).filter(known), with_ids=False), L.ORDER_COLUMNS)
     sides = [
-        inv.projection(products, shipments, orders, as_of).withColumn("side", F.lit("before")),
-        inv.projection(products, shipment_load(spark, tables_dir), order_lines(spark, tables_dir), as_of).withColumn("side", F.lit("after")),
+        inv.projection(products, shipments, orders, as_of, daily=False).withColumn("side", F.lit("before")),
+        inv.projection(products, shipment_load(spark, tables_dir), order_lines(spark, tables_dir), as_of, daily=False).withColumn("side", F.lit("after")),
     ]
     of = lambda side, c: F.when(F.col("side") == side, F.col(c))
-    moved = lambda c: F.sum(of("before", c)) != F.sum(of("after", c))
+    # A side without a row for a day had no movements on it.
+    total = lambda side, c: F.coalesce(F.sum(of(side, c)), F.lit(0))
+    moved = lambda c: total("before", c) != total("after", c)
     days = sides[0].unionByName(sides[1]).groupBy("part_no", "day").agg(
         (moved("receipts") | moved("demand")).alias("changed"),
         *[F.sum(of(s, c)).alias(f"{c}_{s}") for c in ("receipts", "demand", "balance") for s in ("before", "after")])
