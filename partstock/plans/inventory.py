@@ -51,10 +51,11 @@ def inventory_matrix(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -
     """The report as users open it: a row per reported part, a column of balances per day."""
     start, end = horizon(as_of)
     days = [str(start + dt.timedelta(days=k)) for k in range((end - start).days + 1)]
-    by_day = report_frame(spark, tables_dir, as_of).withColumn("day", F.col("day").cast("string"))
-    # The days are known, so Spark needs no pass of its own to find the columns.
-    wide = by_day.groupBy("part_no", "model").pivot("day", days).agg(F.first("balance"))
-    return wide.select("model", "part_no", *[F.col(f"`{d}`") for d in days])
+    changes = report_frame(spark, tables_dir, as_of, daily=False)
+    # A part's changes are a short list, which is filled up with the days between them.
+    by_part = changes.groupBy("part_no", "model").agg(F.sort_array(F.collect_list(F.struct("day", "until", "balance"))).alias("changes"))
+    balances = F.flatten(F.transform("changes", lambda c: F.array_repeat(c["balance"], F.datediff(c["until"], c["day"]))))
+    return by_part.withColumn("balances", balances).select("model", "part_no", *[F.get("balances", F.lit(k)).alias(d) for k, d in enumerate(days)])
 
 
 def inventory_report(
@@ -73,8 +74,8 @@ def inventory_report(
         S.read_aliases(spark, tables_dir),
         S.read_excluded(spark, tables_dir),
         as_of,
-    )
         daily=False,
+    )
     path = store.write_stamped(rep.in_order(report), "inventory_report", output_dir)
     return spark.read.parquet(path)
 
