@@ -8,6 +8,7 @@ import re
 import pytest
 
 from partstock.operators import inventory as inv
+from partstock.operators.loading import ORDER_DATE_COLUMNS
 from partstock.plans import inventory, loads, published
 
 
@@ -52,6 +53,18 @@ def test_orders_are_shuffled_only_for_their_ids(spark, sf001):
     assert _wide_shuffles(loads.order_load(spark, sf001)) == 1
 
 
+def test_date_cells_are_parsed_once_in_each_pass(spark, sf001):
+    whole = "spark.sql.debug.maxToStringFields"
+    before = spark.conf.get(whole)
+    spark.conf.set(whole, "1000")
+    try:
+        # One pass counts the accepted lines of each block, the other types the lines.
+        parsed = _plan(loads.order_load(spark, sf001)).count("gettimestamp(")
+    finally:
+        spark.conf.set(whole, before)
+    assert parsed == 2 * len(ORDER_DATE_COLUMNS)
+
+
 def test_matrix_holds_the_report(spark, sf001):
     matrix = inventory.inventory_matrix(spark, sf001)
     assert matrix.columns[:3] == ["model", "part_no", "2025-06-01"] and len(matrix.columns) == 183
